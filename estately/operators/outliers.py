@@ -22,10 +22,11 @@ def lower_median(col: str, exact: bool = True, accuracy: int = APPROX_ACCURACY)
     return F.percentile_approx(F.col(col), 0.5, accuracy)
 
 
-def _key_match(left: DataFrame, right: DataFrame, keys, null_safe: bool):
+def _key_match(keys, null_safe: bool):
     cond = None
     for k in keys:
-        c = left[k].eqNullSafe(right[k]) if null_safe else (left[k] == right[k])
+        left, right = F.col(k), F.col(f"_g_{k}")
+        c = left.eqNullSafe(right) if null_safe else (left == right)
         cond = c if cond is None else cond & c
     return cond
 
@@ -44,9 +45,9 @@ def group_log_stats(df: DataFrame, value_col: str, group_cols, *, exact: bool =
             base = base.filter(F.col(g).isNotNull())
     centre = base.groupBy(*group_cols).agg(
         F.count(F.lit(1)).alias("n"), lower_median("_lv", exact).alias("median_log"))
-    dev = base.join(centre, _key_match(base, centre, group_cols, null_groups), "inner").select(
-        *[base[g] for g in group_cols], centre["n"], centre["median_log"],
-        F.abs(base["_lv"] - centre["median_log"]).alias("_dev"))
+    centre_keyed = centre.select(*[F.col(g).alias(f"_g_{g}") for g in group_cols], "n", "median_log")
+    dev = base.join(centre_keyed, _key_match(group_cols, null_groups), "inner").select(
+        *group_cols, "n", "median_log", F.abs(F.col("_lv") - F.col("median_log")).alias("_dev"))
     return dev.groupBy(*group_cols).agg(
         F.first("n").alias("n"), F.first("median_log").alias("median_log"),
         lower_median("_dev", exact).alias("mad_log"))
