@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from estately.functions.columns import has_text, plain_decimal
-from estately.functions.json import json_string, member, positive_number, reply_object
+from estately.functions.json import is_object, json_string, key_count, member, positive_number, strict_json
 from estately.plans.presets import APARTMENTS, PLOTS, ListingPreset
 
 EXCERPT_CHARS = 3000
@@ -239,14 +239,25 @@ def documented_reply_client(unit_label: str) -> Callable[[str], str]:
 def parse_replies(replies: DataFrame) -> DataFrame:
     """Per reply: ``outcome`` (whole/salvaged/none), ``n_keys`` and the validated
     ``area``, ``price`` and ``confidence`` (NULL unless a positive JSON number or a
-    JSON string). The area member depends on the kind of listing."""
-    obj, outcome = reply_object(F.col("reply"))
+    JSON string). The area member depends on the kind of listing.
+
+    Each step is its own projection, so every JSON parse runs once per reply.
+    """
+    cols = replies.columns
+    staged = replies.withColumn("_whole", strict_json(F.col("reply")))
+    staged = staged.withColumn("_span", strict_json(F.regexp_extract(F.col("reply"), r"(?s)\{.*\}", 0)))
+    whole_ok = is_object(F.col("_whole")) & (key_count(F.col("_whole")) > 0)
+    span_ok = is_object(F.col("_span")) & (key_count(F.col("_span")) > 0)
+    staged = staged.select(
+        *cols,
+        F.when(whole_ok, F.col("_whole")).when(span_ok, F.col("_span")).alias("_obj"),
+        F.when(whole_ok, F.lit("whole")).when(span_ok, F.lit("salvaged")).otherwise(F.lit("none")).alias("outcome"))
+    obj = F.col("_obj")
     area_member = (F.when(F.col("kind") == APARTMENTS.kind, member(obj, APARTMENTS.reply_area_field))
                    .when(F.col("kind") == PLOTS.kind, member(obj, PLOTS.reply_area_field)))
-    return replies.select(
-        "*",
-        outcome.alias("outcome"),
-        F.when(obj.isNotNull(), F.size(F.try_variant_get(obj, "$", "map<string,variant>"))).alias("n_keys"),
+    return staged.select(
+        *cols, "outcome",
+        key_count(obj).alias("n_keys"),
         positive_number(area_member).alias("area"),
         positive_number(member(obj, "actual_price_usd")).alias("price"),
         json_string(member(obj, "confidence")).alias("confidence"),
