@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -42,6 +43,9 @@ def shared_dir(spark: SparkSession) -> str:
     tables beneath it, so every executor can read them back after a failure.
     """
     path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not path and spark.sparkContext.master.startswith("local"):
+        # A single-machine session: this machine's temporary folder is the shared one.
+        path = ensure_checkpoint_dir(spark, tempfile.mkdtemp(prefix="estately-"))
     if not path:
         raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
     return path.rstrip("/")
