@@ -52,17 +52,23 @@ def flatten(raw: DataFrame, preset: ListingPreset) -> DataFrame:
     return flatten_apartments(raw) if preset.kind == APARTMENTS.kind else flatten_plots(raw)
 
 
+#: Columns that break remaining ties between copies, most complete first.
+TIE_BREAKERS = ("micro_district", "sqm_price", "are_price", "square", "land_square")
+
+
 def latest_copy(df: DataFrame, keys=("snapshot_date", "slug"), order: list[Column] | None = None) -> DataFrame:
     """One row per key: the latest seller edit (unknown last), then the lowest price.
 
-    Rows with a NULL key are dropped. Spark plans ``row_number() = 1`` with a partial
+    Remaining ties (copies equal in both) are broken deterministically: latest
+    landing, then the copy with a micro-district, unit price and area present, then
+    the lowest unit price and area. Rows with a NULL key are dropped. Spark plans ``row_number() = 1`` with a partial
     per-partition limit before the shuffle, so repeated copies are reduced map-side.
     """
-    order = order or [
-        F.col("source_updated_at").desc_nulls_last(),
-        F.col("price_usd").asc_nulls_last(),
-        F.col("fetched_at").desc_nulls_last(),
-    ]
+    if order is None:
+        cols = set(df.columns)
+        order = [F.col("source_updated_at").desc_nulls_last(), F.col("price_usd").asc_nulls_last(),
+                 F.col("fetched_at").desc_nulls_last()]
+        order += [F.col(c).asc_nulls_last() for c in TIE_BREAKERS if c in cols]
     w = Window.partitionBy(*keys).orderBy(*order)
     not_null = F.lit(True)
     for k in keys:

@@ -28,16 +28,21 @@ def _clean_summary(day_rows: DataFrame) -> DataFrame:
     return apartment_market_summary(truncate_area(clean_listings(day_rows, APARTMENTS)))
 
 
-def incremental_snapshots(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Fold apartment snapshots into the unit-price history as they land, once each."""
+def incremental_snapshots(spark: SparkSession, data_dir: str, root: str | None = None,
+                          final: bool = True) -> DataFrame:
+    """Fold apartment snapshots into the unit-price history as they land, once each.
+
+    ``final`` merges the newest date when the landed files are drained.
+    """
     from estately.plans.history import _tag
     root = root or f"{shared_dir(spark)}/incremental_snapshots/{_tag(data_dir)}"
     folder = SnapshotFolder(spark, root, APARTMENT_PRICE_HISTORY, price_merge(_clean_prices, ["slug"], ["sqm_price"]))
     src, glob = _source(data_dir)
-    return fold_stream(spark, src, glob, APARTMENT_LISTINGS, folder)
+    return fold_stream(spark, src, glob, APARTMENT_LISTINGS, folder, final=final)
 
 
-def incremental_summary_history(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+def incremental_summary_history(spark: SparkSession, data_dir: str, root: str | None = None,
+                                final: bool = True) -> DataFrame:
     """Fold each landed apartment snapshot into the market-summary history, once each."""
     from estately.plans.history import _tag
     root = root or f"{shared_dir(spark)}/incremental_summary_history/{_tag(data_dir)}"
@@ -45,7 +50,7 @@ def incremental_summary_history(spark: SparkSession, data_dir: str, root: str |
     schema = _history_schema(["slug"], fields, {"total_square": T.LongType()})
     folder = SnapshotFolder(spark, root, schema, price_merge(_clean_summary, ["slug"], fields))
     src, glob = _source(data_dir)
-    return fold_stream(spark, src, glob, APARTMENT_LISTINGS, folder)
+    return fold_stream(spark, src, glob, APARTMENT_LISTINGS, folder, final=final)
 
 
 def rejected_rows(spark: SparkSession, root: str) -> DataFrame:

@@ -41,7 +41,8 @@ WITH flat AS (
 ranked AS (
   SELECT *, row_number() OVER (PARTITION BY snapshot_date, slug
                                ORDER BY src_ts DESC NULLS LAST, price ASC NULLS LAST,
-                                        fetched_at DESC NULLS LAST) AS rn
+                                        fetched_at DESC NULLS LAST, micro_district ASC NULLS LAST,
+                                        m2_price ASC NULLS LAST, area ASC NULLS LAST) AS rn
   FROM flat),
 valid AS (
   SELECT * FROM ranked
@@ -62,7 +63,8 @@ WITH flat AS (
 ranked AS (
   SELECT *, row_number() OVER (PARTITION BY snapshot_date, slug
                                ORDER BY src_ts DESC NULLS LAST, price ASC NULLS LAST,
-                                        fetched_at DESC NULLS LAST) AS rn
+                                        fetched_at DESC NULLS LAST, micro_district ASC NULLS LAST,
+                                        are_price ASC NULLS LAST, area ASC NULLS LAST) AS rn
   FROM flat),
 valid AS (
   SELECT * FROM ranked

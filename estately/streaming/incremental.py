@@ -118,16 +118,21 @@ class SnapshotFolder:
 
 
 def fold_stream(spark: SparkSession, source_dir: str, file_glob: str, schema: T.StructType,
-                folder: SnapshotFolder, max_files_per_trigger: int = 1) -> DataFrame:
+                folder: SnapshotFolder, max_files_per_trigger: int = 1, final: bool = True) -> DataFrame:
     """Run the fold over every file landed so far under ``source_dir`` and return the
-    resulting history. Files already processed (per the checkpoint) are skipped."""
+    resulting history. Files already processed (per the checkpoint) are skipped.
+
+    With ``final`` the newest date is merged once the landed files are drained (no
+    later date will come); otherwise it stays staged until a later date arrives.
+    """
     stream = (spark.readStream.schema(schema).option("pathGlobFilter", file_glob)
               .option("maxFilesPerTrigger", max_files_per_trigger).parquet(source_dir))
     query = (stream.writeStream.foreachBatch(folder.process_batch)
              .option("checkpointLocation", f"{folder.root}/_checkpoint")
              .trigger(availableNow=True).start())
     query.awaitTermination()
-    folder.merge_closed()
+    if final:
+        folder.merge_closed()
     return folder.history()
 
 
