@@ -142,7 +142,8 @@ def price_history_merge(spark: SparkSession, data_dir: str, date=DEFAULT_DATE, *
     empty); the result is written as a new version and returned as re-read.
     """
     kept = store.read_or_empty(spark, table_path(data_dir, "apartment_price_history"), APARTMENT_PRICE_HISTORY)
-    snap = clean_apartment_prices(spark, data_dir, date).select("slug", "sqm_price")
+    # one day's clean rows: checked for emptiness and then merged, so computed once
+    snap = clean_apartment_prices(spark, data_dir, date).select("slug", "sqm_price").checkpoint(eager=True)
     merged = merge_day(spark, kept, snap, date, emit_tombstones=emit_tombstones, allow_empty=allow_empty)
     root = f"{shared_dir(spark)}/price_history_merge/{_tag(data_dir)}"
     return store.write_run(spark, merged, root, f"{date}{'-tomb' if emit_tombstones else ''}")
@@ -175,7 +176,9 @@ def history_replay(spark: SparkSession, data_dir: str, *, root: str | None = Non
     """Continue the kept price history through every snapshot date, one merge per date.
 
     Each merged date is written as a new version labelled with the date; after a
-    stop, the run resumes after the last date written, so no date merges twice.
+    stop, the run resumes after the last date written, so no date merges twice. The
+    clean rows of the remaining dates are staged once (one deduplication pass,
+    partitioned by date) and each merge reads only its own date.
     """
     root = root or f"{shared_dir(spark)}/history_replay/{_tag(data_dir)}"
     raw = read_table(spark, data_dir, "apartment_listings")
@@ -188,11 +191,18 @@ def history_replay(spark: SparkSession, data_dir: str, *, root: str | None = Non
     else:
         history = spark.read.schema(APARTMENT_PRICE_HISTORY).parquet(last[1])
         todo = [d for d in dates if d.isoformat() > last[0]]
-    clean = clean_apartment_prices(spark, data_dir)
+    if not todo:
+        return history
+    staged_path = new_run_dir(spark, "history_replay_staging")
+    clean = clean_apartment_prices(spark, data_dir).filter(F.col("snapshot_date") >= F.lit(todo[0]))
+    clean.write.partitionBy("snapshot_date").parquet(staged_path)
+    staged = spark.read.schema("slug string, sqm_price double, snapshot_date date").parquet(staged_path)
+    seq = store.next_seq(spark, root)
     for d in todo:
-        snap = clean.filter(F.col("snapshot_date") == F.lit(d)).select("slug", "sqm_price")
+        snap = staged.filter(F.col("snapshot_date") == F.lit(d)).select("slug", "sqm_price")
         merged = merge_day(spark, history, snap, d, allow_empty=True)
-        history = store.write_run(spark, merged, root, d.isoformat())
+        history = store.write_run(spark, merged, root, d.isoformat(), seq=seq)
+        seq += 1
     return history
 
 

@@ -60,10 +60,19 @@ def read_latest(spark: SparkSession, root: str, schema: T.StructType) -> DataFra
     return spark.read.schema(schema).parquet(latest[1])
 
 
-def write_run(spark: SparkSession, df: DataFrame, root: str, label: str, *, partition_by=None) -> DataFrame:
-    """Write ``df`` as a new version of the table at ``root`` and return it re-read."""
+def next_seq(spark: SparkSession, root: str) -> int:
+    """Sequence number the next recorded run of ``root`` gets."""
     prior = runs(spark, root).agg(F.max("seq")).first()[0]
-    seq = 0 if prior is None else prior + 1
+    return 0 if prior is None else prior + 1
+
+
+def write_run(spark: SparkSession, df: DataFrame, root: str, label: str, *, partition_by=None,
+              seq: int | None = None) -> DataFrame:
+    """Write ``df`` as a new version of the table at ``root`` and return it re-read.
+
+    ``seq`` may be passed by a caller that writes several versions in a row.
+    """
+    seq = next_seq(spark, root) if seq is None else seq
     path = f"{root}/runs/{seq:06d}-{label}-{uuid.uuid4().hex[:8]}"
     writer = df.write.mode("errorifexists")
     if partition_by:
