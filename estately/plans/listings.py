@@ -29,7 +29,7 @@ PURPOSE_SQL = ("CASE WHEN " + _HAS.format(c=6) + " AND NOT " + _HAS.format(c=7)
 VALID_APARTMENTS_SQL = """
 WITH flat AS (
   SELECT snapshot_date, fetched_at, slug, district, micro_district, rooms, description,
-         kitchen_square, ceiling_height, toilet,
+         kitchen_square, ceiling_height, toilet, longitude, latitude,
          coalesce(struct_extract(struct_extract(prices[2], 'price'), 'int')::DOUBLE,
                   struct_extract(struct_extract(prices[2], 'price'), 'long')::DOUBLE,
                   struct_extract(struct_extract(prices[2], 'price'), 'double')) AS price,
@@ -42,7 +42,9 @@ ranked AS (
   SELECT *, row_number() OVER (PARTITION BY snapshot_date, slug
                                ORDER BY src_ts DESC NULLS LAST, price ASC NULLS LAST,
                                         fetched_at DESC NULLS LAST, micro_district ASC NULLS LAST,
-                                        m2_price ASC NULLS LAST, area ASC NULLS LAST) AS rn
+                                        m2_price ASC NULLS LAST, area ASC NULLS LAST, district ASC NULLS LAST,
+                                        rooms ASC NULLS LAST, longitude ASC NULLS LAST,
+                                        latitude ASC NULLS LAST, description ASC NULLS LAST) AS rn
   FROM flat),
 valid AS (
   SELECT * FROM ranked
@@ -51,7 +53,7 @@ valid AS (
 
 VALID_PLOTS_SQL = ("""
 WITH flat AS (
-  SELECT snapshot_date, fetched_at, slug, district, micro_district, document,
+  SELECT snapshot_date, fetched_at, slug, district, micro_district, document, longitude, latitude, description,
          coalesce(struct_extract(struct_extract(prices[2], 'price'), 'int')::DOUBLE,
                   struct_extract(struct_extract(prices[2], 'price'), 'long')::DOUBLE) AS price,
          struct_extract(prices[2], 'are_price') AS are_price,
@@ -64,7 +66,9 @@ ranked AS (
   SELECT *, row_number() OVER (PARTITION BY snapshot_date, slug
                                ORDER BY src_ts DESC NULLS LAST, price ASC NULLS LAST,
                                         fetched_at DESC NULLS LAST, micro_district ASC NULLS LAST,
-                                        are_price ASC NULLS LAST, area ASC NULLS LAST) AS rn
+                                        are_price ASC NULLS LAST, area ASC NULLS LAST, district ASC NULLS LAST,
+                                        longitude ASC NULLS LAST, latitude ASC NULLS LAST,
+                                        description ASC NULLS LAST) AS rn
   FROM flat),
 valid AS (
   SELECT * FROM ranked
