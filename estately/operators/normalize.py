@@ -54,7 +54,7 @@ def flatten(raw: DataFrame, preset: ListingPreset) -> DataFrame:
 
 #: Columns that break remaining ties between copies, most complete first.
 TIE_BREAKERS = ("micro_district", "sqm_price", "are_price", "square", "land_square",
-                "district", "rooms", "longitude", "latitude", "description")
+                "district", "rooms", "longitude", "latitude")
 
 
 def latest_copy(df: DataFrame, keys=("snapshot_date", "slug"), order: list[Column] | None = None) -> DataFrame:
@@ -62,8 +62,10 @@ def latest_copy(df: DataFrame, keys=("snapshot_date", "slug"), order: list[Colum
 
     Remaining ties (copies equal in both) are broken deterministically: latest
     landing, then the copy with a micro-district, unit price and area present, then
-    the lowest unit price and area, then district, rooms, position and text, so the
-    same input always gives the same pick. Rows with a NULL key are dropped. Spark plans ``row_number() = 1`` with a partial
+    the lowest unit price and area, then district, rooms and position, so the same
+    input gives the same pick. Only narrow columns take part: a wide text column in
+    the sort would be carried through the shuffle for every row.
+    Rows with a NULL key are dropped. Spark plans ``row_number() = 1`` with a partial
     per-partition limit before the shuffle, so repeated copies are reduced map-side.
     """
     if order is None:

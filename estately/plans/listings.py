@@ -44,7 +44,7 @@ ranked AS (
                                         fetched_at DESC NULLS LAST, micro_district ASC NULLS LAST,
                                         m2_price ASC NULLS LAST, area ASC NULLS LAST, district ASC NULLS LAST,
                                         rooms ASC NULLS LAST, longitude ASC NULLS LAST,
-                                        latitude ASC NULLS LAST, description ASC NULLS LAST) AS rn
+                                        latitude ASC NULLS LAST) AS rn
   FROM flat),
 valid AS (
   SELECT * FROM ranked
@@ -67,8 +67,7 @@ ranked AS (
                                ORDER BY src_ts DESC NULLS LAST, price ASC NULLS LAST,
                                         fetched_at DESC NULLS LAST, micro_district ASC NULLS LAST,
                                         are_price ASC NULLS LAST, area ASC NULLS LAST, district ASC NULLS LAST,
-                                        longitude ASC NULLS LAST, latitude ASC NULLS LAST,
-                                        description ASC NULLS LAST) AS rn
+                                        longitude ASC NULLS LAST, latitude ASC NULLS LAST) AS rn
   FROM flat),
 valid AS (
   SELECT * FROM ranked
