@@ -103,13 +103,16 @@ def call_budget(candidates: DataFrame, max_calls: int | None, value_col: str) ->
 
     Adds ``call_rank`` from 1. Spark runs the ordered limit as a per-partition top-k
     (``TakeOrderedAndProject``); only ``max_calls`` rows reach the final ranking.
+    Without a cap every candidate is ranked by the distributed row numbering.
     """
     ranked = candidates.withColumn(
         "distance", F.abs(F.ln(F.col(value_col)) - F.col("median_log")))
     order = [F.col("hard_range").desc(), F.col("distance").desc_nulls_last(), F.col("slug").asc()]
-    chosen = ranked.orderBy(*order)
-    if max_calls is not None:
-        chosen = chosen.limit(max_calls)
+    if max_calls is None:
+        from estately.operators.ranking import global_row_number
+        return global_row_number(ranked, order, "call_rank")
+    # at most max_calls rows reach this window, so one partition is enough
+    chosen = ranked.orderBy(*order).limit(max_calls)
     return chosen.withColumn("call_rank", F.row_number().over(Window.orderBy(*order)))
 
 

@@ -143,3 +143,11 @@ def test_prompt_contains_figures(spark):
     for token in ("31.5", "26900", "853.97", "m2"):
         assert token in r.prompt
     assert F is not None
+
+
+def test_call_budget_without_cap_ranks_everyone(spark):
+    import math
+    rows = [(f"s{i:03d}", 1000.0 + i, False, math.log(1000.0)) for i in range(50)]
+    df = spark.createDataFrame(rows, "slug string, sqm_price double, hard_range boolean, median_log double")
+    got = [r.slug for r in C.call_budget(df, None, "sqm_price").orderBy("call_rank").collect()]
+    assert got == [f"s{i:03d}" for i in reversed(range(50))]
