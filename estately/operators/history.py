@@ -17,6 +17,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from estately.functions.columns import utc_midnight
 
@@ -34,6 +35,19 @@ def history_columns(keys, fields) -> list[str]:
     return cols + list(VALIDITY)
 
 
+def history_schema(keys, fields, field_types: dict | None = None) -> T.StructType:
+    """Schema of a history: string keys, each field (double unless given) followed by
+    its double ``_change``, then the validity columns."""
+    field_types = field_types or {}
+    out = [T.StructField(k, T.StringType()) for k in keys]
+    for f in fields:
+        out += [T.StructField(f, field_types.get(f, T.DoubleType())),
+                T.StructField(change_col(f), T.DoubleType())]
+    return T.StructType(out + [T.StructField("effective_from", T.TimestampType()),
+                               T.StructField("effective_to", T.TimestampType()),
+                               T.StructField("is_current", T.BooleanType())])
+
+
 def percent_change(new: Column, old: Column) -> Column:
     """(new - old) / old * 100; 0 when old is NULL or 0, or new is NULL."""
     return F.coalesce(F.try_divide(new - old, old) * F.lit(100.0), F.lit(0.0))

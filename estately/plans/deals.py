@@ -6,15 +6,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from estately.functions.columns import as_double, truncate_to_int, utc_midnight
-from estately.operators.history import merge_snapshot
+from estately.operators.history import history_schema, merge_snapshot
 from estately.operators.normalize import clean_listings
 from estately.operators.outliers import lower_median
 from estately.operators.ranking import global_row_number, top_k_per_group
-from estately.plans.history import _tag
 from estately.plans.presets import APARTMENTS
-from estately.session import shared_dir
+from estately.session import output_root
 from estately.sources import history_store as store
-from estately.sources.tables import APARTMENT_PRICE_HISTORY as _PREDICTION_HISTORY, read_table
+from estately.sources.tables import read_table
 
 LISTING_URL = "https://listings.example/details/"
 
@@ -136,6 +135,7 @@ def prediction_error_by_district(spark: SparkSession, data_dir: str) -> DataFram
 # ---- price prediction -------------------------------------------------------------
 
 MODEL_VERSION = "location-median-v1"
+PREDICTION_HISTORY = history_schema(["slug"], ["sqm_price"])
 MIN_GROUP_ROWS = 5
 
 
@@ -186,8 +186,8 @@ def price_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     model = fit_location_medians(train)
     preds = predict_location_medians(scored.drop("sqm_price"), model).filter(F.col("predicted_sqm_price") > 0)
     as_of = read_table(spark, data_dir, "apartment_listings").agg(F.max("snapshot_date")).first()[0]
-    root = f"{shared_dir(spark)}/price_predictions/{_tag(data_dir)}"
-    prior = store.read_latest(spark, root, _PREDICTION_HISTORY)
+    root = output_root(spark, "price_predictions", data_dir)
+    prior = store.read_latest(spark, root, PREDICTION_HISTORY)
     snap = preds.select("slug", F.col("predicted_sqm_price").alias("sqm_price"))
     hist = merge_snapshot(prior, snap, keys=["slug"], fields=["sqm_price"],
                           as_of=utc_midnight(F.lit(as_of)))

@@ -2,19 +2,16 @@
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from estately.functions.columns import utc_midnight
-from estately.operators.history import backfill, history_columns, merge_snapshot, snapshot_calendar
+from estately.operators.history import backfill, merge_snapshot, snapshot_calendar
 from estately.operators.normalize import clean_listings
 from estately.operators.summary import apartment_market_summary, plot_market_summary
-from estately.plans.listings import VALID_APARTMENTS_SQL, VALID_PLOTS_SQL
+from estately.plans.listings import VALID_APARTMENTS_SQL
 from estately.plans.presets import APARTMENTS, PLOTS
-from estately.session import new_run_dir, shared_dir
+from estately.session import new_run_dir, output_root
 from estately.sources import history_store as store
 from estately.sources.tables import APARTMENT_PRICE_HISTORY, read_table, register_tables, table_path
 
@@ -102,22 +99,6 @@ UNION ALL SELECT 'apartment_price_history', count(*), 6 FROM apartment_price_his
 """
 
 
-def _tag(data_dir: str) -> str:
-    """A short stable name for the input folder, so outputs of different inputs never mix."""
-    return hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:10]
-
-
-def _price_history_schema(measure: str) -> T.StructType:
-    return T.StructType([
-        T.StructField("slug", T.StringType()),
-        T.StructField(measure, T.DoubleType()),
-        T.StructField(f"{measure}_change", T.DoubleType()),
-        T.StructField("effective_from", T.TimestampType()),
-        T.StructField("effective_to", T.TimestampType()),
-        T.StructField("is_current", T.BooleanType()),
-    ])
-
-
 def clean_apartment_prices(spark: SparkSession, data_dir: str, date=None) -> DataFrame:
     """(snapshot_date, slug, sqm_price) of clean apartments (one date or all)."""
     clean = clean_listings(read_table(spark, data_dir, "apartment_listings"), APARTMENTS, date)
@@ -145,7 +126,7 @@ def price_history_merge(spark: SparkSession, data_dir: str, date=DEFAULT_DATE, *
     # one day's clean rows: checked for emptiness and then merged, so computed once
     snap = clean_apartment_prices(spark, data_dir, date).select("slug", "sqm_price").checkpoint(eager=True)
     merged = merge_day(spark, kept, snap, date, emit_tombstones=emit_tombstones, allow_empty=allow_empty)
-    root = f"{shared_dir(spark)}/price_history_merge/{_tag(data_dir)}"
+    root = output_root(spark, "price_history_merge", data_dir)
     return store.write_run(spark, merged, root, f"{date}{'-tomb' if emit_tombstones else ''}")
 
 
@@ -160,7 +141,7 @@ def apartments_history_backfill(spark: SparkSession, data_dir: str) -> DataFrame
     cal = snapshot_calendar(raw)
     clean = clean_listings(raw, APARTMENTS).select("snapshot_date", "slug", "sqm_price")
     hist = backfill(clean, cal, keys=["slug"], fields=["sqm_price"])
-    return store.write_run(spark, hist, f"{shared_dir(spark)}/apartments_history_backfill/{_tag(data_dir)}", "all")
+    return store.write_run(spark, hist, output_root(spark, "apartments_history_backfill", data_dir), "all")
 
 
 def plots_history_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -169,7 +150,7 @@ def plots_history_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     cal = snapshot_calendar(raw)
     clean = clean_listings(raw, PLOTS).select("snapshot_date", "slug", "are_price")
     hist = backfill(clean, cal, keys=["slug"], fields=["are_price"])
-    return store.write_run(spark, hist, f"{shared_dir(spark)}/plots_history_backfill/{_tag(data_dir)}", "all")
+    return store.write_run(spark, hist, output_root(spark, "plots_history_backfill", data_dir), "all")
 
 
 def history_replay(spark: SparkSession, data_dir: str, *, root: str | None = None) -> DataFrame:
@@ -180,7 +161,7 @@ def history_replay(spark: SparkSession, data_dir: str, *, root: str | None = Non
     clean rows of the remaining dates are staged once (one deduplication pass,
     partitioned by date) and each merge reads only its own date.
     """
-    root = root or f"{shared_dir(spark)}/history_replay/{_tag(data_dir)}"
+    root = root or output_root(spark, "history_replay", data_dir)
     raw = read_table(spark, data_dir, "apartment_listings")
     dates = [r[0] for r in snapshot_calendar(raw).orderBy("day_idx").select("snapshot_date").collect()]
     last = store.latest_run(spark, root)
@@ -215,7 +196,7 @@ def _summary_backfill(spark, data_dir, preset, summarize, keys, fields, name):
         clean = truncate_area(clean)
     daily = summarize(clean, by=("snapshot_date",))
     hist = backfill(daily, cal, keys=keys, fields=fields)
-    return store.write_run(spark, hist, f"{shared_dir(spark)}/{name}/{_tag(data_dir)}", "all")
+    return store.write_run(spark, hist, output_root(spark, name, data_dir), "all")
 
 
 def summary_history_backfill(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,9 +9,9 @@ from pyspark.sql import types as T
 from estately.operators.impute import truncate_area
 from estately.operators.normalize import clean_listings
 from estately.operators.summary import apartment_market_summary
-from estately.plans.daily import _history_schema
+from estately.operators.history import history_schema
 from estately.plans.presets import APARTMENTS
-from estately.session import shared_dir
+from estately.session import output_root
 from estately.sources.tables import APARTMENT_LISTINGS, APARTMENT_PRICE_HISTORY
 from estately.streaming.incremental import SnapshotFolder, fold_stream, price_merge
 
@@ -34,8 +34,7 @@ def incremental_snapshots(spark: SparkSession, data_dir: str, root: str | None =
 
     ``final`` merges the newest date when the landed files are drained.
     """
-    from estately.plans.history import _tag
-    root = root or f"{shared_dir(spark)}/incremental_snapshots/{_tag(data_dir)}"
+    root = root or output_root(spark, "incremental_snapshots", data_dir)
     folder = SnapshotFolder(spark, root, APARTMENT_PRICE_HISTORY, price_merge(_clean_prices, ["slug"], ["sqm_price"]))
     src, glob = _source(data_dir)
     return fold_stream(spark, src, glob, APARTMENT_LISTINGS, folder, final=final)
@@ -44,10 +43,9 @@ def incremental_snapshots(spark: SparkSession, data_dir: str, root: str | None =
 def incremental_summary_history(spark: SparkSession, data_dir: str, root: str | None = None,
                                 final: bool = True) -> DataFrame:
     """Fold each landed apartment snapshot into the market-summary history, once each."""
-    from estately.plans.history import _tag
-    root = root or f"{shared_dir(spark)}/incremental_summary_history/{_tag(data_dir)}"
+    root = root or output_root(spark, "incremental_summary_history", data_dir)
     fields = ["object_count", "total_price", "total_square"]
-    schema = _history_schema(["slug"], fields, {"total_square": T.LongType()})
+    schema = history_schema(["slug"], fields, {"total_square": T.LongType()})
     folder = SnapshotFolder(spark, root, schema, price_merge(_clean_summary, ["slug"], fields))
     src, glob = _source(data_dir)
     return fold_stream(spark, src, glob, APARTMENT_LISTINGS, folder, final=final)

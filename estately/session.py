@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -51,6 +52,16 @@ def shared_dir(spark: SparkSession) -> str:
     return path.rstrip("/")
 
 
+def input_tag(data_dir: str) -> str:
+    """A short stable name for an input folder, so outputs of different inputs never mix."""
+    return hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:10]
+
+
+def output_root(spark: SparkSession, name: str, data_dir: str) -> str:
+    """Folder under the shared folder where job ``name`` keeps its tables for ``data_dir``."""
+    return f"{shared_dir(spark)}/{name}/{input_tag(data_dir)}"
+
+
 def new_run_dir(spark: SparkSession, *parts: str) -> str:
     """A fresh, unique folder under the shared folder for one run's output."""
     return "/".join([shared_dir(spark), *parts, uuid.uuid4().hex[:12]])
