@@ -4,9 +4,10 @@ A version holds the measured fields, a ``<field>_change`` percentage against the
 version it replaced, ``effective_from``, ``effective_to`` (NULL while open) and
 ``is_current``.
 
-:func:`merge_snapshot` folds one full snapshot into a history with a single full
-outer join of the open versions and the snapshot; each joined row emits its one or two
-output versions through ``inline``, and closed versions pass through untouched.
+:func:`merge_open_versions` folds one full snapshot into the open versions with a
+single full outer join; each joined row emits its one or two output versions through
+``inline``. Versions closed earlier never change, so they are neither read nor
+rewritten by a merge (:mod:`estately.sources.history_store` keeps them in place).
 :func:`backfill` builds the history N daily merges would leave, in one pass of window
 functions over each key's dates instead of N sequential jobs.
 """
@@ -59,9 +60,9 @@ def _differs(fields, left: str, right: str) -> Column:
                   [~F.col(f"{left}.{f}").eqNullSafe(F.col(f"{right}.{f}")) for f in fields])
 
 
-def merge_snapshot(history: DataFrame, snapshot: DataFrame, *, keys, fields, as_of: Column,
-                   emit_tombstones: bool = False) -> DataFrame:
-    """Merge one full snapshot (one row per key) into ``history`` at instant ``as_of``.
+def merge_open_versions(open_versions: DataFrame, snapshot: DataFrame, *, keys, fields, as_of: Column,
+                        emit_tombstones: bool = False) -> DataFrame:
+    """Merge one full snapshot (one row per key) into the open versions at ``as_of``.
 
     * key without an open version: a version opens at ``as_of`` with change 0;
     * open version with equal fields: kept as it is;
@@ -70,13 +71,13 @@ def merge_snapshot(history: DataFrame, snapshot: DataFrame, *, keys, fields, as_
     * open version whose key is absent: closed at ``as_of``; with ``emit_tombstones``
       an all-NULL version also opens, unless the closed one was all NULL already.
 
-    Closed versions are carried over unchanged. An empty snapshot closes everything.
+    Returns the open versions after the merge together with the versions it closed
+    (``is_current`` tells them apart). Versions closed earlier are not needed: a daily
+    merge reads and writes only what can change. An empty snapshot closes everything.
     """
     keys, fields = list(keys), list(fields)
     cols = history_columns(keys, fields)
-    history = history.select(*cols)
-    closed = history.filter(~F.col("is_current"))
-    open_v = history.filter(F.col("is_current")).select(
+    open_v = open_versions.select(*cols).filter(F.col("is_current")).select(
         *keys, F.struct(*[c for c in cols if c not in keys]).alias("o"))
     snap = snapshot.select(*keys, F.struct(*fields).alias("n"))
     j = open_v.join(snap, keys, "full")
@@ -91,10 +92,9 @@ def merge_snapshot(history: DataFrame, snapshot: DataFrame, *, keys, fields, as_
                         F.lit(current).alias("is_current"))
 
     null_ts = F.lit(None).cast("timestamp")
-    kept = version({c: F.col(f"o.{c}") for f in fields for c in (f, change_col(f))},
-                   F.col("o.effective_from"), null_ts, True)
-    closed_now = version({c: F.col(f"o.{c}") for f in fields for c in (f, change_col(f))},
-                         F.col("o.effective_from"), as_of, False)
+    old_vals = {c: F.col(f"o.{c}") for f in fields for c in (f, change_col(f))}
+    kept = version(old_vals, F.col("o.effective_from"), null_ts, True)
+    closed_now = version(old_vals, F.col("o.effective_from"), as_of, False)
     opened_vals = {}
     for f in fields:
         opened_vals[f] = F.col(f"n.{f}")
@@ -115,9 +115,20 @@ def merge_snapshot(history: DataFrame, snapshot: DataFrame, *, keys, fields, as_
     ]
     if emit_tombstones:
         cases.append(F.when(has_o & ~has_n & any_value, tombstone))
-    out = F.array(*cases)
-    merged = j.select(*keys, F.inline(F.filter(out, lambda x: x.isNotNull())))
-    return closed.unionByName(merged.select(*cols))
+    merged = j.select(*keys, F.inline(F.filter(F.array(*cases), lambda x: x.isNotNull())))
+    return merged.select(*cols)
+
+
+def merge_snapshot(history: DataFrame, snapshot: DataFrame, *, keys, fields, as_of: Column,
+                   emit_tombstones: bool = False) -> DataFrame:
+    """The whole history after merging one snapshot: versions closed before are carried
+    over unchanged, the open ones go through :func:`merge_open_versions`."""
+    cols = history_columns(keys, fields)
+    history = history.select(*cols)
+    closed = history.filter(~F.col("is_current"))
+    merged = merge_open_versions(history, snapshot, keys=keys, fields=fields, as_of=as_of,
+                                 emit_tombstones=emit_tombstones)
+    return closed.unionByName(merged)
 
 
 def snapshot_calendar(df: DataFrame, date_col: str = "snapshot_date") -> DataFrame:

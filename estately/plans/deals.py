@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from estately.functions.columns import as_double, truncate_to_int, utc_midnight
-from estately.operators.history import history_schema, merge_snapshot
+from estately.operators.history import history_schema, merge_open_versions
 from estately.operators.normalize import clean_listings
 from estately.operators.outliers import lower_median
 from estately.operators.ranking import global_row_number, top_k_per_group
@@ -187,10 +187,9 @@ def price_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     preds = predict_location_medians(scored.drop("sqm_price"), model).filter(F.col("predicted_sqm_price") > 0)
     as_of = read_table(spark, data_dir, "apartment_listings").agg(F.max("snapshot_date")).first()[0]
     root = output_root(spark, "price_predictions", data_dir)
-    prior = store.read_latest(spark, root, PREDICTION_HISTORY)
+    prior = store.read_open(spark, root, PREDICTION_HISTORY)
     snap = preds.select("slug", F.col("predicted_sqm_price").alias("sqm_price"))
-    hist = merge_snapshot(prior, snap, keys=["slug"], fields=["sqm_price"],
-                          as_of=utc_midnight(F.lit(as_of)))
-    written = store.write_run(spark, hist, root, MODEL_VERSION)
+    merged = merge_open_versions(prior, snap, keys=["slug"], fields=["sqm_price"], as_of=utc_midnight(F.lit(as_of)))
+    written = store.write_history(spark, root, MODEL_VERSION, merged, PREDICTION_HISTORY)
     return written.filter(F.col("is_current")).select("slug", F.col("sqm_price").alias("predicted_sqm_price"))
 

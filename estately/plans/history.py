@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from estately.functions.columns import utc_midnight
-from estately.operators.history import backfill, merge_snapshot, snapshot_calendar
+from estately.operators.history import backfill, merge_open_versions, snapshot_calendar
 from estately.operators.normalize import clean_listings
 from estately.operators.summary import apartment_market_summary, plot_market_summary
 from estately.plans.listings import VALID_APARTMENTS_SQL
@@ -105,14 +105,18 @@ def clean_apartment_prices(spark: SparkSession, data_dir: str, date=None) -> Dat
     return clean.select("snapshot_date", "slug", "sqm_price")
 
 
-def merge_day(spark: SparkSession, history: DataFrame, snapshot: DataFrame, date, *, keys=("slug",),
+def merge_day(spark: SparkSession, open_versions: DataFrame, snapshot: DataFrame, date, *, keys=("slug",),
               fields=("sqm_price",), emit_tombstones: bool = False, allow_empty: bool = False) -> DataFrame:
-    """Merge one day's snapshot at that day's 00:00 UTC; refuse an empty one unless asked."""
+    """Merge one day's snapshot into the open versions at that day's 00:00 UTC.
+
+    Returns the open versions after the merge plus the versions it closed; an empty
+    snapshot is refused unless ``allow_empty`` (it would close every version).
+    """
     if not allow_empty and snapshot.isEmpty():
         raise ValueError(f"snapshot of {date} is empty; pass allow_empty=True to close every version")
     as_of = utc_midnight(F.lit(date).cast("date"))
-    return merge_snapshot(history, snapshot, keys=keys, fields=fields, as_of=as_of,
-                          emit_tombstones=emit_tombstones)
+    return merge_open_versions(open_versions, snapshot, keys=keys, fields=fields, as_of=as_of,
+                               emit_tombstones=emit_tombstones)
 
 
 def price_history_merge(spark: SparkSession, data_dir: str, date=DEFAULT_DATE, *, emit_tombstones: bool = False,
@@ -120,14 +124,16 @@ def price_history_merge(spark: SparkSession, data_dir: str, date=DEFAULT_DATE, *
     """Merge one day's clean apartments into the kept price history, as a daily run does.
 
     The kept history is read with its declared schema (a missing table counts as
-    empty); the result is written as a new version and returned as re-read.
+    empty); the merge reads only its open versions, and the run is recorded as a new
+    version whose closed part refers to the kept table. Returns the whole new history.
     """
-    kept = store.read_or_empty(spark, table_path(data_dir, "apartment_price_history"), APARTMENT_PRICE_HISTORY)
+    kept = table_path(data_dir, "apartment_price_history")
+    root = output_root(spark, f"price_history_merge/{date}{'-tombstones' if emit_tombstones else ''}", data_dir)
+    open_v = store.read_open(spark, root, APARTMENT_PRICE_HISTORY, base=kept)
     # one day's clean rows: checked for emptiness and then merged, so computed once
     snap = clean_apartment_prices(spark, data_dir, date).select("slug", "sqm_price").checkpoint(eager=True)
-    merged = merge_day(spark, kept, snap, date, emit_tombstones=emit_tombstones, allow_empty=allow_empty)
-    root = output_root(spark, "price_history_merge", data_dir)
-    return store.write_run(spark, merged, root, f"{date}{'-tomb' if emit_tombstones else ''}")
+    merged = merge_day(spark, open_v, snap, date, emit_tombstones=emit_tombstones, allow_empty=allow_empty)
+    return store.write_history(spark, root, str(date), merged, APARTMENT_PRICE_HISTORY, base=kept)
 
 
 def price_history_merge_tombstones(spark: SparkSession, data_dir: str, date=DEFAULT_DATE) -> DataFrame:
@@ -156,35 +162,32 @@ def plots_history_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 def history_replay(spark: SparkSession, data_dir: str, *, root: str | None = None) -> DataFrame:
     """Continue the kept price history through every snapshot date, one merge per date.
 
-    Each merged date is written as a new version labelled with the date; after a
-    stop, the run resumes after the last date written, so no date merges twice. The
-    clean rows of the remaining dates are staged once (one deduplication pass,
-    partitioned by date) and each merge reads only its own date.
+    Each merged date is recorded as a new history version labelled with the date;
+    after a stop, the run resumes after the last date recorded, so no date merges
+    twice. Each merge reads only the open versions. The clean rows of the remaining
+    dates are staged once (one deduplication pass, partitioned by date) and each merge
+    reads only its own date.
     """
     root = root or output_root(spark, "history_replay", data_dir)
+    kept = table_path(data_dir, "apartment_price_history")
     raw = read_table(spark, data_dir, "apartment_listings")
     dates = [r[0] for r in snapshot_calendar(raw).orderBy("day_idx").select("snapshot_date").collect()]
     last = store.latest_run(spark, root)
-    if last is None:
-        history = store.read_or_empty(spark, table_path(data_dir, "apartment_price_history"),
-                                      APARTMENT_PRICE_HISTORY)
-        todo = dates
-    else:
-        history = spark.read.schema(APARTMENT_PRICE_HISTORY).parquet(last[1])
-        todo = [d for d in dates if d.isoformat() > last[0]]
+    todo = dates if last is None else [d for d in dates if d.isoformat() > last[0]]
     if not todo:
-        return history
+        return store.read_history(spark, root, APARTMENT_PRICE_HISTORY, base=kept)
     staged_path = new_run_dir(spark, "history_replay_staging")
     clean = clean_apartment_prices(spark, data_dir).filter(F.col("snapshot_date") >= F.lit(todo[0]))
     clean.write.partitionBy("snapshot_date").parquet(staged_path)
     staged = spark.read.schema("slug string, sqm_price double, snapshot_date date").parquet(staged_path)
     seq = store.next_seq(spark, root)
     for d in todo:
+        open_v = store.read_open(spark, root, APARTMENT_PRICE_HISTORY, base=kept)
         snap = staged.filter(F.col("snapshot_date") == F.lit(d)).select("slug", "sqm_price")
-        merged = merge_day(spark, history, snap, d, allow_empty=True)
-        history = store.write_run(spark, merged, root, d.isoformat(), seq=seq)
+        merged = merge_day(spark, open_v, snap, d, allow_empty=True)
+        store.write_history(spark, root, d.isoformat(), merged, APARTMENT_PRICE_HISTORY, base=kept, seq=seq)
         seq += 1
-    return history
+    return store.read_history(spark, root, APARTMENT_PRICE_HISTORY)
 
 
 def _summary_backfill(spark, data_dir, preset, summarize, keys, fields, name):

@@ -1,10 +1,17 @@
-"""Versioned tables: every run writes a new folder and then records it in a manifest.
-
-A history is read and rewritten by the same run, so writing over the folder being
-read would destroy it. Instead each run writes ``<root>/runs/<label>-<id>`` and then
-appends one row to the Parquet manifest ``<root>/manifest``; readers take the newest
-recorded run. A run that dies before recording leaves an unreferenced folder and the
-previous version intact, so any run can be repeated.
+"""Versioned tables: every run writes new files and then records them in a manifest.
+
+A table is read and rewritten by the same run, so writing over the folder being read
+would destroy it. Instead each run writes new files and then appends one row to the
+Parquet manifest ``<root>/manifest``; readers take the newest recorded run. A run that
+dies before recording leaves unreferenced files and the previous version intact, so
+any run can be repeated.
+
+Plain tables (:func:`write_run`) write a whole new folder per run. Type-2 histories
+(:func:`write_history`) only grow at the open end: a run writes its open versions to
+``<root>/open/seq=N`` and the versions it closed to ``<root>/closed/seq=N``; earlier
+closed parts are kept in place. Version N of the history is the base table's closed
+versions (the history the first run started from, if any), every closed part up to N
+and the open part of N, so a daily merge reads and writes only what can change.
 """
 
 from __future__ import annotations
@@ -22,6 +29,7 @@ MANIFEST_SCHEMA = T.StructType([
     T.StructField("path", T.StringType()),
     T.StructField("written_at", T.TimestampType()),
     T.StructField("seq", T.LongType()),
+    T.StructField("base_path", T.StringType()),
 ])
 
 
@@ -46,9 +54,13 @@ def runs(spark: SparkSession, root: str) -> DataFrame:
     return read_or_empty(spark, f"{root}/manifest", MANIFEST_SCHEMA)
 
 
+def _latest(spark: SparkSession, root: str):
+    return runs(spark, root).orderBy(F.col("seq").desc(), F.col("written_at").desc()).first()
+
+
 def latest_run(spark: SparkSession, root: str):
     """``(label, path)`` of the newest recorded run, or ``None``."""
-    row = runs(spark, root).orderBy(F.col("seq").desc(), F.col("written_at").desc()).first()
+    row = _latest(spark, root)
     return (row["label"], row["path"]) if row else None
 
 
@@ -78,7 +90,67 @@ def write_run(spark: SparkSession, df: DataFrame, root: str, label: str, *, part
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
+    _record(spark, root, label, path, seq, None)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def _record(spark, root, label, path, seq, base_path):
     entry = spark.createDataFrame(
-        [(label, path, _dt.datetime.now(_dt.timezone.utc), seq)], MANIFEST_SCHEMA)
+        [(label, path, _dt.datetime.now(_dt.timezone.utc), seq, base_path)], MANIFEST_SCHEMA)
     entry.coalesce(1).write.mode("append").parquet(f"{root}/manifest")
-    return spark.read.schema(df.schema).parquet(path)
+
+
+def _with_seq(schema: T.StructType) -> T.StructType:
+    return T.StructType(list(schema.fields) + [T.StructField("seq", T.LongType())])
+
+
+def _part(spark, folder, schema, cond):
+    return read_or_empty(spark, folder, _with_seq(schema)).filter(cond).drop("seq")
+
+
+def read_open(spark: SparkSession, root: str, schema: T.StructType, base: str | None = None) -> DataFrame:
+    """The open versions of the newest recorded history run.
+
+    Before the first run they come from ``base`` (a full history table), if given.
+    """
+    row = _latest(spark, root)
+    if row is None:
+        if base is None:
+            return spark.createDataFrame([], schema)
+        return read_or_empty(spark, base, schema).filter(F.col("is_current"))
+    return _part(spark, f"{root}/open", schema, F.col("seq") == row["seq"])
+
+
+def read_history(spark: SparkSession, root: str, schema: T.StructType, base: str | None = None) -> DataFrame:
+    """The whole history as of the newest recorded run (``base`` before the first)."""
+    row = _latest(spark, root)
+    if row is None:
+        if base is None:
+            return spark.createDataFrame([], schema)
+        return read_or_empty(spark, base, schema)
+    out = _part(spark, f"{root}/open", schema, F.col("seq") == row["seq"]).unionByName(
+        _part(spark, f"{root}/closed", schema, F.col("seq") <= row["seq"]))
+    if row["base_path"]:
+        out = out.unionByName(read_or_empty(spark, row["base_path"], schema).filter(~F.col("is_current")))
+    return out
+
+
+def write_history(spark: SparkSession, root: str, label: str, merged: DataFrame, schema: T.StructType, *,
+                  base: str | None = None, seq: int | None = None) -> DataFrame:
+    """Record one history run from the output of a merge of the open versions.
+
+    ``merged`` holds the open versions after the merge and the versions the merge
+    closed. Each goes to its own ``seq=N`` partition (a partition left by a failed,
+    unrecorded attempt is replaced); then the run is recorded. Returns the whole history.
+    """
+    seq = next_seq(spark, root) if seq is None else seq
+    if base is None:
+        row = _latest(spark, root)
+        base = row["base_path"] if row is not None else None
+    staged = merged.select(*schema.fieldNames()).withColumn("seq", F.lit(seq).cast("long")).persist()
+    for part, cond in (("open", F.col("is_current")), ("closed", ~F.col("is_current"))):
+        (staged.filter(cond).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("seq").parquet(f"{root}/{part}"))
+    staged.unpersist()
+    _record(spark, root, label, f"{root}/open", seq, base)
+    return read_history(spark, root, schema)

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from estately.functions.columns import utc_midnight
-from estately.operators.history import merge_snapshot
+from estately.operators.history import merge_open_versions
 from estately.sources import history_store as store
 
 MergeFn = Callable[[DataFrame, DataFrame, object], DataFrame]
@@ -59,7 +59,10 @@ class SnapshotFolder:
         return None if last is None else last[0]
 
     def history(self) -> DataFrame:
-        return store.read_latest(self.spark, f"{self.root}/history", self.history_schema)
+        return store.read_history(self.spark, f"{self.root}/history", self.history_schema)
+
+    def open_versions(self) -> DataFrame:
+        return store.read_open(self.spark, f"{self.root}/history", self.history_schema)
 
     # -- per micro-batch ------------------------------------------------------------
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
@@ -107,8 +110,8 @@ class SnapshotFolder:
             if (done is not None and d.isoformat() <= done) or (before is not None and d >= before):
                 continue
             day_rows = staged.filter(F.col("snapshot_date") == F.lit(d)).drop("batch")
-            merged = self.merge(self.history(), day_rows, d)
-            store.write_run(self.spark, merged, f"{self.root}/history", d.isoformat())
+            merged = self.merge(self.open_versions(), day_rows, d)
+            store.write_history(self.spark, f"{self.root}/history", d.isoformat(), merged, self.history_schema)
 
     def rejected(self) -> DataFrame:
         try:
@@ -137,9 +140,10 @@ def fold_stream(spark: SparkSession, source_dir: str, file_glob: str, schema: T.
 
 
 def price_merge(clean: Callable[[DataFrame], DataFrame], keys, fields) -> MergeFn:
-    """A per-date merge: clean that date's raw rows, then merge them at 00:00 UTC."""
-    def merge(history: DataFrame, day_rows: DataFrame, date) -> DataFrame:
+    """A per-date merge: clean that date's raw rows, then merge them into the open
+    versions at 00:00 UTC."""
+    def merge(open_versions: DataFrame, day_rows: DataFrame, date) -> DataFrame:
         snap = clean(day_rows)
-        return merge_snapshot(history, snap, keys=keys, fields=fields,
-                              as_of=utc_midnight(F.lit(date).cast("date")))
+        return merge_open_versions(open_versions, snap, keys=keys, fields=fields,
+                                   as_of=utc_midnight(F.lit(date).cast("date")))
     return merge
