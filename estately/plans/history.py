@@ -181,13 +181,15 @@ def history_replay(spark: SparkSession, data_dir: str, *, root: str | None = Non
     clean.write.partitionBy("snapshot_date").parquet(staged_path)
     staged = spark.read.schema("slug string, sqm_price double, snapshot_date date").parquet(staged_path)
     seq = store.next_seq(spark, root)
+    open_v = store.read_open(spark, root, APARTMENT_PRICE_HISTORY, base=kept)
+    result = None
     for d in todo:
-        open_v = store.read_open(spark, root, APARTMENT_PRICE_HISTORY, base=kept)
         snap = staged.filter(F.col("snapshot_date") == F.lit(d)).select("slug", "sqm_price")
         merged = merge_day(spark, open_v, snap, d, allow_empty=True)
-        store.write_history(spark, root, d.isoformat(), merged, APARTMENT_PRICE_HISTORY, base=kept, seq=seq)
+        result = store.write_history(spark, root, d.isoformat(), merged, APARTMENT_PRICE_HISTORY, base=kept, seq=seq)
+        open_v = store.read_open(spark, root, APARTMENT_PRICE_HISTORY, seq=seq)
         seq += 1
-    return store.read_history(spark, root, APARTMENT_PRICE_HISTORY)
+    return result
 
 
 def _summary_backfill(spark, data_dir, preset, summarize, keys, fields, name):

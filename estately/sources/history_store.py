@@ -16,7 +16,6 @@ and the open part of N, so a daily merge reads and writes only what can change.
 
 from __future__ import annotations
 
-import datetime as _dt
 import uuid
 
 from pyspark.errors import AnalysisException
@@ -95,30 +94,47 @@ def write_run(spark: SparkSession, df: DataFrame, root: str, label: str, *, part
 
 
 def _record(spark, root, label, path, seq, base_path):
-    entry = spark.createDataFrame(
-        [(label, path, _dt.datetime.now(_dt.timezone.utc), seq, base_path)], MANIFEST_SCHEMA)
-    entry.coalesce(1).write.mode("append").parquet(f"{root}/manifest")
+    """Append one manifest row (built from literals, one task, one small file)."""
+    entry = spark.range(1).select(
+        F.lit(label).alias("label"), F.lit(path).alias("path"), F.current_timestamp().alias("written_at"),
+        F.lit(seq).cast("long").alias("seq"), F.lit(base_path).cast("string").alias("base_path"))
+    entry.write.mode("append").parquet(f"{root}/manifest")
 
 
-def _with_seq(schema: T.StructType) -> T.StructType:
+def _parts_schema(schema: T.StructType) -> T.StructType:
     return T.StructType(list(schema.fields) + [T.StructField("seq", T.LongType())])
 
 
-def _part(spark, folder, schema, cond):
-    return read_or_empty(spark, folder, _with_seq(schema)).filter(cond).drop("seq")
+def _parts(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
+    return read_or_empty(spark, f"{root}/parts", _parts_schema(schema))
 
 
-def read_open(spark: SparkSession, root: str, schema: T.StructType, base: str | None = None) -> DataFrame:
-    """The open versions of the newest recorded history run.
+def history_at(spark: SparkSession, root: str, schema: T.StructType, seq: int, base: str | None) -> DataFrame:
+    """Version ``seq`` of a history: open part of ``seq``, closed parts up to ``seq``,
+    closed versions of ``base``. Partition filters prune the other runs' files."""
+    parts = _parts(spark, root, schema)
+    cond = (F.col("is_current") & (F.col("seq") == seq)) | (~F.col("is_current") & (F.col("seq") <= seq))
+    out = parts.filter(cond).select(*schema.fieldNames())
+    if base:
+        out = out.unionByName(read_or_empty(spark, base, schema).filter(~F.col("is_current")))
+    return out
+
+
+def read_open(spark: SparkSession, root: str, schema: T.StructType, base: str | None = None,
+              seq: int | None = None) -> DataFrame:
+    """The open versions of history version ``seq`` (default: the newest recorded).
 
     Before the first run they come from ``base`` (a full history table), if given.
     """
-    row = _latest(spark, root)
-    if row is None:
+    if seq is None:
+        row = _latest(spark, root)
+        seq = None if row is None else row["seq"]
+    if seq is None:
         if base is None:
             return spark.createDataFrame([], schema)
         return read_or_empty(spark, base, schema).filter(F.col("is_current"))
-    return _part(spark, f"{root}/open", schema, F.col("seq") == row["seq"])
+    parts = _parts(spark, root, schema)
+    return parts.filter(F.col("is_current") & (F.col("seq") == seq)).select(*schema.fieldNames())
 
 
 def read_history(spark: SparkSession, root: str, schema: T.StructType, base: str | None = None) -> DataFrame:
@@ -128,11 +144,7 @@ def read_history(spark: SparkSession, root: str, schema: T.StructType, base: str
         if base is None:
             return spark.createDataFrame([], schema)
         return read_or_empty(spark, base, schema)
-    out = _part(spark, f"{root}/open", schema, F.col("seq") == row["seq"]).unionByName(
-        _part(spark, f"{root}/closed", schema, F.col("seq") <= row["seq"]))
-    if row["base_path"]:
-        out = out.unionByName(read_or_empty(spark, row["base_path"], schema).filter(~F.col("is_current")))
-    return out
+    return history_at(spark, root, schema, row["seq"], row["base_path"])
 
 
 def write_history(spark: SparkSession, root: str, label: str, merged: DataFrame, schema: T.StructType, *,
@@ -140,17 +152,18 @@ def write_history(spark: SparkSession, root: str, label: str, merged: DataFrame,
     """Record one history run from the output of a merge of the open versions.
 
     ``merged`` holds the open versions after the merge and the versions the merge
-    closed. Each goes to its own ``seq=N`` partition (a partition left by a failed,
-    unrecorded attempt is replaced); then the run is recorded. Returns the whole history.
+    closed. One write puts them under ``parts/is_current=.../seq=N`` (partitions left
+    by a failed, unrecorded attempt at ``N`` are replaced); then the run is recorded.
+    Returns the whole history as of this run.
     """
-    seq = next_seq(spark, root) if seq is None else seq
-    if base is None:
+    if seq is None or base is None:
         row = _latest(spark, root)
-        base = row["base_path"] if row is not None else None
-    staged = merged.select(*schema.fieldNames()).withColumn("seq", F.lit(seq).cast("long")).persist()
-    for part, cond in (("open", F.col("is_current")), ("closed", ~F.col("is_current"))):
-        (staged.filter(cond).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("seq").parquet(f"{root}/{part}"))
-    staged.unpersist()
-    _record(spark, root, label, f"{root}/open", seq, base)
-    return read_history(spark, root, schema)
+        if seq is None:
+            seq = 0 if row is None else row["seq"] + 1
+        if base is None and row is not None:
+            base = row["base_path"]
+    (merged.select(*schema.fieldNames()).withColumn("seq", F.lit(seq).cast("long"))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("is_current", "seq").parquet(f"{root}/parts"))
+    _record(spark, root, label, f"{root}/parts", seq, base)
+    return history_at(spark, root, schema, seq, base)
