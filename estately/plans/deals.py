@@ -97,9 +97,9 @@ def deal_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
                  truncate_to_int(F.col("sq")).alias("square"), "fact_sqm_price", "predicted_sqm_price",
                  F.when(F.col("predicted_sqm_price") != 0,
                         F.col("fact_sqm_price") / F.col("predicted_sqm_price")).alias("ratio"))
-    ranked = global_row_number(j, [F.col("ratio").asc_nulls_last(), F.col("slug"),
-                                   F.col("fact_sqm_price").asc_nulls_first(),
-                                   F.col("predicted_sqm_price").asc_nulls_first()])
+    ranked = global_row_number(j, [F.col("ratio").asc_nulls_last(), F.col("slug").asc_nulls_last(),
+                                   F.col("fact_sqm_price").asc_nulls_last(),
+                                   F.col("predicted_sqm_price").asc_nulls_last()])
     return ranked.select("rank", "slug", "url", "square", "fact_sqm_price", "predicted_sqm_price", "ratio")
 
 
