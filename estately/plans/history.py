@@ -9,7 +9,7 @@ from estately.functions.columns import utc_midnight
 from estately.operators.history import backfill, merge_open_versions, snapshot_calendar
 from estately.operators.normalize import clean_listings
 from estately.operators.summary import apartment_market_summary, plot_market_summary
-from estately.plans.listings import VALID_APARTMENTS_SQL
+from estately.plans.listings import VALID_APARTMENTS_SQL, VALID_PLOTS_SQL
 from estately.plans.presets import APARTMENTS, PLOTS
 from estately.session import new_run_dir, output_root
 from estately.sources import history_store as store
@@ -68,6 +68,25 @@ SELECT slug, v AS sqm_price, ch AS sqm_price_change, c1.snapshot_date::TIMESTAMP
 FROM vers JOIN cal c1 ON c1.idx = fi LEFT JOIN cal c2 ON c2.idx = li + 1
 """
 
+PLOTS_HISTORY_BACKFILL_SQL = VALID_PLOTS_SQL + """
+, clean AS (SELECT snapshot_date, slug, price / area AS are_price FROM valid
+            WHERE purpose = 'sown' OR (price / area > 3000 AND price / area < 100000)),
+cal AS (SELECT snapshot_date, row_number() OVER (ORDER BY snapshot_date) - 1 AS idx
+        FROM (SELECT DISTINCT snapshot_date FROM plot_listings)),
+r AS (SELECT c.*, cal.idx FROM clean c JOIN cal USING (snapshot_date)),
+m AS (SELECT *, lag(idx) OVER w AS pidx, lag(are_price) OVER w AS pv FROM r
+      WINDOW w AS (PARTITION BY slug ORDER BY idx)),
+s AS (SELECT *, (pidx IS NULL OR pidx <> idx - 1 OR are_price IS DISTINCT FROM pv) AS st,
+             CASE WHEN pidx = idx - 1 AND are_price IS DISTINCT FROM pv
+                  THEN coalesce((are_price - pv) / nullif(pv, 0) * 100, 0) ELSE 0 END AS ch FROM m),
+g AS (SELECT *, sum(st::INT) OVER (PARTITION BY slug ORDER BY idx ROWS UNBOUNDED PRECEDING) AS ver FROM s),
+vers AS (SELECT slug, ver, min(idx) AS fi, max(idx) AS li, arg_min(are_price, idx) AS v, arg_min(ch, idx) AS ch
+         FROM g GROUP BY slug, ver)
+SELECT slug, v AS are_price, ch AS are_price_change, c1.snapshot_date::TIMESTAMPTZ AS effective_from,
+       c2.snapshot_date::TIMESTAMPTZ AS effective_to, c2.snapshot_date IS NULL AS is_current
+FROM vers JOIN cal c1 ON c1.idx = fi LEFT JOIN cal c2 ON c2.idx = li + 1
+"""
+
 CURRENT_PRICES_SQL = """
 SELECT slug, sqm_price AS fact_sqm_price, effective_from FROM apartment_price_history WHERE is_current
 """

@@ -135,6 +135,33 @@ SELECT slug, snapshot_date,
 FROM apartment_listings WHERE snapshot_date = DATE '2026-03-02'
 """
 
+_SOURCE_TS_SQL = ("coalesce(try_strptime(updated_at || ' +06:00', '%Y-%m-%d %H:%M:%S %z'), "
+                  "try_strptime(updated_at || ' +06:00', '%d.%m.%Y %H:%M %z'))")
+
+APARTMENT_NORMALIZE_SQL = """
+SELECT slug, snapshot_date, longitude, latitude, struct_extract(prices[2], 'm2_price') AS sqm_price,
+       coalesce(struct_extract(struct_extract(prices[2], 'price'), 'int')::DOUBLE,
+                struct_extract(struct_extract(prices[2], 'price'), 'long')::DOUBLE,
+                struct_extract(struct_extract(prices[2], 'price'), 'double')) AS price_usd,
+       coalesce(struct_extract(square, 'int')::DOUBLE, struct_extract(square, 'double')) AS square,
+       coalesce(struct_extract(kitchen_square, 'int')::DOUBLE, struct_extract(kitchen_square, 'double')) AS kitchen_square,
+       floor, floors, district, micro_district, description,
+       TIMESTAMPTZ '2026-03-16 00:00:00+00' AS updated_at, {ts} AS source_updated_at,
+       year, toilet, serie, rooms, condition,
+       coalesce(struct_extract(ceiling_height, 'int')::DOUBLE, struct_extract(ceiling_height, 'double')) AS ceiling_height
+FROM apartment_listings
+""".replace("{ts}", _SOURCE_TS_SQL)
+
+PLOT_NORMALIZE_SQL = """
+SELECT slug, snapshot_date, district, {purpose} AS purpose, longitude, latitude,
+       coalesce(struct_extract(struct_extract(prices[2], 'price'), 'int')::DOUBLE,
+                struct_extract(struct_extract(prices[2], 'price'), 'long')::DOUBLE) AS price_usd,
+       struct_extract(prices[2], 'are_price') AS are_price,
+       coalesce(struct_extract(land_square, 'int')::DOUBLE, struct_extract(land_square, 'double')) AS land_square,
+       micro_district, document, land_location
+FROM plot_listings
+""".replace("{purpose}", PURPOSE_SQL)
+
 PLOT_PURPOSE_SQL = """
 SELECT document, {purpose} AS purpose, count(*) AS n_rows
 FROM plot_listings GROUP BY document
