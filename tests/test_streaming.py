@@ -65,3 +65,30 @@ def test_new_files_continue_the_fold(spark, data_dir, tmp_path):
     got = incremental_snapshots(spark, str(src), root=root)
     assert_same_rows(got, _expected(f"{data_dir}/apartment_listings.parquet"))
     assert pytest is not None
+
+
+def test_summary_fold_matches_backfill_over_accepted_rows(spark, data_dir, tmp_path):
+    """Folding summaries as snapshots land equals a backfill over the rows that arrived
+    before their date closed."""
+    from estately.operators.history import backfill, snapshot_calendar
+    from estately.operators.impute import truncate_area
+    from estately.operators.normalize import clean_listings
+    from estately.operators.summary import apartment_market_summary
+    from estately.plans.incremental import incremental_summary_history
+    from estately.plans.presets import APARTMENTS
+    got = incremental_summary_history(spark, data_dir, root=str(tmp_path / "fold"))
+    raw = spark.read.parquet(f"{data_dir}/apartment_listings.parquet")
+    raw.createOrReplaceTempView("landed_rows")
+    accepted = spark.sql("""
+        SELECT a.* FROM landed_rows a
+        LEFT JOIN (SELECT d.snapshot_date, min(b.fetched_at) AS cutoff
+                   FROM (SELECT DISTINCT snapshot_date FROM landed_rows) d
+                   JOIN landed_rows b ON b.snapshot_date > d.snapshot_date
+                   GROUP BY d.snapshot_date) c ON c.snapshot_date = a.snapshot_date
+        WHERE c.cutoff IS NULL OR a.fetched_at < c.cutoff""")
+    daily = apartment_market_summary(truncate_area(clean_listings(accepted, APARTMENTS)), by=("snapshot_date",))
+    fields = ["object_count", "total_price", "total_square"]
+    want = backfill(daily, snapshot_calendar(accepted), keys=["slug"], fields=fields)
+    cols = want.columns
+    assert sorted(map(tuple, got.select(*cols).collect()), key=str) == \
+        sorted(map(tuple, want.select(*cols).collect()), key=str)
