@@ -1,10 +1,11 @@
 """Peer-group outlier detection on unit prices (log scale, median absolute deviation).
 
-Statistics are aggregated per group and joined back: the aggregation runs with
-map-side partial aggregation, and the group table (one row per group) is small
-enough for adaptive execution to broadcast once its size is known at run time.
-The exact lower median is ``percentile_disc(0.5)``, whose buffer holds one count per
-distinct value, so a hot group costs memory in its distinct prices, not its rows.
+Statistics are computed per group and joined back; the group table (one row per
+group) is small enough for adaptive execution to broadcast once its size is known at
+run time. Exact lower medians come from
+:func:`estately.operators.ranking.group_quantile`, which never gathers a group in one
+task, so a peer group holding a third of the market is split like any other data.
+The approximate variant keeps a fixed-size ``percentile_approx`` sketch per group.
 """
 
 from __future__ import annotations
@@ -12,11 +13,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from estately.operators.ranking import group_quantile
+
 APPROX_ACCURACY = 10000
 
 
 def lower_median(col: str, exact: bool = True, accuracy: int = APPROX_ACCURACY) -> Column:
-    """The lower middle value: k-th smallest of n, k = ceil(n/2) (NULLs ignored)."""
+    """The lower middle value as an aggregate expression (NULLs ignored).
+
+    Exact is ``percentile_disc(0.5)``, whose buffer holds every distinct value of the
+    group in one task: use it only where groups are bounded, and
+    :func:`estately.operators.ranking.group_quantile` otherwise.
+    """
     if exact:
         return F.expr(f"percentile_disc(0.5) WITHIN GROUP (ORDER BY `{col}`)")
     return F.percentile_approx(F.col(col), 0.5, accuracy)
@@ -37,20 +45,29 @@ def group_log_stats(df: DataFrame, value_col: str, group_cols, *, exact: bool =
 
     Only rows with a positive value count. With ``null_groups=False`` rows with a
     NULL in any group column get no statistics; otherwise NULL forms its own group.
+    Medians are lower medians (k-th smallest, k = ceil(n/2)), exact or approximate.
     """
     group_cols = list(group_cols)
     base = df.filter(F.col(value_col) > 0).select(*group_cols, F.ln(F.col(value_col)).alias("_lv"))
     if not null_groups:
         for g in group_cols:
             base = base.filter(F.col(g).isNotNull())
-    centre = base.groupBy(*group_cols).agg(
-        F.count(F.lit(1)).alias("n"), lower_median("_lv", exact).alias("median_log"))
+    if exact:
+        centre = group_quantile(base, group_cols, "_lv", 0.5, "median_log", "n")
+    else:
+        centre = base.groupBy(*group_cols).agg(
+            F.count(F.lit(1)).alias("n"), lower_median("_lv", exact=False).alias("median_log"))
     centre_keyed = centre.select(*[F.col(g).alias(f"_g_{g}") for g in group_cols], "n", "median_log")
     dev = base.join(centre_keyed, _key_match(group_cols, null_groups), "inner").select(
         *group_cols, "n", "median_log", F.abs(F.col("_lv") - F.col("median_log")).alias("_dev"))
-    return dev.groupBy(*group_cols).agg(
-        F.first("n").alias("n"), F.first("median_log").alias("median_log"),
-        lower_median("_dev", exact).alias("mad_log"))
+    if not exact:
+        return dev.groupBy(*group_cols).agg(
+            F.first("n").alias("n"), F.first("median_log").alias("median_log"),
+            lower_median("_dev", exact=False).alias("mad_log"))
+    mad = group_quantile(dev, group_cols, "_dev", 0.5, "mad_log")
+    mad_keyed = mad.select(*[F.col(g).alias(f"_g_{g}") for g in group_cols], "mad_log")
+    return centre.join(mad_keyed, _key_match(group_cols, True), "left").select(
+        *group_cols, "n", "median_log", "mad_log")
 
 
 def flag_anomalies(df: DataFrame, *, value_col: str, group_cols, hard_low: float, hard_high: float,

@@ -35,3 +35,41 @@ def top_k_per_group(df: DataFrame, group_cols, order: list[Column], k: int, name
     """
     w = Window.partitionBy(*group_cols).orderBy(*order)
     return df.withColumn(name, F.row_number().over(w)).filter(F.col(name) <= k)
+
+
+def group_quantile(df: DataFrame, group_cols, value_col: str, q: float = 0.5,
+                   name: str = "quantile", count_name: str | None = None) -> DataFrame:
+    """Exact lower quantile per group: the k-th smallest non-NULL value, k = ceil(q * n).
+
+    No group is gathered in one task. Rows are range-partitioned and sorted by
+    (group, value, random salt), so a large group, even one repeated value, spreads over
+    many partitions; the sorted rows are checkpointed to fix the partition boundaries.
+    Counts per (partition, group) then give each group's rank offset in every
+    partition, which locates the k-th row by its position inside one partition.
+    NULL group values form their own group. Returns one row per group with ``name``
+    (and the group's row count as ``count_name`` when given).
+    """
+    group_cols = list(group_cols)
+    vals = df.select(*group_cols, F.col(value_col).alias("_v")).filter(F.col("_v").isNotNull())
+    ordered = (vals.withColumn("_salt", F.rand(17))
+               .orderBy(*[F.col(g).asc_nulls_first() for g in group_cols], "_v", "_salt")
+               .drop("_salt").checkpoint(eager=True))
+    local = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1))
+    tagged = ordered.select(*group_cols, "_v", F.spark_partition_id().alias("_pid"), local.alias("_pos"))
+    per_part = tagged.groupBy("_pid", *group_cols).agg(
+        F.count(F.lit(1)).alias("_cnt"), F.min("_pos").alias("_first"))
+    by_group = Window.partitionBy(*group_cols)
+    before = F.coalesce(F.sum("_cnt").over(by_group.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)),
+                        F.lit(0))
+    per_part = per_part.select("*", before.alias("_before"), F.sum("_cnt").over(by_group).alias("_n"))
+    per_part = per_part.withColumn("_k", F.ceil(F.lit(q) * F.col("_n")))
+    target = per_part.filter((F.col("_before") < F.col("_k")) & (F.col("_k") <= F.col("_before") + F.col("_cnt"))) \
+        .select(*[F.col(g).alias(f"_t_{g}") for g in group_cols], F.col("_pid").alias("_t_pid"),
+                (F.col("_first") + F.col("_k") - F.col("_before") - 1).alias("_t_pos"), "_n")
+    cond = (F.col("_pid") == F.col("_t_pid")) & (F.col("_pos") == F.col("_t_pos"))
+    for g in group_cols:
+        cond = cond & F.col(g).eqNullSafe(F.col(f"_t_{g}"))
+    picked = tagged.join(target, cond).select(*group_cols, F.col("_v").alias(name), "_n")
+    if count_name:
+        return picked.withColumnRenamed("_n", count_name)
+    return picked.drop("_n")

@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from estately.functions.columns import as_double, truncate_to_int, utc_midnight
 from estately.operators.history import history_schema, merge_open_versions
 from estately.operators.normalize import clean_listings
-from estately.operators.outliers import lower_median
-from estately.operators.ranking import global_row_number, top_k_per_group
+from estately.operators.ranking import global_row_number, group_quantile, top_k_per_group
 from estately.plans.presets import APARTMENTS
 from estately.session import output_root
 from estately.sources import history_store as store
@@ -125,11 +124,13 @@ def deal_ranking_top_k(spark: SparkSession, data_dir: str, k: int = 5) -> DataFr
 def prediction_error_by_district(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far current predictions sit from current asking unit prices, per micro-district."""
     j = _ratio_pairs(spark, data_dir, positive=True)
-    return j.groupBy("micro_district").agg(
+    stats = j.groupBy("micro_district").agg(
         F.count(F.lit(1)).alias("n_pairs"),
-        lower_median("ratio").alias("median_ratio"),
         F.avg(F.when(F.col("ratio") < 1, 1.0).otherwise(0.0)).alias("share_below"),
         F.avg(F.abs(F.col("pred") - F.col("fact")) / F.col("fact") * 100).alias("mean_abs_pct_error"))
+    medians = group_quantile(j, ["micro_district"], "ratio", 0.5, "median_ratio")
+    return stats.join(medians, "micro_district", "left").select(
+        "micro_district", "n_pairs", "median_ratio", "share_below", "mean_abs_pct_error")
 
 
 # ---- price prediction -------------------------------------------------------------
