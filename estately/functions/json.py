@@ -75,25 +75,6 @@ def json_integer(v: Column) -> Column:
                   F.try_variant_get(v, "$", "int"))
 
 
-def reply_object(reply: Column) -> tuple[Column, Column]:
-    """The JSON object a model reply carries, and how it was found.
-
-    Returns ``(object, outcome)``: 'whole' when the reply is one object with at least
-    one key, 'salvaged' when the span from the first '{' to the last '}' is, else
-    'none' with a NULL object.
-    """
-    whole = strict_json(reply)
-    whole_ok = is_object(whole) & (key_count(whole) > 0)
-    span = F.regexp_extract(reply, r"(?s)\{.*\}", 0)
-    salvaged = strict_json(span)
-    salvaged_ok = is_object(salvaged) & (key_count(salvaged) > 0)
-    obj = F.when(whole_ok, whole).when(salvaged_ok, salvaged)
-    outcome = (F.when(whole_ok, F.lit("whole"))
-               .when(salvaged_ok, F.lit("salvaged"))
-               .otherwise(F.lit("none")))
-    return obj, outcome
-
-
 def positive_number(v: Column) -> Column:
     """A JSON number greater than zero, as double; anything else gives NULL."""
     n = json_number(v)

@@ -40,7 +40,7 @@ WHOLE_PLOT_PRICE_PATTERN = (
     r"[^\d$]{0,20}(\d[\d\s]*\d|\d)\s*\$")
 
 # Conversion of each unit spelling to square metres.
-_M2_UNITS = ("м²", "м2", "m²", "m2")
+_M2_PREFIXES = ("м²", "м2", "m²", "m2", "кв", "sq")
 _HECTARE_PREFIXES = ("гектар", "hectare", "га", "ha")
 _ARE_PREFIXES = ("сот", "are", "ar")
 
@@ -193,7 +193,7 @@ def documented_reply_client(unit_label: str) -> Callable[[str], str]:
 
     def factor(unit: str) -> float | None:
         u = unit.lower()
-        if u.startswith(("м²", "м2", "m²", "m2", "кв", "sq")):
+        if u.startswith(_M2_PREFIXES):
             m2 = 1.0
         elif u.startswith(_HECTARE_PREFIXES):
             m2 = 10000.0
