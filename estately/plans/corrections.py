@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from estately.functions.columns import has_text
 from estately.operators import corrections as C
 from estately.operators.normalize import valid_listings
-from estately.plans.listings import VALID_APARTMENTS_SQL
+from estately.plans.listings import VALID_APARTMENTS_SQL, VALID_PLOTS_SQL
 from estately.plans.outliers import APARTMENT_FLAGS_SQL, flagged_apartments
 from estately.plans.presets import APARTMENTS, PLOTS, ListingPreset
 from estately.session import new_run_dir
@@ -106,6 +106,44 @@ FROM day d LEFT JOIN per_slug p USING (slug)
 """)
 
 
+_PLOT_FLAGS_SQL = VALID_PLOTS_SQL + """
+, g AS (SELECT district, purpose, count(*) AS n, quantile_disc(ln(are_price), 0.5) AS m
+        FROM valid WHERE snapshot_date = DATE '2026-03-02' AND district IS NOT NULL GROUP BY ALL),
+d AS (SELECT v.district, v.purpose, quantile_disc(abs(ln(v.are_price) - g.m), 0.5) AS mad
+      FROM valid v JOIN g USING (district, purpose) WHERE snapshot_date = DATE '2026-03-02' GROUP BY ALL),
+flags AS (
+  SELECT v.*, g.m, (are_price < 50 OR are_price > 80000
+          OR coalesce(g.n >= 8 AND d.mad > 0 AND ln(are_price) > g.m + 3 * d.mad, FALSE)) AS is_anomaly
+  FROM valid v LEFT JOIN g USING (district, purpose) LEFT JOIN d USING (district, purpose)
+  WHERE snapshot_date = DATE '2026-03-02')
+"""
+
+PLOT_CORRECTION_CANDIDATES_SQL = _PLOT_FLAGS_SQL + f"""
+SELECT slug, description, area AS land_square, price AS price_usd, are_price FROM flags
+WHERE is_anomaly AND {NOT_BLANK_SQL}
+"""
+
+PLOT_CORRECTION_CALL_BUDGET_SQL = _PLOT_FLAGS_SQL + f"""
+, c AS (
+  SELECT slug, (are_price < 50 OR are_price > 80000) AS hard_range, abs(ln(are_price) - m) AS distance
+  FROM flags WHERE is_anomaly AND {NOT_BLANK_SQL})
+SELECT * FROM (
+  SELECT row_number() OVER (ORDER BY hard_range DESC, distance DESC NULLS LAST, slug) AS call_rank,
+         slug, hard_range, distance FROM c)
+WHERE call_rank <= 100
+"""
+
+PLOT_APPLY_CORRECTIONS_SQL = (VALID_PLOTS_SQL + ", " + PARSED_REPLIES_SQL.strip()[len("WITH "):] + """
+SELECT v.slug, v.purpose, coalesce(c.area, v.area) AS land_square, coalesce(c.price, v.price) AS price_usd,
+       coalesce(c.price, v.price) / coalesce(c.area, v.area) AS are_price,
+       v.area AS land_square_original, v.price AS price_original,
+       c.area IS NOT NULL AS land_square_corrected_by_llm, c.price IS NOT NULL AS price_corrected_by_llm,
+       c.confidence AS llm_confidence
+FROM valid v LEFT JOIN (SELECT * FROM corrections WHERE kind = 'land plot') c USING (slug)
+WHERE v.snapshot_date = DATE '2026-03-02'
+""")
+
+
 def _valid(spark, data_dir, preset=APARTMENTS, date=DEFAULT_DATE):
     return valid_listings(read_table(spark, data_dir, preset.table), preset, date)
 
@@ -217,3 +255,33 @@ def correction_metrics(spark: SparkSession, data_dir: str, date=DEFAULT_DATE) ->
         F.count_if(F.coalesce(F.col("returned"), F.lit(False))).alias("n_returned"),
         F.count_if(F.col("area").isNotNull()).alias("n_area_corrected"),
         F.count_if(F.col("price").isNotNull()).alias("n_price_corrected"))
+
+
+def _plot_candidates(spark, data_dir, date):
+    from estately.operators.outliers import flag_anomalies
+    valid = _valid(spark, data_dir, PLOTS, date)
+    flagged = flag_anomalies(valid, value_col="are_price", group_cols=PLOTS.peer_group,
+                             hard_low=PLOTS.hard_low, hard_high=PLOTS.hard_high,
+                             min_group_size=PLOTS.min_group_size, mad_k=PLOTS.mad_k, keep_stats=True)
+    return C.correction_candidates(flagged)
+
+
+def plot_correction_candidates(spark: SparkSession, data_dir: str, date=DEFAULT_DATE) -> DataFrame:
+    """One date's flagged plots whose description is worth sending for correction."""
+    return _plot_candidates(spark, data_dir, date).select(
+        "slug", "description", "land_square", "price_usd", "are_price")
+
+
+def plot_correction_call_budget(spark: SparkSession, data_dir: str, date=DEFAULT_DATE,
+                                max_calls: int = 100) -> DataFrame:
+    """The ``max_calls`` most suspicious plot candidates, ranked for the model calls."""
+    budget = C.call_budget(_plot_candidates(spark, data_dir, date), max_calls, "are_price")
+    return budget.select(F.col("call_rank").cast("int"), "slug", "hard_range", "distance")
+
+
+def plot_apply_corrections(spark: SparkSession, data_dir: str, date=DEFAULT_DATE) -> DataFrame:
+    """One date's valid plots with reply corrections (area in ares, price) applied and audited."""
+    out = corrected_listings(spark, data_dir, PLOTS, date)
+    return out.select("slug", "purpose", "land_square", "price_usd", "are_price", "land_square_original",
+                      "price_original", "land_square_corrected_by_llm", "price_corrected_by_llm",
+                      "llm_confidence")
