@@ -156,23 +156,23 @@ def fit_location_medians(train: DataFrame, target: str = "sqm_price", min_rows:
     """Learn the median unit price per micro-district, district and whole market.
 
     Groups with fewer than ``min_rows`` training listings are left to the coarser
-    level. Returns three small tables (one row per location), the fitted model.
+    level. Returns the fitted model: two small tables (one row per location) and the
+    market-wide median.
     """
     micro = (train.groupBy("micro_district").agg(F.median(target).alias("_micro"), F.count(F.lit(1)).alias("_nm"))
              .filter(F.col("_nm") >= min_rows).drop("_nm"))
     district = (train.groupBy("district").agg(F.median(target).alias("_district"), F.count(F.lit(1)).alias("_nd"))
                 .filter(F.col("_nd") >= min_rows).drop("_nd"))
-    market = train.agg(F.median(target).alias("_market"))
+    market = train.agg(F.median(target)).first()[0]  # one number: the market-wide median
     return micro, district, market
 
 
 def predict_location_medians(rows: DataFrame, model) -> DataFrame:
     """Predicted unit price: the finest location level the model knows."""
     micro, district, market = model
-    out = (rows.join(micro, "micro_district", "left").join(district, "district", "left")
-           .crossJoin(F.broadcast(market)))
-    return out.withColumn("predicted_sqm_price", F.coalesce("_micro", "_district", "_market")) \
-              .drop("_micro", "_district", "_market")
+    out = rows.join(micro, "micro_district", "left").join(district, "district", "left")
+    return out.withColumn("predicted_sqm_price", F.coalesce("_micro", "_district", F.lit(market).cast("double"))) \
+              .drop("_micro", "_district")
 
 
 def price_prediction(spark: SparkSession, data_dir: str) -> DataFrame:

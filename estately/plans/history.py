@@ -259,7 +259,8 @@ def history_integrity_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Overlapping pairs are counted with a sweep over each slug's interval start and
     end events (ends before starts at the same instant): each start meets as many
-    overlaps as intervals are open at that moment. No pairs are materialised.
+    overlaps as intervals are open at that moment. No pairs are materialised. Each
+    slug is summarised once, then one aggregation adds the slugs up.
     """
     h = read_table(spark, data_dir, "apartment_price_history")
     ev = h.filter(F.col("effective_to").isNull() | (F.col("effective_to") > F.col("effective_from"))).select(
@@ -270,17 +271,21 @@ def history_integrity_check(spark: SparkSession, data_dir: str) -> DataFrame:
         )).alias("e")).filter(F.col("e").isNotNull()).select("slug", "e.*")
     w = Window.partitionBy("slug").orderBy("t", "order").rowsBetween(Window.unboundedPreceding, -1)
     open_before = F.coalesce(F.sum("delta").over(w), F.lit(0))
-    overlaps = ev.select(F.when(F.col("delta") == 1, open_before).otherwise(0).alias("o")).agg(
-        F.coalesce(F.sum("o"), F.lit(0)).cast("bigint").alias("n_overlaps"))
-    multi = (h.filter(F.col("is_current")).groupBy("slug").count().filter(F.col("count") > 1)
-             .agg(F.count(F.lit(1)).alias("n_multi_open")))
-    basic = h.agg(
-        F.count(F.lit(1)).alias("n_versions"),
-        F.countDistinct("slug").alias("n_slugs"),
-        F.count_if(F.col("is_current") != F.col("effective_to").isNull()).alias("n_flag_mismatch"),
-        F.count_if(F.col("effective_to") <= F.col("effective_from")).alias("n_empty"))
-    return basic.crossJoin(multi).crossJoin(overlaps).select(
-        "n_versions", "n_slugs", "n_multi_open", "n_overlaps", "n_flag_mismatch", "n_empty")
+    overlaps = (ev.select("slug", F.when(F.col("delta") == 1, open_before).otherwise(0).alias("o"))
+                .groupBy("slug").agg(F.sum("o").alias("_overlaps")))
+    per_slug = h.groupBy("slug").agg(
+        F.count(F.lit(1)).alias("_rows"),
+        F.count_if(F.col("is_current")).alias("_open"),
+        F.count_if(F.col("is_current") != F.col("effective_to").isNull()).alias("_mismatch"),
+        F.count_if(F.col("effective_to") <= F.col("effective_from")).alias("_empty"))
+    j = per_slug.join(overlaps, "slug", "left")
+    return j.agg(
+        F.coalesce(F.sum("_rows"), F.lit(0)).cast("bigint").alias("n_versions"),
+        F.count("slug").alias("n_slugs"),
+        F.count_if(F.col("_open") > 1).alias("n_multi_open"),
+        F.coalesce(F.sum("_overlaps"), F.lit(0)).cast("bigint").alias("n_overlaps"),
+        F.coalesce(F.sum("_mismatch"), F.lit(0)).cast("bigint").alias("n_flag_mismatch"),
+        F.coalesce(F.sum("_empty"), F.lit(0)).cast("bigint").alias("n_empty"))
 
 
 def table_preview(spark: SparkSession, data_dir: str, table: str = "apartment_price_history") -> DataFrame:
