@@ -188,9 +188,9 @@ def price_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     preds = predict_location_medians(scored.drop("sqm_price"), model).filter(F.col("predicted_sqm_price") > 0)
     as_of = read_table(spark, data_dir, "apartment_listings").agg(F.max("snapshot_date")).first()[0]
     root = output_root(spark, "price_predictions", data_dir)
-    prior = store.read_open(spark, root, PREDICTION_HISTORY)
+    prior, seq, _ = store.open_for_merge(spark, root, PREDICTION_HISTORY)
     snap = preds.select("slug", F.col("predicted_sqm_price").alias("sqm_price"))
     merged = merge_open_versions(prior, snap, keys=["slug"], fields=["sqm_price"], as_of=utc_midnight(F.lit(as_of)))
-    written = store.write_history(spark, root, MODEL_VERSION, merged, PREDICTION_HISTORY)
+    written = store.write_history(spark, root, MODEL_VERSION, merged, PREDICTION_HISTORY, seq=seq)
     return written.filter(F.col("is_current")).select("slug", F.col("sqm_price").alias("predicted_sqm_price"))
 

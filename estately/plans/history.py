@@ -148,11 +148,11 @@ def price_history_merge(spark: SparkSession, data_dir: str, date=DEFAULT_DATE, *
     """
     kept = table_path(data_dir, "apartment_price_history")
     root = output_root(spark, f"price_history_merge/{date}{'-tombstones' if emit_tombstones else ''}", data_dir)
-    open_v = store.read_open(spark, root, APARTMENT_PRICE_HISTORY, base=kept)
+    open_v, seq, base = store.open_for_merge(spark, root, APARTMENT_PRICE_HISTORY, base=kept)
     # one day's clean rows: checked for emptiness and then merged, so computed once
     snap = clean_apartment_prices(spark, data_dir, date).select("slug", "sqm_price").checkpoint(eager=True)
     merged = merge_day(spark, open_v, snap, date, emit_tombstones=emit_tombstones, allow_empty=allow_empty)
-    return store.write_history(spark, root, str(date), merged, APARTMENT_PRICE_HISTORY, base=kept)
+    return store.write_history(spark, root, str(date), merged, APARTMENT_PRICE_HISTORY, base=base, seq=seq)
 
 
 def price_history_merge_tombstones(spark: SparkSession, data_dir: str, date=DEFAULT_DATE) -> DataFrame:
@@ -199,8 +199,7 @@ def history_replay(spark: SparkSession, data_dir: str, *, root: str | None = Non
     clean = clean_apartment_prices(spark, data_dir).filter(F.col("snapshot_date") >= F.lit(todo[0]))
     clean.write.partitionBy("snapshot_date").parquet(staged_path)
     staged = spark.read.schema("slug string, sqm_price double, snapshot_date date").parquet(staged_path)
-    seq = store.next_seq(spark, root)
-    open_v = store.read_open(spark, root, APARTMENT_PRICE_HISTORY, base=kept)
+    open_v, seq, kept = store.open_for_merge(spark, root, APARTMENT_PRICE_HISTORY, base=kept)
     result = None
     for d in todo:
         snap = staged.filter(F.col("snapshot_date") == F.lit(d)).select("slug", "sqm_price")

@@ -137,6 +137,18 @@ def read_open(spark: SparkSession, root: str, schema: T.StructType, base: str |
     return parts.filter(F.col("is_current") & (F.col("seq") == seq)).select(*schema.fieldNames())
 
 
+def open_for_merge(spark: SparkSession, root: str, schema: T.StructType, base: str | None = None):
+    """What the next merge needs, from one manifest read: ``(open versions, next
+    sequence number, base table)``. Before the first run the open versions come from
+    ``base`` (a full history table), if given."""
+    row = _latest(spark, root)
+    if row is None:
+        if base is None:
+            return spark.createDataFrame([], schema), 0, None
+        return read_or_empty(spark, base, schema).filter(F.col("is_current")), 0, base
+    return read_open(spark, root, schema, seq=row["seq"]), row["seq"] + 1, row["base_path"]
+
+
 def read_history(spark: SparkSession, root: str, schema: T.StructType, base: str | None = None) -> DataFrame:
     """The whole history as of the newest recorded run (``base`` before the first)."""
     row = _latest(spark, root)
@@ -156,10 +168,9 @@ def write_history(spark: SparkSession, root: str, label: str, merged: DataFrame,
     by a failed, unrecorded attempt at ``N`` are replaced); then the run is recorded.
     Returns the whole history as of this run.
     """
-    if seq is None or base is None:
+    if seq is None:
         row = _latest(spark, root)
-        if seq is None:
-            seq = 0 if row is None else row["seq"] + 1
+        seq = 0 if row is None else row["seq"] + 1
         if base is None and row is not None:
             base = row["base_path"]
     (merged.select(*schema.fieldNames()).withColumn("seq", F.lit(seq).cast("long"))

@@ -110,8 +110,10 @@ class SnapshotFolder:
             if (done is not None and d.isoformat() <= done) or (before is not None and d >= before):
                 continue
             day_rows = staged.filter(F.col("snapshot_date") == F.lit(d)).drop("batch")
-            merged = self.merge(self.open_versions(), day_rows, d)
-            store.write_history(self.spark, f"{self.root}/history", d.isoformat(), merged, self.history_schema)
+            open_v, seq, base = store.open_for_merge(self.spark, f"{self.root}/history", self.history_schema)
+            merged = self.merge(open_v, day_rows, d)
+            store.write_history(self.spark, f"{self.root}/history", d.isoformat(), merged, self.history_schema,
+                                base=base, seq=seq)
 
     def rejected(self) -> DataFrame:
         try:
