@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from estately.session import checkpointed
+
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row number in its low 33 bits
 
 
@@ -16,7 +18,7 @@ def global_row_number(df: DataFrame, order: list[Column], name: str = "rank") ->
     its partition's offset plus its position inside the partition. Only the table of
     per-partition counts (one row per partition) is broadcast.
     """
-    ordered = df.orderBy(*order).checkpoint(eager=True)
+    ordered = checkpointed(df.orderBy(*order))
     tagged = ordered.select("*", F.spark_partition_id().alias("_pid"),
                             F.monotonically_increasing_id().alias("_mid"))
     counts = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
@@ -51,9 +53,9 @@ def group_quantile(df: DataFrame, group_cols, value_col: str, q: float = 0.5,
     """
     group_cols = list(group_cols)
     vals = df.select(*group_cols, F.col(value_col).alias("_v")).filter(F.col("_v").isNotNull())
-    ordered = (vals.withColumn("_salt", F.rand(17))
-               .orderBy(*[F.col(g).asc_nulls_first() for g in group_cols], "_v", "_salt")
-               .drop("_salt").checkpoint(eager=True))
+    ordered = checkpointed(vals.withColumn("_salt", F.rand(17))
+                           .orderBy(*[F.col(g).asc_nulls_first() for g in group_cols], "_v", "_salt")
+                           .drop("_salt"))
     local = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1))
     tagged = ordered.select(*group_cols, "_v", F.spark_partition_id().alias("_pid"), local.alias("_pos"))
     per_part = tagged.groupBy("_pid", *group_cols).agg(

@@ -11,7 +11,7 @@ from estately.operators.normalize import clean_listings
 from estately.operators.summary import apartment_market_summary, plot_market_summary
 from estately.plans.listings import VALID_APARTMENTS_SQL, VALID_PLOTS_SQL
 from estately.plans.presets import APARTMENTS, PLOTS
-from estately.session import new_run_dir, output_root
+from estately.session import checkpointed, new_run_dir, output_root
 from estately.sources import history_store as store
 from estately.sources.tables import APARTMENT_PRICE_HISTORY, read_table, register_tables, table_path
 
@@ -150,7 +150,7 @@ def price_history_merge(spark: SparkSession, data_dir: str, date=DEFAULT_DATE, *
     root = output_root(spark, f"price_history_merge/{date}{'-tombstones' if emit_tombstones else ''}", data_dir)
     open_v, seq, base = store.open_for_merge(spark, root, APARTMENT_PRICE_HISTORY, base=kept)
     # one day's clean rows: checked for emptiness and then merged, so computed once
-    snap = clean_apartment_prices(spark, data_dir, date).select("slug", "sqm_price").checkpoint(eager=True)
+    snap = checkpointed(clean_apartment_prices(spark, data_dir, date).select("slug", "sqm_price"))
     merged = merge_day(spark, open_v, snap, date, emit_tombstones=emit_tombstones, allow_empty=allow_empty)
     return store.write_history(spark, root, str(date), merged, APARTMENT_PRICE_HISTORY, base=base, seq=seq)
 

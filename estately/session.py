@@ -52,6 +52,16 @@ def shared_dir(spark: SparkSession) -> str:
     return path.rstrip("/")
 
 
+def checkpointed(df):
+    """``df`` computed once and saved to the shared folder, with its lineage cut.
+
+    Used where several steps read the same rows, or where their partitioning must stay
+    fixed; a lost executor then rereads the saved rows instead of recomputing them.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def input_tag(data_dir: str) -> str:
     """A short stable name for an input folder, so outputs of different inputs never mix."""
     return hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:10]
