@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from estately.operators.ranking import group_quantile
+from estately.operators.ranking import group_quantile, largest_group
 
 APPROX_ACCURACY = 10000
 
@@ -53,7 +53,8 @@ def group_log_stats(df: DataFrame, value_col: str, group_cols, *, exact: bool =
         for g in group_cols:
             base = base.filter(F.col(g).isNotNull())
     if exact:
-        centre = group_quantile(base, group_cols, "_lv", 0.5, "median_log", "n")
+        largest = largest_group(base, group_cols)
+        centre = group_quantile(base, group_cols, "_lv", 0.5, "median_log", "n", largest=largest)
     else:
         centre = base.groupBy(*group_cols).agg(
             F.count(F.lit(1)).alias("n"), lower_median("_lv", exact=False).alias("median_log"))
@@ -64,7 +65,7 @@ def group_log_stats(df: DataFrame, value_col: str, group_cols, *, exact: bool =
         return dev.groupBy(*group_cols).agg(
             F.first("n").alias("n"), F.first("median_log").alias("median_log"),
             lower_median("_dev", exact=False).alias("mad_log"))
-    mad = group_quantile(dev, group_cols, "_dev", 0.5, "mad_log")
+    mad = group_quantile(dev, group_cols, "_dev", 0.5, "mad_log", largest=largest)
     mad_keyed = mad.select(*[F.col(g).alias(f"_g_{g}") for g in group_cols], "mad_log")
     return centre.join(mad_keyed, _key_match(group_cols, True), "left").select(
         *group_cols, "n", "median_log", "mad_log")

@@ -39,20 +39,41 @@ def top_k_per_group(df: DataFrame, group_cols, order: list[Column], k: int, name
     return df.withColumn(name, F.row_number().over(w)).filter(F.col(name) <= k)
 
 
+def largest_group(df: DataFrame, group_cols) -> int | None:
+    """Row count of the largest group (one number, from a partially aggregated count)."""
+    return df.groupBy(*group_cols).count().agg(F.max("count")).first()[0]
+
+
+#: Largest group whose values one task may hold to take a quantile directly.
+MAX_GROUP_ROWS_IN_ONE_TASK = 2_000_000
+
+
 def group_quantile(df: DataFrame, group_cols, value_col: str, q: float = 0.5,
-                   name: str = "quantile", count_name: str | None = None) -> DataFrame:
+                   name: str = "quantile", count_name: str | None = None,
+                   max_group_rows: int = MAX_GROUP_ROWS_IN_ONE_TASK, largest: int | None = None) -> DataFrame:
     """Exact lower quantile per group: the k-th smallest non-NULL value, k = ceil(q * n).
 
-    No group is gathered in one task. Rows are range-partitioned and sorted by
-    (group, value, random salt), so a large group, even one repeated value, spreads over
-    many partitions; the sorted rows are checkpointed to fix the partition boundaries.
-    Counts per (partition, group) then give each group's rank offset in every
-    partition, which locates the k-th row by its position inside one partition.
+    The size of the largest group is measured first. When it is at most
+    ``max_group_rows``, each group's quantile is an aggregate (``percentile_disc``,
+    whose buffer holds the group's distinct values in one task). Otherwise no group is
+    gathered in one task: rows are range-partitioned and sorted by (group, value,
+    random salt), so a large group, even one repeated value, spreads over many
+    partitions; the sorted rows are checkpointed to fix the partition boundaries;
+    counts per (partition, group) give each group's rank offset in every partition,
+    which locates the k-th row by its position inside one partition.
     NULL group values form their own group. Returns one row per group with ``name``
-    (and the group's row count as ``count_name`` when given).
+    (and the group's row count as ``count_name`` when given). A caller that knows the
+    largest group's size already passes it as ``largest``.
     """
     group_cols = list(group_cols)
     vals = df.select(*group_cols, F.col(value_col).alias("_v")).filter(F.col("_v").isNotNull())
+    if largest is None:
+        largest = largest_group(vals, group_cols)
+    if largest is None or largest <= max_group_rows:
+        out = vals.groupBy(*group_cols).agg(
+            F.expr(f"percentile_disc({q}) WITHIN GROUP (ORDER BY _v)").alias(name),
+            F.count(F.lit(1)).alias("_n"))
+        return out.withColumnRenamed("_n", count_name) if count_name else out.drop("_n")
     ordered = checkpointed(vals.withColumn("_salt", F.rand(17))
                            .orderBy(*[F.col(g).asc_nulls_first() for g in group_cols], "_v", "_salt")
                            .drop("_salt"))

@@ -75,3 +75,23 @@ def test_price_prediction_quality(spark, data_dir):
     assert err <= 0.20
     assert err <= 1.1 * base_err
     assert pytest is not None
+
+
+@pytest.mark.parametrize("limit", [10_000_000, 3])
+def test_group_quantile_both_paths(spark, limit):
+    """The aggregate path (small groups) and the distributed path (groups above the
+    limit) give the same exact lower quantiles, ties, NULL groups and NULL values included."""
+    import math
+    import random
+    from estately.operators.ranking import group_quantile
+    rnd = random.Random(11)
+    rows = [(None, 1.0), (None, 4.0), (1, 2.0), (1, None)]
+    rows += [(2, float(rnd.choice([1, 2, 2, 3, 5]))) for _ in range(200)]
+    rows += [(3, rnd.random()) for _ in range(501)]
+    df = spark.createDataFrame(rows, "g int, v double").repartition(5)
+    got = {r.g: (r.m, r.n) for r in group_quantile(df, ["g"], "v", 0.5, "m", "n", max_group_rows=limit).collect()}
+    want = {}
+    for g in {r[0] for r in rows}:
+        vals = sorted(v for gg, v in rows if gg == g and v is not None)
+        want[g] = (vals[math.ceil(len(vals) / 2) - 1], len(vals))
+    assert got == want
