@@ -13,9 +13,11 @@ later date arriving. The stream (Structured Streaming over the landing folder,
 * merges the last open date when the stream has drained.
 
 Progress lives in storage: the stream checkpoint, the staged and rejected rows
-(written per micro-batch, so a replayed batch overwrites its own output) and the
-history's manifest, whose newest label is the last merged date. A restart never
-merges a date twice.
+(written per micro-batch, so a replayed batch overwrites its own output; staged rows
+are partitioned by date, so a merge reads only its own date), a small progress table
+(per batch: watermark and the dates it staged) and the history's manifest, whose newest
+label is the last merged date. A restart never merges a date twice, and the work per
+batch does not grow with the length of the feed.
 """
 
 from __future__ import annotations
@@ -35,6 +37,7 @@ MergeFn = Callable[[DataFrame, DataFrame, object], DataFrame]
 _PROGRESS = T.StructType([
     T.StructField("batch_id", T.LongType()),
     T.StructField("watermark", T.DateType()),
+    T.StructField("staged_dates", T.ArrayType(T.DateType())),
 ])
 
 
@@ -48,11 +51,15 @@ class SnapshotFolder:
     def _progress(self) -> DataFrame:
         return store.read_or_empty(self.spark, f"{self.root}/progress", _PROGRESS)
 
-    def watermark(self):
-        return self._progress().agg(F.max("watermark")).first()[0]
+    def _state(self):
+        """``(last processed batch, watermark)`` from the progress table."""
+        row = self._progress().agg(F.max("batch_id"), F.max("watermark")).first()
+        return row[0], row[1]
 
-    def last_batch(self):
-        return self._progress().agg(F.max("batch_id")).first()[0]
+    def staged_dates(self) -> list:
+        """Dates with staged rows, from the progress table (one row per batch)."""
+        rows = self._progress().select(F.explode("staged_dates").alias("d")).distinct().collect()
+        return sorted(r[0] for r in rows)
 
     def merged_upto(self):
         last = store.latest_run(self.spark, f"{self.root}/history")
@@ -66,10 +73,9 @@ class SnapshotFolder:
 
     # -- per micro-batch ------------------------------------------------------------
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
-        done = self.last_batch()
+        done, wm = self._state()
         if done is not None and batch_id <= done:
             return
-        wm = self.watermark()
         rows = batch.filter(F.col("snapshot_date").isNotNull())
         firsts = {r[0]: r[1] for r in rows.groupBy("snapshot_date").agg(F.min("fetched_at")).collect()}
         # cutoff(d): first arrival of any later date in this batch (one value per date)
@@ -83,35 +89,39 @@ class SnapshotFolder:
                 cut = F.when(F.col("snapshot_date") == F.lit(d), F.lit(c)).otherwise(cut)
         open_date = F.lit(True) if wm is None else F.col("snapshot_date") >= F.lit(wm)
         accepted = open_date & (cut.isNull() | (F.col("fetched_at") < cut))
-        tagged = rows.withColumn("_accepted", accepted).withColumn("batch", F.lit(batch_id))
-        tagged.filter("_accepted").drop("_accepted").write.mode("overwrite").parquet(
-            f"{self.root}/staging/batch={batch_id}")
+        # a date has accepted rows when its first row came before its cutoff
+        staged_now = [d for d in firsts if (wm is None or d >= wm)
+                      and (cutoff[d] is None or firsts[d] < cutoff[d])]
+        tagged = rows.withColumn("_accepted", accepted)
+        (tagged.filter("_accepted").drop("_accepted").write.mode("overwrite")
+         .partitionBy("snapshot_date").parquet(f"{self.root}/staging/batch={batch_id}"))
         tagged.filter(~F.col("_accepted")).drop("_accepted").write.mode("overwrite").parquet(
             f"{self.root}/rejected/batch={batch_id}")
         seen = list(firsts) + ([wm] if wm is not None else [])
         new_wm = max(seen) if seen else None
         if new_wm is not None:
-            self.merge_closed(before=new_wm)
-        self.spark.createDataFrame([(batch_id, new_wm)], _PROGRESS).write.mode("append").parquet(
+            self.merge_closed(before=new_wm, also=staged_now)
+        self.spark.createDataFrame([(batch_id, new_wm, staged_now)], _PROGRESS).write.mode("append").parquet(
             f"{self.root}/progress")
 
-    def staged(self) -> DataFrame:
-        return self.spark.read.parquet(f"{self.root}/staging")
+    def staged_rows(self, date) -> DataFrame:
+        """Staged rows of one date; partition pruning reads only that date's files."""
+        staged = self.spark.read.parquet(f"{self.root}/staging")
+        return staged.filter(F.col("snapshot_date") == F.lit(date)).drop("batch")
 
-    def merge_closed(self, before=None) -> None:
-        """Merge every staged date after the last merged one (and before ``before``)."""
-        try:
-            staged = self.staged()
-        except Exception:
-            return
+    def merge_closed(self, before=None, also=()) -> None:
+        """Merge every staged date after the last merged one (and before ``before``).
+
+        ``also`` adds dates staged by the batch being processed, not yet in the
+        progress table.
+        """
         done = self.merged_upto()
-        dates = [r[0] for r in staged.select("snapshot_date").distinct().orderBy("snapshot_date").collect()]
+        dates = sorted(set(self.staged_dates()) | set(also))
         for d in dates:
             if (done is not None and d.isoformat() <= done) or (before is not None and d >= before):
                 continue
-            day_rows = staged.filter(F.col("snapshot_date") == F.lit(d)).drop("batch")
             open_v, seq, base = store.open_for_merge(self.spark, f"{self.root}/history", self.history_schema)
-            merged = self.merge(open_v, day_rows, d)
+            merged = self.merge(open_v, self.staged_rows(d), d)
             store.write_history(self.spark, f"{self.root}/history", d.isoformat(), merged, self.history_schema,
                                 base=base, seq=seq)
 
