@@ -206,3 +206,58 @@ def classify_pair(old: DataFrame, new: DataFrame, *, keys, compare) -> DataFrame
               .when(differs, F.lit("changed"))
               .otherwise(F.lit("same")))
     return j.withColumn("status", status).drop("_in_old", "_in_new")
+
+
+def replay_parts(open_versions: DataFrame, snapshots: DataFrame, calendar: DataFrame, *, keys,
+                 fields) -> DataFrame:
+    """What merging each calendar day's snapshot in turn into ``open_versions`` writes,
+    computed in one pass: for every day index ``d``, the versions open after day ``d``
+    (``is_current``) and the versions that day closed.
+
+    The open versions enter as a day -1 row of their key; from there the rules are those
+    of :func:`backfill` (a version continues while its key is present on consecutive
+    days with equal fields). A version carried over from ``open_versions`` keeps its
+    ``effective_from`` and change. The output has the history columns plus ``day_idx``.
+    """
+    keys, fields = list(keys), list(fields)
+    cal = F.broadcast(calendar.select("snapshot_date", "day_idx"))
+    rows = snapshots.select(*keys, *fields, "snapshot_date").join(cal, "snapshot_date").select(
+        *keys, *fields, "day_idx", F.lit(None).cast("timestamp").alias("_seed_from"),
+        *[F.lit(None).cast("double").alias(f"_seed_{change_col(f)}") for f in fields],
+        F.lit(False).alias("_seed"))
+    seeds = open_versions.filter(F.col("is_current")).select(
+        *keys, *fields, F.lit(-1).alias("day_idx"), F.col("effective_from").alias("_seed_from"),
+        *[F.col(change_col(f)).alias(f"_seed_{change_col(f)}") for f in fields], F.lit(True).alias("_seed"))
+    allrows = seeds.unionByName(rows)
+    w = Window.partitionBy(*keys).orderBy("day_idx")
+    continues = F.coalesce(F.lag("day_idx").over(w) == F.col("day_idx") - 1, F.lit(False))
+    diff = reduce(lambda a, b: a | b, [~F.col(f).eqNullSafe(F.lag(f).over(w)) for f in fields])
+    marked = allrows.select("*", continues.alias("_cont"), diff.alias("_diff"),
+                            *[F.lag(f).over(w).alias(f"_prev_{f}") for f in fields])
+    marked = marked.withColumn("_start", F.col("_seed") | ~F.col("_cont") | F.col("_diff"))
+    for f in fields:
+        marked = marked.withColumn(change_col(f), F.when(F.col("_start"), F.when(
+            F.col("_seed"), F.col(f"_seed_{change_col(f)}")).when(
+            F.col("_cont"), percent_change(F.col(f), F.col(f"_prev_{f}"))).otherwise(F.lit(0.0))))
+    marked = marked.withColumn("_version", F.sum(F.col("_start").cast("int")).over(
+        w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    aggs = [F.min("day_idx").alias("_first"), F.max("day_idx").alias("_last"),
+            F.first("_seed_from", ignorenulls=True).alias("_seed_from")]
+    for f in fields:
+        aggs += [F.first(f, ignorenulls=True).alias(f), F.first(change_col(f), ignorenulls=True).alias(change_col(f))]
+    versions = marked.groupBy(*keys, "_version").agg(*aggs)
+    n_days = calendar.agg(F.max("day_idx")).first()[0] + 1  # one number: days in the calendar
+    starts = cal.select(F.col("day_idx").alias("_first"), F.col("snapshot_date").alias("_from_date"))
+    ends = cal.select((F.col("day_idx") - 1).alias("_last"), F.col("snapshot_date").alias("_to_date"))
+    v = versions.join(starts, "_first", "left").join(ends, "_last", "left")
+    frm = F.coalesce(F.col("_seed_from"), utc_midnight(F.col("_from_date")))
+    values = [c for f in fields for c in (F.col(f), F.col(change_col(f)))]
+    opened = v.select(*keys, *values, frm.alias("effective_from"),
+                      F.lit(None).cast("timestamp").alias("effective_to"), F.lit(True).alias("is_current"),
+                      F.explode(F.when(F.col("_last") >= F.greatest(F.col("_first"), F.lit(0)), F.sequence(
+                          F.greatest(F.col("_first"), F.lit(0)), F.least(F.col("_last"), F.lit(n_days - 1)))))
+                      .alias("day_idx"))
+    closed = v.filter(F.col("_to_date").isNotNull()).select(
+        *keys, *values, frm.alias("effective_from"), utc_midnight(F.col("_to_date")).alias("effective_to"),
+        F.lit(False).alias("is_current"), (F.col("_last") + 1).alias("day_idx"))
+    return opened.filter(F.col("day_idx") >= 0).unionByName(closed)

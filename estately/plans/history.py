@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from estately.functions.columns import utc_midnight
-from estately.operators.history import backfill, merge_open_versions, snapshot_calendar
+from estately.operators.history import backfill, merge_open_versions, replay_parts, snapshot_calendar
 from estately.operators.normalize import clean_listings
 from estately.operators.summary import apartment_market_summary, plot_market_summary
 from estately.plans.listings import VALID_APARTMENTS_SQL, VALID_PLOTS_SQL
@@ -178,36 +180,39 @@ def plots_history_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.write_run(spark, hist, output_root(spark, "plots_history_backfill", data_dir), "all")
 
 
-def history_replay(spark: SparkSession, data_dir: str, *, root: str | None = None) -> DataFrame:
-    """Continue the kept price history through every snapshot date, one merge per date.
+def history_replay(spark: SparkSession, data_dir: str, *, root: str | None = None, until=None) -> DataFrame:
+    """Continue the kept price history through every snapshot date, as consecutive
+    daily runs would (optionally only up to the date ``until``).
 
-    Each merged date is recorded as a new history version labelled with the date;
-    after a stop, the run resumes after the last date recorded, so no date merges
-    twice. Each merge reads only the open versions. The clean rows of the remaining
-    dates are staged once (one deduplication pass, partitioned by date) and each merge
-    reads only its own date.
+    The dates not yet recorded are computed in one pass (a window over each listing's
+    days, seeded with the open versions) and written by one job as one recorded
+    history version per date. After a stop, the run resumes after the last date
+    recorded, so no date merges twice.
     """
     root = root or output_root(spark, "history_replay", data_dir)
     kept = table_path(data_dir, "apartment_price_history")
     raw = read_table(spark, data_dir, "apartment_listings")
-    dates = [r[0] for r in snapshot_calendar(raw).orderBy("day_idx").select("snapshot_date").collect()]
+    calendar = snapshot_calendar(raw)
+    dates = [r[0] for r in calendar.orderBy("day_idx").select("snapshot_date").collect()]
     last = store.latest_run(spark, root)
-    todo = dates if last is None else [d for d in dates if d.isoformat() > last[0]]
+    todo = [d for d in dates if (last is None or d.isoformat() > last[0])
+            and (until is None or d <= as_date(until))]
     if not todo:
         return store.read_history(spark, root, APARTMENT_PRICE_HISTORY, base=kept)
-    staged_path = new_run_dir(spark, "history_replay_staging")
-    clean = clean_apartment_prices(spark, data_dir).filter(F.col("snapshot_date") >= F.lit(todo[0]))
-    clean.write.partitionBy("snapshot_date").parquet(staged_path)
-    staged = spark.read.schema("slug string, sqm_price double, snapshot_date date").parquet(staged_path)
     open_v, seq, kept = store.open_for_merge(spark, root, APARTMENT_PRICE_HISTORY, base=kept)
-    result = None
-    for d in todo:
-        snap = staged.filter(F.col("snapshot_date") == F.lit(d)).select("slug", "sqm_price")
-        merged = merge_day(spark, open_v, snap, d, allow_empty=True)
-        result = store.write_history(spark, root, d.isoformat(), merged, APARTMENT_PRICE_HISTORY, base=kept, seq=seq)
-        open_v = store.read_open(spark, root, APARTMENT_PRICE_HISTORY, seq=seq)
-        seq += 1
-    return result
+    first = dates.index(todo[0])
+    days = (calendar.filter(F.col("snapshot_date").between(F.lit(todo[0]), F.lit(todo[-1])))
+            .withColumn("day_idx", F.col("day_idx") - first))
+    clean = clean_apartment_prices(spark, data_dir).filter(
+        F.col("snapshot_date").between(F.lit(todo[0]), F.lit(todo[-1])))
+    parts = replay_parts(open_v, clean, days, keys=["slug"], fields=["sqm_price"])
+    return store.write_history_days(spark, root, parts, APARTMENT_PRICE_HISTORY, [d.isoformat() for d in todo],
+                                    first_seq=seq, base=kept)
+
+
+def as_date(value) -> _dt.date:
+    """A date from ``datetime.date`` or ISO text."""
+    return value if isinstance(value, _dt.date) else _dt.date.fromisoformat(str(value))
 
 
 def _summary_backfill(spark, data_dir, preset, summarize, keys, fields, name):

@@ -178,3 +178,22 @@ def write_history(spark: SparkSession, root: str, label: str, merged: DataFrame,
      .partitionBy("is_current", "seq").parquet(f"{root}/parts"))
     _record(spark, root, label, f"{root}/parts", seq, base)
     return history_at(spark, root, schema, seq, base)
+
+
+def write_history_days(spark: SparkSession, root: str, parts: DataFrame, schema: T.StructType, labels: list,
+                       *, first_seq: int, base: str | None = None) -> DataFrame:
+    """Record several consecutive history runs written by one job.
+
+    ``parts`` holds, per ``day_idx`` (0 = the first label), the open versions after
+    that day and the versions it closed, as :func:`estately.operators.history.replay_parts`
+    returns them. Run ``first_seq + day_idx`` is recorded under ``labels[day_idx]``.
+    Returns the whole history as of the last run.
+    """
+    (parts.select(*schema.fieldNames(), (F.lit(first_seq) + F.col("day_idx")).cast("long").alias("seq"))
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("is_current", "seq").parquet(f"{root}/parts"))
+    entries = [(label, f"{root}/parts", first_seq + i, base) for i, label in enumerate(labels)]
+    (spark.createDataFrame(entries, "label string, path string, seq long, base_path string")
+     .select("label", "path", F.current_timestamp().alias("written_at"), "seq", "base_path")
+     .coalesce(1).write.mode("append").parquet(f"{root}/manifest"))
+    return history_at(spark, root, schema, first_seq + len(labels) - 1, base)

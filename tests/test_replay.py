@@ -54,23 +54,20 @@ def test_replay_matches_daily_merges(spark, data_dir, tmp_path):
     assert_same_rows(got, _simulate(data_dir))
 
 
-def test_replay_resumes_after_a_stop(spark, data_dir, tmp_path, monkeypatch):
+def test_replay_resumes_after_a_stop(spark, data_dir, tmp_path):
     root = str(tmp_path / "replay")
-    real = history.merge_day
-    calls = {"n": 0}
-
-    def stopping(*args, **kwargs):
-        calls["n"] += 1
-        if calls["n"] == 4:
-            raise RuntimeError("made-up stop after three dates")
-        return real(*args, **kwargs)
-
-    monkeypatch.setattr(history, "merge_day", stopping)
-    with pytest.raises(RuntimeError):
-        history.history_replay(spark, data_dir, root=root)
-    assert store.runs(spark, root).count() == 3
-    monkeypatch.setattr(history, "merge_day", real)
+    history.history_replay(spark, data_dir, root=root, until="2026-03-04")
+    assert [r.label for r in store.runs(spark, root).orderBy("seq").collect()] == \
+        ["2026-03-02", "2026-03-03", "2026-03-04"]
     got = history.history_replay(spark, data_dir, root=root)
     labels = [r.label for r in store.runs(spark, root).collect()]
     assert len(labels) == len(set(labels)) == 14
     assert_same_rows(got, _simulate(data_dir))
+
+
+def test_replay_after_all_dates_changes_nothing(spark, data_dir, tmp_path):
+    root = str(tmp_path / "replay")
+    first = sorted(map(tuple, history.history_replay(spark, data_dir, root=root).collect()), key=str)
+    again = sorted(map(tuple, history.history_replay(spark, data_dir, root=root).collect()), key=str)
+    assert first == again
+    assert store.runs(spark, root).count() == 14
