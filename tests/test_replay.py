@@ -4,7 +4,6 @@ import datetime as dt
 
 import duckdb
 import pandas as pd
-import pytest
 
 from estately.plans import history
 from estately.sources import history_store as store
