@@ -92,3 +92,19 @@ def test_summary_fold_matches_backfill_over_accepted_rows(spark, data_dir, tmp_p
     cols = want.columns
     assert sorted(map(tuple, got.select(*cols).collect()), key=str) == \
         sorted(map(tuple, want.select(*cols).collect()), key=str)
+
+
+def test_rejected_row_report(spark, data_dir, tmp_path):
+    """The late-row report counts exactly the rows that arrived after their date closed."""
+    from estately.plans.incremental import rejected_rows
+    root = str(tmp_path / "fold")
+    incremental_snapshots(spark, data_dir, root=root)
+    got = {r.snapshot_date: r.n_rejected for r in rejected_rows(spark, root).collect()}
+    con = duckdb.connect()
+    con.execute("SET TimeZone='UTC'")
+    src = f"{data_dir}/apartment_listings.parquet"
+    total = con.execute(f"SELECT snapshot_date, count(*) FROM read_parquet('{src}') "
+                        f"WHERE snapshot_date IS NOT NULL GROUP BY 1").fetchall()
+    kept = dict(con.execute(f"SELECT snapshot_date, count(*) FROM ({ACCEPTED_SQL.format(src=src)}) GROUP BY 1").fetchall())
+    want = {d: n - kept.get(d, 0) for d, n in total if n - kept.get(d, 0) > 0}
+    assert got == want
