@@ -11,7 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from estately.llm import bag_minhash, mixing, packing, quality, repeats, token_files
+from estately.llm import (bag_minhash, class_model, language, licenses, mixing, packing, quality, repeats, token_files,
+                          top_k)
 
 PACKED_END_ID, STORED_END_ID = 1, 2
 
@@ -24,6 +25,34 @@ def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/documents.parquet")
 
 
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licence notices and texts found in all documents."""
+    return licenses.scan_licenses(_documents(spark, data_dir))
+
+
+def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The predicted language of every document; a quarter of the documents is held out of learning."""
+    docs = _documents(spark, data_dir)
+    prototypes = language.language_prototypes(docs.where(language.fold_of("doc_id", 4) != 2))
+    held_out = (language.fold_of("doc_id", 4) == 2).alias("held_out")
+    return language.predict_language(docs, prototypes).select("doc_id", held_out, "lang_pred", "score")
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten best inner products of every hundredth embedding with all others."""
+    vectors = top_k.scaled_vectors(spark.read.parquet(f"{data_dir}/embeddings.parquet"), scale=1024)
+    return top_k.top_k(vectors, vectors.where("vec_id % 100 = 0"), k=10)
+
+
+def text_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log-probabilities of every document; a fifth of the documents is held out of learning."""
+    docs, held_out = _documents(spark, data_dir), language.fold_of("doc_id", 5) == 1
+    model, counts = class_model.learn(docs.where(~held_out))
+    return (class_model.score(docs, model, counts)
+            .select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known",
+                    F.lit(model.n_tokens).cast("long").alias("train_tokens"), "base_score", "score"))
+
+
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measures of every document and whether the adaptive quality rules keep it."""
     return quality.quality_verdicts(_documents(spark, data_dir))

@@ -109,7 +109,11 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def find_words(texts: pa.Array) -> Words:
-    data, bounds = text_bytes(texts)
+    return words_in(*text_bytes(texts))
+
+
+def words_in(data: np.ndarray, bounds: np.ndarray) -> Words:
+    """The words of texts given as bytes and the bounds of each."""
     word = ~_IS_SPACE[data]
     begin = word.copy()
     begin[1:] &= ~word[:-1]
