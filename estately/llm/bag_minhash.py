@@ -170,8 +170,8 @@ def near_duplicates(docs: DataFrame, min_similarity: float = MIN_SIMILARITY) ->
     links = checkpointed(_verified(texts, pairs, min_similarity))
     groups = connected_components(links)
     degree = links.select(F.explode(F.array("a", "b")).alias("text_id")).groupBy("text_id").agg(F.count("*").alias("n"))
-    classes = (members.join(groups.withColumnRenamed("node", "text_id"), "text_id", "left")
-               .join(degree, "text_id", "left")
+    linked = checkpointed(groups.withColumnRenamed("node", "text_id").join(degree, "text_id"))
+    classes = (members.join(linked, "text_id", "left")
                .select("doc_id", F.coalesce("component", "text_id").alias("class_id"), "n"))
     return (texts.select("doc_id").join(classes, "doc_id", "left")
             .select("doc_id", F.coalesce("class_id", "doc_id").alias("class_id"),
