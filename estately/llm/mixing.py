@@ -122,12 +122,13 @@ def mix_blocks(sizes: DataFrame, sources: DataFrame, block_words: int = BLOCK_WO
         return pa.array(permuted(number - passes * blocks, blocks, mix((place.to_numpy() * 1000003 + passes * 7919 + seed).astype(np.uint64))))
 
     blocks = F.ceil(F.col("source_size") / block_words).cast("long")
-    some = sources.where("target > 0").withColumn("blocks", blocks)
-    every = Window.partitionBy()
-    slots = F.round(F.sum("target").over(every) / block_words).cast("long")
+    # A source's last block may be short, so its slots follow from its own mean block length.
+    some = (sources.where("target > 0").withColumn("blocks", blocks)
+            .withColumn("share", F.col("target") * F.col("blocks") / F.col("source_size")))
+    slots = F.round(F.sum("share").over(Window.partitionBy())).cast("long")
     shards = (some.withColumn("all_slots", F.greatest(slots, F.lit(1)))
               .withColumn("shard", F.explode(F.sequence(F.lit(0), F.ceil(F.col("all_slots") / shard_slots).cast("long") - 1)))
-              .select("shard", "place", F.col("target").alias("share"),
+              .select("shard", "place", "share",
                       F.least(F.lit(shard_slots), F.col("all_slots") - F.col("shard") * shard_slots).alias("slots")))
     drawn = shards.groupBy("shard").applyInPandas(lambda counts: _draw(counts, seed), "shard long, place int, n long")
     upto = F.sum("n").over(Window.partitionBy("place").orderBy("shard"))
