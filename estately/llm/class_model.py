@@ -136,7 +136,7 @@ def exchange_classes(pairs: np.ndarray, n_classes: int = CLASSES, sweeps: int =
             base = h(joint)
             gain = ((h(joint + right) - base).sum(axis=1) - h(diagonal + right) + (h(joint + left[:, None]) - base).sum(axis=0)
                     - h(diagonal + left) + h(both) + h(diagonal))
-            rows, columns = joint.sum(axis=1), joint.sum(axis=0)
+            rows, columns = joint.sum(axis=1) + left, joint.sum(axis=0) + right
             gain -= (h(rows + right.sum() + self_pairs) - h(rows)) + (h(columns + left.sum() + self_pairs) - h(columns))
             best = int(gain.argmax())
             if gain[best] <= gain[own] + 1e-6:
