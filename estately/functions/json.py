@@ -8,7 +8,7 @@ the first, while trailing text or a second value breaks both.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 _NUMERIC_TYPES = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL\(\d+,\d+\))$"
@@ -20,7 +20,12 @@ def trim_unicode(col: Column) -> Column:
 
 
 def strict_json(text: Column) -> Column:
-    """VARIANT of a text that is exactly one JSON value (white space aside), else NULL."""
+    """VARIANT of a text that is exactly one JSON value (white space aside), else NULL.
+
+    Of an object's repeated keys the last one counts, as JSON readers commonly do; the session setting
+    for this is switched on here, since Spark otherwise rejects the whole text.
+    """
+    SparkSession.active().conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     t = trim_unicode(text)
     whole = F.try_parse_json(t)
     as_array = F.try_parse_json(F.concat(F.lit("["), t, F.lit("]")))

@@ -25,15 +25,15 @@ from estately.plans.presets import APARTMENTS, PLOTS, ListingPreset
 EXCERPT_CHARS = 3000
 
 # Seller-text phrases that state the legally documented area, in the feed's three
-# languages (Russian "по документам", English "official area", Kyrgyz "аянты"), and
+# languages (Russian "по документам", English "official area", Kyrgyz "документ боюнча"), and
 # the plot phrase "price for N hectares/ares X$" that gives the whole plot's size and
 # total price. Group 1 is the number, group 2 the unit (group 3 the price).
 NUMBER = r"(\d+(?:[.,]\d+)?)"
 AREA_UNIT = r"(м²|м2|кв\.?\s?м|m²|m2|sq\.?\s?m|сот\w*|are?s?\b|гектар\w*|hectares?|га\b|ha\b)"
 DOCUMENTED_AREA_PATTERNS = (
-    r"(?iU)по\s+документам\s+" + NUMBER + r"\s*" + AREA_UNIT,
-    r"(?iU)official\s+area\s+" + NUMBER + r"\s*" + AREA_UNIT,
-    r"(?iU)аянты\s+" + NUMBER + r"\s*" + AREA_UNIT,
+    r"(?iU)по\s+документ(?:у|ам)\s*[:–—-]?\s*" + NUMBER + r"\s*" + AREA_UNIT,
+    r"(?iU)official\s+area\s*[:–—-]?\s*" + NUMBER + r"\s*" + AREA_UNIT,
+    r"(?iU)документ\w*\s+боюнча\s*(?:аянты)?\s*[:–—-]?\s*" + NUMBER + r"\s*" + AREA_UNIT,
 )
 WHOLE_PLOT_PRICE_PATTERN = (
     r"(?iU)(?:цена\s+за|price\s+for)\s+" + NUMBER + r"\s*(гектар\w*|hectares?|га\b|ha\b|сот\w*|ares?\b)"
@@ -116,14 +116,15 @@ def call_budget(candidates: DataFrame, max_calls: int | None, value_col: str) ->
     return chosen.withColumn("call_rank", F.row_number().over(Window.orderBy(*order)))
 
 
-def build_prompt(df: DataFrame, preset: ListingPreset, text_col: str = "description") -> DataFrame:
-    """Add ``excerpt`` (first 3,000 characters) and the request text ``prompt``."""
+def build_prompt(df: DataFrame, preset: ListingPreset, text_col: str = "description",
+                 excerpt_chars: int | None = EXCERPT_CHARS) -> DataFrame:
+    """Add ``excerpt`` (the text's first characters; all of it if None) and the request text ``prompt``."""
     unit = preset.unit_label
 
     def num(c):
-        return F.coalesce(plain_decimal(F.col(c)), F.lit("unknown"))
+        return F.when(F.col(c).isNull(), F.lit("unknown")).otherwise(plain_decimal(F.col(c)))
 
-    excerpt = F.substring(F.col(text_col), 1, EXCERPT_CHARS)
+    excerpt = F.col(text_col) if excerpt_chars is None else F.substring(F.col(text_col), 1, excerpt_chars)
     prompt = F.concat(
         F.lit(f"Listing type: {preset.kind}.\nThe listing states an area of "), num(preset.area_col),
         F.lit(f" {unit}, a total price of "), num("price_usd"),

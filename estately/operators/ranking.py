@@ -39,60 +39,36 @@ def top_k_per_group(df: DataFrame, group_cols, order: list[Column], k: int, name
     return df.withColumn(name, F.row_number().over(w)).filter(F.col(name) <= k)
 
 
-def largest_group(df: DataFrame, group_cols) -> int | None:
-    """Row count of the largest group (one number, from a partially aggregated count)."""
-    return df.groupBy(*group_cols).count().agg(F.max("count")).first()[0]
-
-
-#: Largest group whose values one task may hold to take a quantile directly.
-MAX_GROUP_ROWS_IN_ONE_TASK = 2_000_000
+#: Rank error of the approximate quantiles below: at most one row in this many.
+_ACCURACY = 10_000
 
 
 def group_quantile(df: DataFrame, group_cols, value_col: str, q: float = 0.5,
-                   name: str = "quantile", count_name: str | None = None,
-                   max_group_rows: int = MAX_GROUP_ROWS_IN_ONE_TASK, largest: int | None = None) -> DataFrame:
+                   name: str = "quantile", count_name: str | None = None) -> DataFrame:
     """Exact lower quantile per group: the k-th smallest non-NULL value, k = ceil(q * n).
 
-    The size of the largest group is measured first. When it is at most
-    ``max_group_rows``, each group's quantile is an aggregate (``percentile_disc``,
-    whose buffer holds the group's distinct values in one task). Otherwise no group is
-    gathered in one task: rows are range-partitioned and sorted by (group, value,
-    random salt), so a large group, even one repeated value, spreads over many
-    partitions; the sorted rows are checkpointed to fix the partition boundaries;
-    counts per (partition, group) give each group's rank offset in every partition,
-    which locates the k-th row by its position inside one partition.
+    A bounded sketch per group gives two values that enclose the wanted one with at most a few
+    rows in ten thousand between them. Values below the lower one are only counted; the others, up
+    to the upper one, are counted by value, and a running sum over these finds the k-th row.
+    No task holds a group, and nothing runs while the query is built.
     NULL group values form their own group. Returns one row per group with ``name``
-    (and the group's row count as ``count_name`` when given). A caller that knows the
-    largest group's size already passes it as ``largest``.
+    (and the group's row count as ``count_name`` when given).
     """
     group_cols = list(group_cols)
     vals = df.select(*group_cols, F.col(value_col).alias("_v")).filter(F.col("_v").isNotNull())
-    if largest is None:
-        largest = largest_group(vals, group_cols)
-    if largest is None or largest <= max_group_rows:
-        out = vals.groupBy(*group_cols).agg(
-            F.expr(f"percentile_disc({q}) WITHIN GROUP (ORDER BY _v)").alias(name),
-            F.count(F.lit(1)).alias("_n"))
-        return out.withColumnRenamed("_n", count_name) if count_name else out.drop("_n")
-    ordered = checkpointed(vals.withColumn("_salt", F.rand(17))
-                           .orderBy(*[F.col(g).asc_nulls_first() for g in group_cols], "_v", "_salt")
-                           .drop("_salt"))
-    local = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1))
-    tagged = ordered.select(*group_cols, "_v", F.spark_partition_id().alias("_pid"), local.alias("_pos"))
-    per_part = tagged.groupBy("_pid", *group_cols).agg(
-        F.count(F.lit(1)).alias("_cnt"), F.min("_pos").alias("_first"))
-    by_group = Window.partitionBy(*group_cols)
-    before = F.coalesce(F.sum("_cnt").over(by_group.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)),
-                        F.lit(0))
-    per_part = per_part.select("*", before.alias("_before"), F.sum("_cnt").over(by_group).alias("_n"))
-    per_part = per_part.withColumn("_k", F.ceil(F.lit(q) * F.col("_n")))
-    target = per_part.filter((F.col("_before") < F.col("_k")) & (F.col("_k") <= F.col("_before") + F.col("_cnt"))) \
-        .select(*[F.col(g).alias(f"_t_{g}") for g in group_cols], F.col("_pid").alias("_t_pid"),
-                (F.col("_first") + F.col("_k") - F.col("_before") - 1).alias("_t_pos"), "_n")
-    cond = (F.col("_pid") == F.col("_t_pid")) & (F.col("_pos") == F.col("_t_pos"))
+    around = [max(0.0, q - 2 / _ACCURACY), min(1.0, q + 2 / _ACCURACY)]
+    sketch = F.percentile_approx("_v", around, _ACCURACY)
+    ranges = vals.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("_n"), sketch.alias("_range"))
+    ranges = ranges.select(*[F.col(g).alias(f"_g_{g}") for g in group_cols], "_n",
+                           F.col("_range")[0].alias("_low"), F.col("_range")[1].alias("_high"))
+    match = F.lit(True)
     for g in group_cols:
-        cond = cond & F.col(g).eqNullSafe(F.col(f"_t_{g}"))
-    picked = tagged.join(target, cond).select(*group_cols, F.col("_v").alias(name), "_n")
-    if count_name:
-        return picked.withColumnRenamed("_n", count_name)
-    return picked.drop("_n")
+        match = match & F.col(g).eqNullSafe(F.col(f"_g_{g}"))
+    near = (vals.join(ranges, match).filter(F.col("_v") <= F.col("_high"))
+            .groupBy(*group_cols, "_n", F.when(F.col("_v") >= F.col("_low"), F.col("_v")).alias("_v"))
+            .agg(F.count(F.lit(1)).alias("_c")))
+    upto = F.sum("_c").over(Window.partitionBy(*group_cols).orderBy(F.col("_v").asc_nulls_first()))
+    k = F.ceil(F.lit(q) * F.col("_n"))
+    out = near.withColumn("_upto", upto).filter((F.col("_upto") >= k) & (F.col("_upto") - F.col("_c") < k))
+    out = out.select(*group_cols, F.col("_v").alias(name), "_n")
+    return out.withColumnRenamed("_n", count_name) if count_name else out.drop("_n")

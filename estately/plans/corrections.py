@@ -13,7 +13,7 @@ from estately.operators.normalize import valid_listings
 from estately.plans.listings import VALID_APARTMENTS_SQL, VALID_PLOTS_SQL
 from estately.plans.outliers import APARTMENT_FLAGS_SQL, flagged_apartments
 from estately.plans.presets import APARTMENTS, PLOTS, ListingPreset
-from estately.session import new_run_dir
+from estately.session import checkpointed, new_run_dir
 from estately.sources.tables import read_table
 
 DEFAULT_DATE = "2026-03-02"
@@ -182,13 +182,30 @@ def model_extract(spark: SparkSession, data_dir: str, date=DEFAULT_DATE, max_cal
                              hard_low=preset.hard_low, hard_high=preset.hard_high,
                              min_group_size=preset.min_group_size, mad_k=preset.mad_k, keep_stats=True)
     budget = C.call_budget(C.correction_candidates(flagged), max_calls, preset.unit_price_col)
-    prompts = C.build_prompt(budget, preset)
+    prompts = C.build_prompt(budget, preset, excerpt_chars=None)
     replies = C.request_replies(prompts, preset, client or C.documented_reply_client(preset.unit_label))
     path = new_run_dir(spark, "model_replies")
     replies.write.parquet(path)
     return spark.read.schema(C.REPLY_SCHEMA).parquet(path)
 
 
+def model_extract_plots(spark: SparkSession, data_dir: str, date=DEFAULT_DATE,
+                        client: Callable[[str], str] | None = None) -> DataFrame:
+    """Ask the model once for every suspicious plot with a description; each plot with its request and reply.
+
+    There is no call budget, and the request holds the whole text. A failed call leaves its own reply NULL.
+    """
+    from estately.operators.outliers import flag_anomalies
+    flagged = flag_anomalies(_valid(spark, data_dir, PLOTS, date), value_col=PLOTS.unit_price_col, group_cols=PLOTS.peer_group,
+                             hard_low=PLOTS.hard_low, hard_high=PLOTS.hard_high,
+                             min_group_size=PLOTS.min_group_size, mad_k=PLOTS.mad_k)
+    asked = C.build_prompt(C.correction_candidates(flagged), PLOTS, excerpt_chars=None).withColumn("call_rank", F.lit(1))
+    asked = checkpointed(asked.select("slug", "snapshot_date", "call_rank", "land_square", "price_usd", "are_price", "prompt"))
+    replies = checkpointed(C.request_replies(asked, PLOTS, client or C.documented_reply_client(PLOTS.unit_label)))
+    return (asked.join(replies.select("slug", "reply"), "slug", "left")
+            .select("slug", "land_square", "price_usd", "are_price", F.col("prompt").alias("request"), "reply"))
+
+
 def documented_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documented area and whole-plot price read by rules from every valid listing's text.
 

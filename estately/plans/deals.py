@@ -9,6 +9,7 @@ from estately.functions.columns import as_double, truncate_to_int, utc_midnight
 from estately.operators.history import history_schema, merge_open_versions
 from estately.operators.normalize import clean_listings
 from estately.operators.ranking import global_row_number, group_quantile, top_k_per_group
+from estately.plans.history import CLEAN_APARTMENTS_SQL
 from estately.plans.presets import APARTMENTS
 from estately.session import output_root
 from estately.sources import history_store as store
@@ -194,3 +195,31 @@ def price_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     written = store.write_history(spark, root, MODEL_VERSION, merged, PREDICTION_HISTORY, seq=seq)
     return written.filter(F.col("is_current")).select("slug", F.col("sqm_price").alias("predicted_sqm_price"))
 
+
+
+PREDICTION_BACKTEST_SQL = CLEAN_APARTMENTS_SQL + """
+, pairs AS (SELECT p.model_version, c.slug, p.sqm_price AS predicted, c.sqm_price AS actual
+            FROM clean c JOIN price_predictions p ON p.slug = c.slug AND p.sqm_price > 0
+              AND p.effective_from <= c.snapshot_date::TIMESTAMP AT TIME ZONE 'UTC'
+              AND (p.effective_to IS NULL OR p.effective_to > c.snapshot_date::TIMESTAMP AT TIME ZONE 'UTC'))
+SELECT model_version, count(*) AS n_pairs, count(DISTINCT slug) AS n_slugs,
+       quantile_disc(abs(predicted - actual) / actual * 100, 0.5) AS median_abs_pct_error,
+       avg((predicted > actual)::INT) AS share_over
+FROM pairs GROUP BY model_version
+"""
+
+
+def prediction_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each model version judged by the asking prices seen while its predictions were in force."""
+    clean = clean_listings(read_table(spark, data_dir, "apartment_listings"), APARTMENTS)
+    clean = clean.select("slug", utc_midnight(F.col("snapshot_date")).alias("_at"), F.col("sqm_price").alias("_actual"))
+    predictions = read_table(spark, data_dir, "price_predictions").filter(F.col("sqm_price") > 0)
+    pairs = (clean.join(predictions, "slug")
+             .filter((F.col("effective_from") <= F.col("_at"))
+                     & (F.col("effective_to").isNull() | (F.col("effective_to") > F.col("_at"))))
+             .select("model_version", "slug", (F.col("sqm_price") > F.col("_actual")).cast("int").alias("_over"),
+                     (F.abs(F.col("sqm_price") - F.col("_actual")) / F.col("_actual") * 100).alias("_error")))
+    medians = group_quantile(pairs, ["model_version"], "_error", 0.5, "median_abs_pct_error")
+    counts = pairs.groupBy("model_version").agg(F.count(F.lit(1)).alias("n_pairs"), F.countDistinct("slug").alias("n_slugs"),
+                                                F.avg("_over").alias("share_over"))
+    return counts.join(medians, "model_version").select("model_version", "n_pairs", "n_slugs", "median_abs_pct_error", "share_over")

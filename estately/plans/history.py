@@ -12,10 +12,10 @@ from estately.operators.history import backfill, merge_open_versions, replay_par
 from estately.operators.normalize import clean_listings
 from estately.operators.summary import apartment_market_summary, plot_market_summary
 from estately.plans.listings import VALID_APARTMENTS_SQL, VALID_PLOTS_SQL
-from estately.plans.presets import APARTMENTS, PLOTS
-from estately.session import checkpointed, output_root
+from estately.plans.presets import APARTMENTS, PLOTS, ListingPreset
+from estately.session import checkpointed, new_run_dir, output_root
 from estately.sources import history_store as store
-from estately.sources.tables import APARTMENT_PRICE_HISTORY, read_table, register_tables, table_path
+from estately.sources.tables import APARTMENT_PRICE_HISTORY, SCHEMAS, read_table, register_tables, table_path
 
 DEFAULT_DATE = "2026-03-02"
 PREVIEW_ROWS = 100
@@ -141,20 +141,27 @@ def merge_day(spark: SparkSession, open_versions: DataFrame, snapshot: DataFrame
 
 
 def price_history_merge(spark: SparkSession, data_dir: str, date=DEFAULT_DATE, *, emit_tombstones: bool = False,
-                        allow_empty: bool = False) -> DataFrame:
-    """Merge one day's clean apartments into the kept price history, as a daily run does.
+                        allow_empty: bool = False, preset: ListingPreset = APARTMENTS) -> DataFrame:
+    """Merge one day's clean listings into the kept price history, as a daily run does.
 
     The kept history is read with its declared schema (a missing table counts as
-    empty); the merge reads only its open versions, and the run is recorded as a new
-    version whose closed part refers to the kept table. Returns the whole new history.
+    empty); the merge reads only its open versions. The new history is written to a folder
+    of its own, so every call starts from the kept table as it is then. Returns the whole new history.
     """
-    kept = table_path(data_dir, "apartment_price_history")
-    root = output_root(spark, f"price_history_merge/{date}{'-tombstones' if emit_tombstones else ''}", data_dir)
-    open_v, seq, base = store.open_for_merge(spark, root, APARTMENT_PRICE_HISTORY, base=kept)
+    kept, schema = table_path(data_dir, preset.history_table), SCHEMAS[preset.history_table]
+    root = new_run_dir(spark, "price_history_merge")
+    open_v, seq, base = store.open_for_merge(spark, root, schema, base=kept)
     # one day's clean rows: checked for emptiness and then merged, so computed once
-    snap = checkpointed(clean_apartment_prices(spark, data_dir, date).select("slug", "sqm_price"))
-    merged = merge_day(spark, open_v, snap, date, emit_tombstones=emit_tombstones, allow_empty=allow_empty)
-    return store.write_history(spark, root, str(date), merged, APARTMENT_PRICE_HISTORY, base=base, seq=seq)
+    clean = clean_listings(read_table(spark, data_dir, preset.table), preset, date)
+    snap = checkpointed(clean.select("slug", preset.unit_price_col))
+    merged = merge_day(spark, open_v, snap, date, fields=(preset.unit_price_col,), emit_tombstones=emit_tombstones,
+                       allow_empty=allow_empty)
+    return store.write_history(spark, root, str(date), merged, schema, base=base, seq=seq)
+
+
+def plot_price_history_merge(spark: SparkSession, data_dir: str, date=DEFAULT_DATE) -> DataFrame:
+    """Merge one day's clean plots into the kept per-are price history."""
+    return price_history_merge(spark, data_dir, date, preset=PLOTS)
 
 
 def price_history_merge_tombstones(spark: SparkSession, data_dir: str, date=DEFAULT_DATE) -> DataFrame:
@@ -187,9 +194,9 @@ def history_replay(spark: SparkSession, data_dir: str, *, root: str | None = Non
     The dates not yet recorded are computed in one pass (a window over each listing's
     days, seeded with the open versions) and written by one job as one recorded
     history version per date. After a stop, the run resumes after the last date
-    recorded, so no date merges twice.
+    recorded, so no date merges twice; to resume, pass the same ``root`` (a new one by default).
     """
-    root = root or output_root(spark, "history_replay", data_dir)
+    root = root or new_run_dir(spark, "history_replay")
     kept = table_path(data_dir, "apartment_price_history")
     raw = read_table(spark, data_dir, "apartment_listings")
     calendar = snapshot_calendar(raw)
@@ -303,7 +310,7 @@ def table_shape(spark: SparkSession, data_dir: str) -> DataFrame:
     from estately.sources.tables import LISTING_TABLES
     parts = [read_table(spark, data_dir, t).agg(F.count(F.lit(1)).alias("n_rows"))
              .select(F.lit(t).alias("table_name"), "n_rows",
-                     F.lit(len(read_table(spark, data_dir, t).columns)).alias("n_columns"))
+                     F.lit(len(spark.read.parquet(table_path(data_dir, t)).columns)).alias("n_columns"))
              for t in LISTING_TABLES]
     out = parts[0]
     for p in parts[1:]:

@@ -11,9 +11,9 @@ class ListingPreset:
 
     kind: str                      # label used in model requests and replies
     table: str                     # raw snapshot table
+    history_table: str             # price history kept before the snapshots
     area_col: str                  # area column (m² or ares)
     unit_price_col: str            # unit-price column of cleaned rows
-    site_unit_field: str           # the site's own unit-price field inside ``prices``
     unit_label: str                # unit named in model requests
     reply_area_field: str          # reply member carrying the documented area
     peer_group: tuple              # peer-group columns for outlier detection
@@ -22,7 +22,6 @@ class ListingPreset:
     band_low: float                # final band (bounds are dropped)
     band_high: float
     band_exempt_purpose: str | None
-    summary_keys: tuple            # keys of the market summary
     lat_range: tuple
     lon_range: tuple
     type_ids: tuple
@@ -32,7 +31,6 @@ class ListingPreset:
     min_group_size: int = 8
     mad_k: float = 3.0
     max_calls: int = 100
-    history_key: tuple = ("slug",)
 
 
 # Search-feed parameters and thresholds of the two listing kinds: map box
@@ -41,9 +39,9 @@ class ListingPreset:
 APARTMENTS = ListingPreset(
     kind="apartment",
     table="apartment_listings",
+    history_table="apartment_price_history",
     area_col="square",
     unit_price_col="sqm_price",
-    site_unit_field="m2_price",
     unit_label="m2",
     reply_area_field="actual_square_m2",
     peer_group=("district", "rooms"),
@@ -52,7 +50,6 @@ APARTMENTS = ListingPreset(
     band_low=300.0,
     band_high=2500.0,
     band_exempt_purpose=None,
-    summary_keys=("micro_district",),
     lat_range=(42.718768102606326, 42.90765713919232),
     lon_range=(74.36988830566408, 74.72694396972658),
     type_ids=(1,),
@@ -64,9 +61,9 @@ APARTMENTS = ListingPreset(
 PLOTS = ListingPreset(
     kind="land plot",
     table="plot_listings",
+    history_table="plot_price_history",
     area_col="land_square",
     unit_price_col="are_price",
-    site_unit_field="are_price",
     unit_label="are",
     reply_area_field="actual_square_are",
     peer_group=("district", "purpose"),
@@ -75,12 +72,10 @@ PLOTS = ListingPreset(
     band_low=3000.0,
     band_high=100000.0,
     band_exempt_purpose="sown",
-    summary_keys=("micro_district", "purpose"),
     lat_range=(42.4, 43.3),
     lon_range=(73.4, 76.0),
     type_ids=(1,),
     category=5,
     documents=(1, 2, 6, 7, 8),
     region=1,
-    history_key=("slug", "purpose"),
 )

@@ -101,12 +101,18 @@ def _record(spark, root, label, path, seq, base_path):
     entry.write.mode("append").parquet(f"{root}/manifest")
 
 
-def _parts_schema(schema: T.StructType) -> T.StructType:
-    return T.StructType(list(schema.fields) + [T.StructField("seq", T.LongType())])
+def _parts(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
+    """The parts of all recorded runs; what an unrecorded attempt left behind isn't read."""
+    fields = [*schema.fields, T.StructField("seq", T.LongType()), T.StructField("attempt", T.StringType())]
+    recorded = {row["path"].rpartition("attempt=")[2] for row in runs(spark, root).select("path").distinct().collect()}
+    return read_or_empty(spark, f"{root}/parts", T.StructType(fields)).filter(F.col("attempt").isin(sorted(recorded)))
 
 
-def _parts(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
-    return read_or_empty(spark, f"{root}/parts", _parts_schema(schema))
+def _write_parts(parts: DataFrame, root: str) -> str:
+    """Write versions and their ``seq`` to a folder of this attempt's own."""
+    path = f"{root}/parts/attempt=a{uuid.uuid4().hex[:12]}"
+    parts.write.partitionBy("is_current", "seq").parquet(path)
+    return path
 
 
 def history_at(spark: SparkSession, root: str, schema: T.StructType, seq: int, base: str | None) -> DataFrame:
@@ -164,8 +170,8 @@ def write_history(spark: SparkSession, root: str, label: str, merged: DataFrame,
     """Record one history run from the output of a merge of the open versions.
 
     ``merged`` holds the open versions after the merge and the versions the merge
-    closed. One write puts them under ``parts/is_current=.../seq=N`` (partitions left
-    by a failed, unrecorded attempt at ``N`` are replaced); then the run is recorded.
+    closed. One write puts them under ``parts/attempt=.../is_current=.../seq=N``; then the run
+    is recorded. Readers skip the folders of attempts that were never recorded.
     Returns the whole history as of this run.
     """
     if seq is None:
@@ -173,10 +179,8 @@ def write_history(spark: SparkSession, root: str, label: str, merged: DataFrame,
         seq = 0 if row is None else row["seq"] + 1
         if base is None and row is not None:
             base = row["base_path"]
-    (merged.select(*schema.fieldNames()).withColumn("seq", F.lit(seq).cast("long"))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("is_current", "seq").parquet(f"{root}/parts"))
-    _record(spark, root, label, f"{root}/parts", seq, base)
+    path = _write_parts(merged.select(*schema.fieldNames()).withColumn("seq", F.lit(seq).cast("long")), root)
+    _record(spark, root, label, path, seq, base)
     return history_at(spark, root, schema, seq, base)
 
 
@@ -189,10 +193,9 @@ def write_history_days(spark: SparkSession, root: str, parts: DataFrame, schema:
     returns them. Run ``first_seq + day_idx`` is recorded under ``labels[day_idx]``.
     Returns the whole history as of the last run.
     """
-    (parts.select(*schema.fieldNames(), (F.lit(first_seq) + F.col("day_idx")).cast("long").alias("seq"))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("is_current", "seq").parquet(f"{root}/parts"))
-    entries = [(label, f"{root}/parts", first_seq + i, base) for i, label in enumerate(labels)]
+    path = _write_parts(
+        parts.select(*schema.fieldNames(), (F.lit(first_seq) + F.col("day_idx")).cast("long").alias("seq")), root)
+    entries = [(label, path, first_seq + i, base) for i, label in enumerate(labels)]
     (spark.createDataFrame(entries, "label string, path string, seq long, base_path string")
      .select("label", "path", F.current_timestamp().alias("written_at"), "seq", "base_path")
      .coalesce(1).write.mode("append").parquet(f"{root}/manifest"))

@@ -110,6 +110,15 @@ APARTMENT_PRICE_HISTORY = T.StructType([
     T.StructField("is_current", T.BooleanType()),
 ])
 
+PLOT_PRICE_HISTORY = T.StructType([
+    T.StructField("slug", T.StringType()),
+    T.StructField("are_price", T.DoubleType()),
+    T.StructField("are_price_change", T.DoubleType()),
+    T.StructField("effective_from", T.TimestampType()),
+    T.StructField("effective_to", T.TimestampType()),
+    T.StructField("is_current", T.BooleanType()),
+])
+
 SCHEMAS = {
     "apartment_listings": APARTMENT_LISTINGS,
     "plot_listings": PLOT_LISTINGS,
@@ -117,10 +126,11 @@ SCHEMAS = {
     "model_replies": MODEL_REPLIES,
     "price_predictions": PRICE_PREDICTIONS,
     "apartment_price_history": APARTMENT_PRICE_HISTORY,
+    "plot_price_history": PLOT_PRICE_HISTORY,
 }
 
 #: The listing-domain tables, in the order reports list them.
-LISTING_TABLES = tuple(SCHEMAS)
+LISTING_TABLES = tuple(name for name in SCHEMAS if name != "plot_price_history")
 
 
 def table_path(data_dir: str, name: str) -> str:

@@ -126,22 +126,21 @@ class SnapshotFolder:
                                 base=base, seq=seq)
 
     def rejected(self) -> DataFrame:
-        try:
-            return self.spark.read.parquet(f"{self.root}/rejected")
-        except Exception:
-            return self.spark.createDataFrame([], "snapshot_date date")
+        return store.read_or_empty(self.spark, f"{self.root}/rejected",
+                                   T.StructType([T.StructField("snapshot_date", T.DateType())]))
 
 
 def fold_stream(spark: SparkSession, source_dir: str, file_glob: str, schema: T.StructType,
-                folder: SnapshotFolder, max_files_per_trigger: int = 1, final: bool = True) -> DataFrame:
+                folder: SnapshotFolder, final: bool = True) -> DataFrame:
     """Run the fold over every file landed so far under ``source_dir`` and return the
     resulting history. Files already processed (per the checkpoint) are skipped.
 
     With ``final`` the newest date is merged once the landed files are drained (no
     later date will come); otherwise it stays staged until a later date arrives.
     """
-    stream = (spark.readStream.schema(schema).option("pathGlobFilter", file_glob)
-              .option("maxFilesPerTrigger", max_files_per_trigger).parquet(source_dir))
+    # All files that have landed form one batch, so rows are judged by landing time, not by file. The
+    # pattern matches files and folders of part files.
+    stream = spark.readStream.schema(schema).parquet(f"{source_dir}/{file_glob}")
     query = (stream.writeStream.foreachBatch(folder.process_batch)
              .option("checkpointLocation", f"{folder.root}/_checkpoint")
              .trigger(availableNow=True).start())

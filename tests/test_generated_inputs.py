@@ -1,4 +1,4 @@
-"""Generated-input checks: exact quantiles on both paths, and reply salvage against
+"""Generated-input checks: exact quantiles, and reply salvage against
 Python's json module. Texts are made up for the test."""
 
 import datetime as dt
@@ -17,10 +17,10 @@ SETTINGS = settings(max_examples=20, deadline=None, suppress_health_check=[Healt
 @SETTINGS
 @given(st.lists(st.tuples(st.sampled_from([None, 1, 2]), st.one_of(st.none(), st.integers(0, 6).map(float))),
                 min_size=1, max_size=40),
-       st.sampled_from([0.5, 0.25, 0.9]), st.sampled_from([2, 1_000]))
-def test_group_quantile_matches_brute_force(spark, rows, q, limit):
+       st.sampled_from([0.5, 0.25, 0.9]))
+def test_group_quantile_matches_brute_force(spark, rows, q):
     df = spark.createDataFrame(rows, "g int, v double")
-    got = {r.g: (r.x, r.n) for r in group_quantile(df, ["g"], "v", q, "x", "n", max_group_rows=limit).collect()}
+    got = {r.g: (r.x, r.n) for r in group_quantile(df, ["g"], "v", q, "x", "n").collect()}
     want = {}
     for g in {r[0] for r in rows}:
         vals = sorted(v for gg, v in rows if gg == g and v is not None)

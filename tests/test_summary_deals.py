@@ -1,6 +1,5 @@
 """Market summaries, distributed ranking and the deal reports."""
 
-import pytest
 from pyspark.sql import functions as F
 
 from estately.operators.ranking import global_row_number, top_k_per_group
@@ -74,13 +73,10 @@ def test_price_prediction_quality(spark, data_dir):
     base_err = statistics.median(abs(base.get(r.micro_district, overall) - r.sqm_price) / r.sqm_price for r in scored)
     assert err <= 0.20
     assert err <= 1.1 * base_err
-    assert pytest is not None
 
 
-@pytest.mark.parametrize("limit", [10_000_000, 3])
-def test_group_quantile_both_paths(spark, limit):
-    """The aggregate path (small groups) and the distributed path (groups above the
-    limit) give the same exact lower quantiles, ties, NULL groups and NULL values included."""
+def test_group_quantile_is_exact(spark):
+    """Exact lower quantiles with ties, NULL groups, NULL values and a group far larger than the sketch."""
     import math
     import random
     from estately.operators.ranking import group_quantile
@@ -88,8 +84,9 @@ def test_group_quantile_both_paths(spark, limit):
     rows = [(None, 1.0), (None, 4.0), (1, 2.0), (1, None)]
     rows += [(2, float(rnd.choice([1, 2, 2, 3, 5]))) for _ in range(200)]
     rows += [(3, rnd.random()) for _ in range(501)]
+    rows += [(4, float(rnd.randrange(10**6))) for _ in range(60_000)]
     df = spark.createDataFrame(rows, "g int, v double").repartition(5)
-    got = {r.g: (r.m, r.n) for r in group_quantile(df, ["g"], "v", 0.5, "m", "n", max_group_rows=limit).collect()}
+    got = {r.g: (r.m, r.n) for r in group_quantile(df, ["g"], "v", 0.5, "m", "n").collect()}
     want = {}
     for g in {r[0] for r in rows}:
         vals = sorted(v for gg, v in rows if gg == g and v is not None)
