@@ -23,8 +23,9 @@ from pyspark.sql import functions as F
 from estately.llm.words import Words, find_words, mix, slices, texts_of
 from estately.session import checkpointed
 
-#: Words whose counts every task holds; the counts of all others are joined.
-FREQUENT_WORDS = 1 << 16
+#: Every task holds the counts of words that make up at least one in this many tokens, so of no more
+#: words than this; the counts of all others are joined.
+FREQUENT_SHARE = 1 << 20
 #: Clustered units: the end of a text, single words, and groups of words by ending.
 SINGLE_WORDS, ENDINGS = 512, 511
 UNITS = 1 + SINGLE_WORDS + ENDINGS
@@ -161,7 +162,7 @@ def learn(texts: DataFrame) -> tuple[ClassModel, DataFrame]:
     counts = checkpointed(texts.mapInArrow(_count_words, "word long, ending int, n long")
                           .groupBy("word").agg(F.max("ending").alias("ending"), F.sum("n").alias("n")))
     totals = counts.agg(F.sum("n").alias("n"), F.count("*").alias("words")).first()
-    top = counts.orderBy(F.desc("n"), "word").limit(FREQUENT_WORDS).toPandas()
+    top = counts.where(F.col("n") * FREQUENT_SHARE >= (totals["n"] or 0)).toPandas().sort_values(["n", "word"], ascending=[False, True])
     top["hash"] = top["word"].to_numpy(np.int64).view(np.uint64)
     by_hash = top.sort_values("hash")
     units = top[top["ending"] >= 0].head(SINGLE_WORDS).assign(unit=lambda t: np.arange(len(t)) + 1).sort_values("hash")
