@@ -10,8 +10,11 @@ from __future__ import annotations
 
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 _NUMERIC_TYPES = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL\(\d+,\d+\))$"
+#: Member names of type-choice structs.
+_CHOICES = {"int", "long", "double"}
 
 
 def trim_unicode(col: Column) -> Column:
@@ -80,6 +83,29 @@ def json_integer(v: Column) -> Column:
                   F.try_variant_get(v, "$", "int"))
 
 
+def typed_value(v: Column, kind: T.DataType) -> Column:
+    """A VARIANT as a value of a column type; a value of another JSON type is NULL.
+
+    Whole numbers fit integer types even when written with a fraction (``3.0``). In a type-choice struct,
+    whose members are named after number types, the first member that can hold the number gets it.
+    """
+    if isinstance(kind, T.ArrayType):
+        return F.transform(F.try_variant_get(v, "$", "array<variant>"), lambda e: typed_value(e, kind.elementType))
+    if isinstance(kind, T.StructType):
+        values = [typed_value(v if set(kind.names) <= _CHOICES else member(v, f.name), f.dataType) for f in kind.fields]
+        if set(kind.names) <= _CHOICES:
+            values = [value if i == 0 else F.when(F.coalesce(*values[:i]).isNull(), value) for i, value in enumerate(values)]
+        return F.when(~F.coalesce(F.schema_of_variant(v) == "VOID", F.lit(True)),
+                      F.struct(*[value.alias(f.name) for value, f in zip(values, kind.fields, strict=True)]))
+    if isinstance(kind, T.StringType):
+        return json_string(v)
+    if isinstance(kind, T.BooleanType):
+        return F.when(F.schema_of_variant(v) == "BOOLEAN", F.try_variant_get(v, "$", "boolean"))
+    if isinstance(kind, T.IntegralType):
+        return F.when(json_number(v) % 1 == 0, F.try_variant_get(v, "$", kind.simpleString()))
+    return json_number(v)
+
+
 def positive_number(v: Column) -> Column:
     """A JSON number greater than zero, as double; anything else gives NULL."""
     n = json_number(v)

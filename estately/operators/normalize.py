@@ -11,11 +11,11 @@ from estately.functions.columns import (
 from estately.plans.presets import APARTMENTS, PLOTS, ListingPreset
 
 
-def flatten_apartments(raw: DataFrame) -> DataFrame:
+def flatten_apartments(raw: DataFrame, keep=()) -> DataFrame:
     """Typed flat apartment rows: type-choice numbers collapsed, USD price picked.
 
     ``price_usd`` and the site's ``sqm_price`` come from element 1 of ``prices``;
-    ``source_updated_at`` is the seller's edit time parsed as local time.
+    ``source_updated_at`` is the seller's edit time parsed as local time. Columns named in ``keep`` stay as they are.
     """
     s = raw.schema
     usd = price_element("prices", 1)
@@ -28,11 +28,11 @@ def flatten_apartments(raw: DataFrame) -> DataFrame:
         as_double(F.col("kitchen_square"), s["kitchen_square"].dataType).alias("kitchen_square"),
         as_double(F.col("ceiling_height"), s["ceiling_height"].dataType).alias("ceiling_height"),
         "toilet", "rooms", "floor", "floors", "year", "serie", "condition", "description",
-        source_timestamp(F.col("updated_at")).alias("source_updated_at"),
+        source_timestamp(F.col("updated_at")).alias("source_updated_at"), *keep,
     )
 
 
-def flatten_plots(raw: DataFrame) -> DataFrame:
+def flatten_plots(raw: DataFrame, keep=()) -> DataFrame:
     """Typed flat plot rows with ``purpose`` derived from the document codes."""
     s = raw.schema
     usd = price_element("prices", 1)
@@ -44,12 +44,12 @@ def flatten_plots(raw: DataFrame) -> DataFrame:
         as_double(F.col("land_square"), s["land_square"].dataType).alias("land_square"),
         "description",
         source_timestamp(F.col("updated_at")).alias("source_updated_at"),
-        plot_purpose(F.col("document")).alias("purpose"),
+        plot_purpose(F.col("document")).alias("purpose"), *keep,
     )
 
 
-def flatten(raw: DataFrame, preset: ListingPreset) -> DataFrame:
-    return flatten_apartments(raw) if preset.kind == APARTMENTS.kind else flatten_plots(raw)
+def flatten(raw: DataFrame, preset: ListingPreset, keep=()) -> DataFrame:
+    return flatten_apartments(raw, keep) if preset.kind == APARTMENTS.kind else flatten_plots(raw, keep)
 
 
 #: Columns that break remaining ties between copies, most complete first.
@@ -95,7 +95,7 @@ def usable(df: DataFrame, preset: ListingPreset) -> DataFrame:
     return df.filter(cond)
 
 
-def valid_listings(raw: DataFrame, preset: ListingPreset, date=None) -> DataFrame:
+def valid_listings(raw: DataFrame, preset: ListingPreset, date=None, keep=()) -> DataFrame:
     """Flatten, deduplicate per (snapshot_date, slug) and keep usable rows.
 
     With ``date`` the snapshot filter is applied to the raw scan, so Parquet skips
@@ -104,7 +104,7 @@ def valid_listings(raw: DataFrame, preset: ListingPreset, date=None) -> DataFram
     from estately.functions.columns import date_lit
     if date is not None:
         raw = raw.filter(F.col("snapshot_date") == date_lit(date))
-    return usable(latest_copy(flatten(raw, preset)), preset)
+    return usable(latest_copy(flatten(raw, preset, keep)), preset)
 
 
 def recompute_unit_price(df: DataFrame, preset: ListingPreset) -> DataFrame:
@@ -122,9 +122,9 @@ def price_band(df: DataFrame, preset: ListingPreset) -> DataFrame:
     return df.filter(inside)
 
 
-def clean_listings(raw: DataFrame, preset: ListingPreset, date=None) -> DataFrame:
+def clean_listings(raw: DataFrame, preset: ListingPreset, date=None, keep=()) -> DataFrame:
     """Valid rows with the unit price recomputed from price and area, inside the band."""
-    return price_band(recompute_unit_price(valid_listings(raw, preset, date), preset), preset)
+    return price_band(recompute_unit_price(valid_listings(raw, preset, date, keep), preset), preset)
 
 
 def search_filter(df: DataFrame, preset: ListingPreset) -> DataFrame:

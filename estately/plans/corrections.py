@@ -168,6 +168,19 @@ def prompt_build(spark: SparkSession, data_dir: str, date=DEFAULT_DATE) -> DataF
     return C.build_prompt(_candidates(spark, data_dir, date), APARTMENTS).select("slug", "excerpt", "prompt")
 
 
+def _preset_candidates(spark, data_dir, date, preset):
+    from estately.operators.outliers import flag_anomalies
+    flagged = flag_anomalies(_valid(spark, data_dir, preset, date), value_col=preset.unit_price_col,
+                             group_cols=preset.peer_group, hard_low=preset.hard_low, hard_high=preset.hard_high,
+                             min_group_size=preset.min_group_size, mad_k=preset.mad_k, keep_stats=True)
+    return C.correction_candidates(flagged)
+
+
+def candidates_beyond_budget(spark: SparkSession, data_dir: str, preset: ListingPreset, date=DEFAULT_DATE) -> int:
+    """How many of one date's candidates the preset's call budget leaves without a model call."""
+    return max(0, _preset_candidates(spark, data_dir, date, preset).count() - preset.max_calls)
+
+
 def model_extract(spark: SparkSession, data_dir: str, date=DEFAULT_DATE, max_calls: int = 100,
                   client: Callable[[str], str] | None = None, preset: ListingPreset = APARTMENTS) -> DataFrame:
     """Ask the model once per budgeted candidate and keep its replies.
@@ -176,12 +189,8 @@ def model_extract(spark: SparkSession, data_dir: str, date=DEFAULT_DATE, max_cal
     applies the documented-fact rules. Replies are written to the shared folder before
     they are returned, so a re-run stage never calls the model twice for them.
     """
-    valid = valid_listings(read_table(spark, data_dir, preset.table), preset, date)
-    from estately.operators.outliers import flag_anomalies
-    flagged = flag_anomalies(valid, value_col=preset.unit_price_col, group_cols=preset.peer_group,
-                             hard_low=preset.hard_low, hard_high=preset.hard_high,
-                             min_group_size=preset.min_group_size, mad_k=preset.mad_k, keep_stats=True)
-    budget = C.call_budget(C.correction_candidates(flagged), max_calls, preset.unit_price_col)
+    candidates = _preset_candidates(spark, data_dir, date, preset)
+    budget = C.call_budget(candidates, max_calls, preset.unit_price_col)
     prompts = C.build_prompt(budget, preset, excerpt_chars=None)
     replies = C.request_replies(prompts, preset, client or C.documented_reply_client(preset.unit_label))
     path = new_run_dir(spark, "model_replies")

@@ -138,7 +138,8 @@ def prediction_error_by_district(spark: SparkSession, data_dir: str) -> DataFram
 
 MODEL_VERSION = "location-median-v1"
 PREDICTION_HISTORY = history_schema(["slug"], ["sqm_price"])
-MIN_GROUP_ROWS = 5
+#: A location's own median weighs as its number of training listings, the wider area's as this many.
+PRIOR_ROWS = 5
 
 
 def latest_clean_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -153,27 +154,27 @@ def is_training_slug(slug_col) -> F.Column:
     return suffix % 2 == 0
 
 
-def fit_location_medians(train: DataFrame, target: str = "sqm_price", min_rows: int = MIN_GROUP_ROWS):
+def fit_location_medians(train: DataFrame, target: str = "sqm_price"):
     """Learn the median unit price per micro-district, district and whole market.
 
-    Groups with fewer than ``min_rows`` training listings are left to the coarser
-    level. Returns the fitted model: two small tables (one row per location) and the
-    market-wide median.
+    Medians come from bounded sketches (rank error one in ten thousand), so no task holds a location's
+    listings. Returns two small tables (one row per location, with its listings) and the market's median.
     """
-    micro = (train.groupBy("micro_district").agg(F.median(target).alias("_micro"), F.count(F.lit(1)).alias("_nm"))
-             .filter(F.col("_nm") >= min_rows).drop("_nm"))
-    district = (train.groupBy("district").agg(F.median(target).alias("_district"), F.count(F.lit(1)).alias("_nd"))
-                .filter(F.col("_nd") >= min_rows).drop("_nd"))
-    market = train.agg(F.median(target)).first()[0]  # one number: the market-wide median
-    return micro, district, market
+    median = F.percentile_approx(target, 0.5, 10_000)
+    micro = train.groupBy("micro_district").agg(median.alias("_micro"), F.count(target).alias("_micro_rows"))
+    district = train.groupBy("district").agg(median.alias("_district"), F.count(target).alias("_district_rows"))
+    return micro, district, train.agg(median).first()[0]
 
 
 def predict_location_medians(rows: DataFrame, model) -> DataFrame:
-    """Predicted unit price: the finest location level the model knows."""
+    """Predicted unit price: each location's median, drawn towards that of the wider area if it has few listings."""
     micro, district, market = model
+    wider = F.lit(market).cast("double")
+    for level in ("_district", "_micro"):
+        own = F.coalesce(F.col(f"{level}_rows"), F.lit(0))
+        wider = (own * F.coalesce(F.col(level), F.lit(0.0)) + PRIOR_ROWS * wider) / (own + PRIOR_ROWS)
     out = rows.join(micro, "micro_district", "left").join(district, "district", "left")
-    return out.withColumn("predicted_sqm_price", F.coalesce("_micro", "_district", F.lit(market).cast("double"))) \
-              .drop("_micro", "_district")
+    return out.withColumn("predicted_sqm_price", wider).drop("_micro", "_micro_rows", "_district", "_district_rows")
 
 
 def price_prediction(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -144,3 +144,47 @@ def test_ingest_rows_and_rerun(spark, data_dir, tmp_path):
     assert first.select("page_id", "position").distinct().count() == n
     again = feed.feed_ingest(spark, data_dir, landing_root=root)
     assert again.count() == n
+
+
+def _number(v):
+    return v if isinstance(v, (int, float)) and not isinstance(v, bool) else None
+
+
+def _edit_time(text):
+    for form in ("%Y-%m-%d %H:%M:%S", "%d.%m.%Y %H:%M"):
+        try:
+            return dt.datetime.strptime(text or "", form)
+        except ValueError:
+            continue
+    return dt.datetime.min
+
+
+def test_feed_to_dimension(spark, data_dir, pages):
+    copies = {}
+    for _, name, kind, _, _, status, body in pages:
+        if kind != "apartments" or _reason(status, body):
+            continue
+        for e in _listings(json.loads(body)):
+            if isinstance(e, dict) and isinstance(e.get("slug"), str):
+                copies.setdefault((_file_date(name), e["slug"]), []).append(e)
+    want = {}
+    for key, found in copies.items():
+        def price(e, field="price"):
+            usd = (e.get("prices") or [])[1:2]
+            return _number(usd[0].get(field)) if usd and usd[0] else None
+
+        latest = max(_edit_time(e.get("updated_at")) for e in found)
+        found = [e for e in found if _edit_time(e.get("updated_at")) == latest]
+        least = min((price(e) for e in found if price(e) is not None), default=None)
+        choices = []
+        for e in (e for e in found if price(e) == least):
+            area = _number(e.get("square"))
+            if ((price(e, "m2_price") or 0) > 0 and (area or 0) > 0 and _number(e.get("micro_district")) is not None
+                    and least is not None and 300 < least / area < 2500):
+                choices.append((int(area), e["micro_district"], e.get("rooms"), e.get("is_vip"), e.get("photos_count")))
+            else:
+                choices.append(None)
+        want[key] = choices
+    got = {(r.snapshot_date, r.slug): (r.square, r.micro_district, r.rooms, r.is_vip, r.photos_count)
+           for r in feed.feed_to_dimension(spark, data_dir).collect()}
+    assert got and all(got.get(key) in choices for key, choices in want.items()) and set(got) <= set(want)

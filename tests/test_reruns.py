@@ -1,5 +1,6 @@
 """Jobs repeated, stopped or run on changed input. All rows are made up for the tests."""
 
+import dataclasses
 import datetime as dt
 
 import pytest
@@ -39,6 +40,16 @@ def test_an_earlier_day_is_refused(spark, small_dir, tmp_path):
         daily.run_daily(spark, small_dir, APARTMENTS, "2026-03-02", out_root=str(tmp_path))
 
 
+def test_a_daily_report_counts_what_the_run_wrote_and_left_out(spark, data_dir, tmp_path):
+    few_calls = dataclasses.replace(APARTMENTS, max_calls=1)
+    report = {r.table: r.n_rows for r in daily.run_daily(
+        spark, data_dir, few_calls, "2026-03-02", out_root=str(tmp_path), client=lambda prompt: "{}").collect()}
+    assert report["candidates_not_asked"] == corrections.correction_candidates(spark, data_dir, "2026-03-02").count() - 1 > 0
+    again = {r.table: r.n_rows for r in daily.run_daily(spark, data_dir, APARTMENTS, "2026-03-02", out_root=str(tmp_path)).collect()}
+    whole = store.read_history(spark, f"{tmp_path}/price_history", APARTMENT_PRICE_HISTORY)
+    assert again["dimension"] <= again["price_history"] < whole.count()
+
+
 def test_published_tables_are_readable_by_name(spark, small_dir):
     found = {r.table_name: r for r in daily.publish_daily_tables(spark, small_dir).collect()}
     assert set(found) == {"realty_dim", "plots_dim", "realty_price_fact", "plots_price_fact", "market_summary", "plots_market_summary"}
