@@ -11,6 +11,10 @@ Documents that share a band of positions become candidates, and candidates are c
 true overlap of their multisets. A band's documents are compared with two of them (the
 smallest and largest by a hash that differs per band), not with each other, so work stays in
 proportion to the documents however large a group of copies is.
+
+Two similar documents can share a band with many others and both differ from the two chosen. So the groups
+that met in a band but stayed apart go on: their documents are banded again by pairs of bands, which only
+closer documents share, and compared in the same way, until a turn joins no more groups.
 """
 
 from __future__ import annotations
@@ -23,6 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from estately.llm.components import connected_components
+from estately.llm.storage import stored
 from estately.llm.words import find_words, mix, shingles, slices, texts_of
 from estately.session import checkpointed
 
@@ -31,6 +36,8 @@ MIN_SIMILARITY = 0.8
 BAND_ROWS = 4
 #: At a similarity of 0.8 all bands of a pair differ with a probability of (1 - 0.8^4)^24 = 3e-6.
 BANDS = 24
+#: Pairs of bands for the second banding: each band with the next, the second next and the third next.
+BAND_STEPS = (1, 2, 3)
 
 
 def weighted_shingles(keys: np.ndarray, doc: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -158,17 +165,9 @@ def near_duplicates(docs: DataFrame, min_similarity: float = MIN_SIMILARITY) ->
     members = checkpointed(sketches.select("doc_id", *same).join(first, same).select("doc_id", "text_id"))
     banded = (sketches.join(members.where("doc_id = text_id").select("doc_id"), "doc_id")
               .select("doc_id", F.explode("bands").alias("band")))
-    by_hash = F.struct(F.xxhash64("band", "doc_id"), "doc_id")
-    # Checkpointed, so that the join below shuffles both sides and can split a common band.
-    ends = checkpointed(
-        banded.groupBy("band").agg(F.min(by_hash)["doc_id"].alias("low"), F.max(by_hash)["doc_id"].alias("high"))
-        .where("low != high"))
-    pairs = checkpointed(
-        banded.join(ends, "band")
-        .select("doc_id", F.explode(F.array("low", "high")).alias("other")).where("doc_id != other")
-        .select(F.least("doc_id", "other").alias("a"), F.greatest("doc_id", "other").alias("b")).distinct())
+    pairs = checkpointed(_candidates(banded, "doc_id"))
     links = checkpointed(_verified(texts, pairs, min_similarity))
-    groups = connected_components(links)
+    links, groups = _joined_further(texts, sketches, pairs, links, min_similarity)
     degree = links.select(F.explode(F.array("a", "b")).alias("text_id")).groupBy("text_id").agg(F.count("*").alias("n"))
     linked = checkpointed(groups.withColumnRenamed("node", "text_id").join(degree, "text_id"))
     classes = (members.join(linked, "text_id", "left")
@@ -178,6 +177,51 @@ def near_duplicates(docs: DataFrame, min_similarity: float = MIN_SIMILARITY) ->
                     F.coalesce("n", F.lit(0)).cast("long").alias("n_links")))
 
 
+def _candidates(banded: DataFrame, group: str, turn: int = 0) -> DataFrame:
+    """Pairs (``a`` < ``b``) of each band's documents with two of them, where their ``group`` differs."""
+    fields = dict.fromkeys(["doc_id", group])
+    by_hash = F.struct(F.xxhash64("band", "doc_id", F.lit(turn)) if turn else F.xxhash64("band", "doc_id"), *fields)
+    # Checkpointed, so that the join below shuffles both sides and can split a common band.
+    ends = checkpointed(banded.groupBy("band")
+                        .agg(F.min(by_hash).alias("low"), F.max(by_hash).alias("high"),
+                             (F.min(group) != F.max(group)).alias("mixed"))
+                        .where("mixed").select("band", "low", "high"))
+    return (banded.join(ends, "band").select(*fields, F.explode(F.array("low", "high")).alias("other"))
+            .where(F.col(group) != F.col("other")[group])
+            .select(F.least("doc_id", "other.doc_id").alias("a"), F.greatest("doc_id", "other.doc_id").alias("b"))
+            .distinct())
+
+
+def _grouped(docs: DataFrame, groups: DataFrame, key: str, name: str) -> DataFrame:
+    """``docs`` with the group of the document in ``key``; one without links is a group of its own."""
+    return (docs.join(groups.select(F.col("node").alias(key), F.col("component").alias(name)), key, "left")
+            .withColumn(name, F.coalesce(name, key)))
+
+
+def _joined_further(texts: DataFrame, sketches: DataFrame, pairs: DataFrame, links: DataFrame,
+                    min_similarity: float) -> tuple[DataFrame, DataFrame]:
+    """All links and groups, after comparing groups that met in a band but have no link yet."""
+    groups = connected_components(links)
+    apart = _grouped(_grouped(pairs, groups, "a", "one"), groups, "b", "other").where("one != other")
+    apart = stored(apart.select(F.explode(F.array("one", "other")).alias("grp")).distinct())
+    if apart.isEmpty():
+        return links, groups
+    open_ids = stored(apart.select(F.col("grp").alias("doc_id"))
+                      .union(groups.join(apart, groups["component"] == apart["grp"]).select("node")).distinct())
+    open_texts = stored(texts.join(open_ids, "doc_id", "left_semi"))
+    both = [F.zip_with("bands", F.concat(F.slice("bands", step + 1, BANDS), F.slice("bands", 1, step)),
+                       lambda band, other: F.xxhash64(band, other)) for step in BAND_STEPS]
+    banded = stored(sketches.join(open_ids, "doc_id", "left_semi").select("doc_id", F.explode(F.concat(*both)).alias("band")))
+    turn = 1
+    while True:
+        new = stored(_candidates(_grouped(banded, groups, "doc_id", "grp"), "grp", turn).join(pairs, ["a", "b"], "left_anti"))
+        found = checkpointed(_verified(open_texts, new, min_similarity))
+        if found.isEmpty():
+            return links, groups
+        pairs, links, turn = pairs.union(new), links.union(found), turn + 1
+        groups = connected_components(links)
+
+
 def _verified(texts: DataFrame, pairs: DataFrame, min_similarity: float) -> DataFrame:
     """The pairs whose texts are similar enough."""
     id_type = texts.schema["doc_id"].dataType.simpleString()

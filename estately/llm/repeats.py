@@ -21,8 +21,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from estately.llm.storage import stored
 from estately.llm.words import Words, find_words, mix, powers, slices, texts_of
-from estately.session import checkpointed, new_run_dir
+from estately.session import checkpointed
 
 PASSAGE_WORDS = 50
 SUFFIX_WORDS = 16
@@ -107,13 +108,6 @@ def _shared(places: DataFrame, key: str, *more) -> DataFrame:
                         .where("original.doc_id != _last").drop("_last"))
 
 
-def _stored(places: DataFrame) -> DataFrame:
-    """``places`` written to the shared folder as columns, which take a third of a checkpoint's room."""
-    path = new_run_dir(places.sparkSession, "repeats")
-    places.write.parquet(path)
-    return places.sparkSession.read.schema(places.schema).parquet(path)
-
-
 def repeated_windows(docs: DataFrame) -> DataFrame:
     """Runs of windows that also occur in another document.
 
@@ -122,15 +116,15 @@ def repeated_windows(docs: DataFrame) -> DataFrame:
     """
     texts = docs.select("doc_id", "text").where("text is not null")
     id_type = texts.schema["doc_id"].dataType.simpleString()
-    suffixes = _stored(texts.mapInArrow(
+    suffixes = stored(texts.mapInArrow(
         _suffixes, f"doc_id {id_type}, suffix long, extent long, first long, last long"))
     shared = _shared(suffixes, "suffix", (F.min("extent") == F.max("extent")).alias("alike"))
     here = F.struct("doc_id", "first")
     met = checkpointed(suffixes.join(shared, "suffix")
                        .select("doc_id", "first", "last", (F.col("original") != here).alias("copy"), "alike"))
     ranges = met.where("not alike").groupBy("doc_id").agg(F.collect_list(F.struct("first", "last")).alias("ranges"))
-    windows = _stored(texts.join(ranges, "doc_id").select("doc_id", "text", "ranges")
-                           .mapInArrow(_windows, f"doc_id {id_type}, first long, window long"))
+    windows = stored(texts.join(ranges, "doc_id").select("doc_id", "text", "ranges")
+                     .mapInArrow(_windows, f"doc_id {id_type}, first long, window long"))
     return (met.where("alike").select("doc_id", "first", "last", "copy")
             .unionByName(windows.join(_shared(windows, "window"), "window")
                          .select("doc_id", "first", F.col("first").alias("last"),

@@ -62,6 +62,26 @@ def test_near_duplicates_equal_components_of_all_similar_pairs(docs, rows):
     assert len(set(group.values())) < len(rows)
 
 
+def test_near_duplicates_among_many_edits_of_one_text(spark):
+    """Most pairs of edits differ too much, so few of those that share a band are links."""
+    rng = np.random.default_rng(3)
+    rows = []
+    for i in range(240):
+        words = [f"w{k}" for k in range(100)]
+        for place in rng.choice(14, 3, replace=False):
+            words[7 * place] = f"edit{rng.integers(0, 3)}"
+        rows.append((i, " ".join(words)))
+    group = list(range(len(rows)))
+    for i, a in rows:
+        for j, b in rows[:i]:
+            if group[i] != group[j] and shingle_overlap(a, b) >= 0.8:
+                low, high = sorted((group[i], group[j]))
+                group = [low if g == high else g for g in group]
+    found = bag_minhash.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.class_id for r in found} == dict(enumerate(group))
+    assert 10 < len(set(group)) < 230
+
+
 def test_signatures_estimate_weighted_similarity():
     rng = np.random.default_rng(5)
     one = rng.integers(0, 150, 500)
