@@ -14,7 +14,7 @@ proportion to the documents however large a group of copies is.
 
 Two similar documents can share a band with many others and both differ from the two chosen. So the groups
 that met in a band but stayed apart go on: their documents are banded again by pairs of bands, which only
-closer documents share, and compared in the same way, until a turn joins no more groups.
+closer documents share, and compared in the same way, for a few turns or until one finds no link.
 """
 
 from __future__ import annotations
@@ -38,6 +38,9 @@ BAND_ROWS = 4
 BANDS = 24
 #: Pairs of bands for the second banding: each band with the next, the second next and the third next.
 BAND_STEPS = (1, 2, 3)
+#: Turns of the second banding, each with other documents to compare with. Like the number of bands, it sets how
+#: few similar pairs are missed.
+TURNS = 3
 
 
 def weighted_shingles(keys: np.ndarray, doc: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -212,14 +215,22 @@ def _joined_further(texts: DataFrame, sketches: DataFrame, pairs: DataFrame, lin
     both = [F.zip_with("bands", F.concat(F.slice("bands", step + 1, BANDS), F.slice("bands", 1, step)),
                        lambda band, other: F.xxhash64(band, other)) for step in BAND_STEPS]
     banded = stored(sketches.join(open_ids, "doc_id", "left_semi").select("doc_id", F.explode(F.concat(*both)).alias("band")))
-    turn = 1
-    while True:
+    for turn in range(1, TURNS + 1):
         new = stored(_candidates(_grouped(banded, groups, "doc_id", "grp"), "grp", turn).join(pairs, ["a", "b"], "left_anti"))
         found = checkpointed(_verified(open_texts, new, min_similarity))
         if found.isEmpty():
-            return links, groups
-        pairs, links, turn = pairs.union(new), links.union(found), turn + 1
-        groups = connected_components(links)
+            break
+        pairs, links, groups = pairs.union(new), links.union(found), _merged(groups, found)
+    return links, groups
+
+
+def _merged(groups: DataFrame, links: DataFrame) -> DataFrame:
+    """``groups`` after joining those that ``links`` connect; only the groups' own links are followed."""
+    ends = _grouped(_grouped(links, groups, "a", "one"), groups, "b", "other")
+    joined = connected_components(ends.select(F.col("one").alias("a"), F.col("other").alias("b")))
+    alone = joined.join(groups, "node", "left_anti").select("node", F.col("node").alias("component"))
+    return checkpointed(_grouped(groups.union(alone), joined, "component", "grp")
+                        .select("node", F.col("grp").alias("component")))
 
 
 def _verified(texts: DataFrame, pairs: DataFrame, min_similarity: float) -> DataFrame:
