@@ -12,9 +12,9 @@ true overlap of their multisets. A band's documents are compared with two of the
 smallest and largest by a hash that differs per band), not with each other, so work stays in
 proportion to the documents however large a group of copies is.
 
-Two similar documents can share a band with many others and both differ from the two chosen. So the groups
-that met in a band but stayed apart go on: their documents are banded again by pairs of bands, which only
-closer documents share, and compared in the same way, for a few turns or until one finds no link.
+Two similar documents can share a band with many others and both differ from the two chosen. So a band whose
+documents are still in several groups is compared whole afterwards: all pairs of different groups, in blocks of
+documents, so that no task holds a large band. This work grows with the square of the documents in such a band.
 """
 
 from __future__ import annotations
@@ -36,11 +36,8 @@ MIN_SIMILARITY = 0.8
 BAND_ROWS = 4
 #: At a similarity of 0.8 all bands of a pair differ with a probability of (1 - 0.8^4)^24 = 3e-6.
 BANDS = 24
-#: Pairs of bands for the second banding: each band with the next, the second next and the third next.
-BAND_STEPS = (1, 2, 3)
-#: Turns of the second banding, each with other documents to compare with. Like the number of bands, it sets how
-#: few similar pairs are missed.
-TURNS = 3
+#: Documents, and bytes of text, in one block of a band that is compared whole.
+BLOCK_DOCS, BLOCK_BYTES = 512, 4 << 20
 
 
 def weighted_shingles(keys: np.ndarray, doc: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -150,6 +147,24 @@ def _overlaps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                   ["a", "b", "similarity"])
 
 
+def _common(doc: np.ndarray, key: np.ndarray, weight: np.ndarray, n_docs: int) -> np.ndarray:
+    """The overlap of every two of the multisets given as (document, key, weight)."""
+    again = np.arange(weight.sum()) - np.repeat(np.cumsum(weight) - weight, weight)
+    each = mix(np.repeat(key, weight) + mix(again.astype(np.uint64)))  # a key's second copy counts as another key
+    _, column, n = np.unique(each, return_inverse=True, return_counts=True)
+    doc, shared = np.repeat(doc, weight), n > 1
+    doc, column = doc[shared[column]], (np.cumsum(shared) - 1)[column[shared[column]]]
+    order = np.argsort(column, kind="stable")
+    doc, column = doc[order], column[order]
+    common = np.zeros((n_docs, n_docs))
+    for low in range(0, int(shared.sum()), 4096):
+        a, b = np.searchsorted(column, [low, low + 4096])
+        has = np.zeros((n_docs, 4096), np.float32)
+        has[doc[a:b], column[a:b] - low] = 1
+        common += has @ has.T
+    return common
+
+
 def near_duplicates(docs: DataFrame, min_similarity: float = MIN_SIMILARITY) -> DataFrame:
     """One row per document: ``doc_id``, ``class_id`` (the smallest id of its group), ``n_links``.
 
@@ -168,9 +183,8 @@ def near_duplicates(docs: DataFrame, min_similarity: float = MIN_SIMILARITY) ->
     members = checkpointed(sketches.select("doc_id", *same).join(first, same).select("doc_id", "text_id"))
     banded = (sketches.join(members.where("doc_id = text_id").select("doc_id"), "doc_id")
               .select("doc_id", F.explode("bands").alias("band")))
-    pairs = checkpointed(_candidates(banded, "doc_id"))
-    links = checkpointed(_verified(texts, pairs, min_similarity))
-    links, groups = _joined_further(texts, sketches, pairs, links, min_similarity)
+    links = checkpointed(_verified(texts, checkpointed(_candidates(banded)), min_similarity))
+    links, groups = _joined_further(texts, banded, links, min_similarity)
     degree = links.select(F.explode(F.array("a", "b")).alias("text_id")).groupBy("text_id").agg(F.count("*").alias("n"))
     linked = checkpointed(groups.withColumnRenamed("node", "text_id").join(degree, "text_id"))
     classes = (members.join(linked, "text_id", "left")
@@ -180,18 +194,15 @@ def near_duplicates(docs: DataFrame, min_similarity: float = MIN_SIMILARITY) ->
                     F.coalesce("n", F.lit(0)).cast("long").alias("n_links")))
 
 
-def _candidates(banded: DataFrame, group: str, turn: int = 0) -> DataFrame:
-    """Pairs (``a`` < ``b``) of each band's documents with two of them, where their ``group`` differs."""
-    fields = dict.fromkeys(["doc_id", group])
-    by_hash = F.struct(F.xxhash64("band", "doc_id", F.lit(turn)) if turn else F.xxhash64("band", "doc_id"), *fields)
+def _candidates(banded: DataFrame) -> DataFrame:
+    """Pairs (``a`` < ``b``) of each band's documents with two of them."""
+    by_hash = F.struct(F.xxhash64("band", "doc_id"), "doc_id")
     # Checkpointed, so that the join below shuffles both sides and can split a common band.
     ends = checkpointed(banded.groupBy("band")
-                        .agg(F.min(by_hash).alias("low"), F.max(by_hash).alias("high"),
-                             (F.min(group) != F.max(group)).alias("mixed"))
-                        .where("mixed").select("band", "low", "high"))
-    return (banded.join(ends, "band").select(*fields, F.explode(F.array("low", "high")).alias("other"))
-            .where(F.col(group) != F.col("other")[group])
-            .select(F.least("doc_id", "other.doc_id").alias("a"), F.greatest("doc_id", "other.doc_id").alias("b"))
+                        .agg(F.min(by_hash)["doc_id"].alias("low"), F.max(by_hash)["doc_id"].alias("high"))
+                        .where("low != high"))
+    return (banded.join(ends, "band").select("doc_id", F.explode(F.array("low", "high")).alias("other"))
+            .where("doc_id != other").select(F.least("doc_id", "other").alias("a"), F.greatest("doc_id", "other").alias("b"))
             .distinct())
 
 
@@ -201,27 +212,40 @@ def _grouped(docs: DataFrame, groups: DataFrame, key: str, name: str) -> DataFra
             .withColumn(name, F.coalesce(name, key)))
 
 
-def _joined_further(texts: DataFrame, sketches: DataFrame, pairs: DataFrame, links: DataFrame,
-                    min_similarity: float) -> tuple[DataFrame, DataFrame]:
-    """All links and groups, after comparing groups that met in a band but have no link yet."""
+def _joined_further(texts: DataFrame, banded: DataFrame, links: DataFrame, min_similarity: float) -> tuple[DataFrame, DataFrame]:
+    """All links and groups, after comparing all documents that share a band but no group yet."""
     groups = connected_components(links)
-    apart = _grouped(_grouped(pairs, groups, "a", "one"), groups, "b", "other").where("one != other")
-    apart = stored(apart.select(F.explode(F.array("one", "other")).alias("grp")).distinct())
+    placed = stored(_grouped(banded, groups, "doc_id", "grp"))
+    # In a band of up to three documents, all pairs have been compared.
+    apart = stored(placed.groupBy("band").agg(F.count("*").alias("n"), (F.min("grp") != F.max("grp")).alias("mixed"))
+                   .where("mixed and n > 3").select("band"))
     if apart.isEmpty():
         return links, groups
-    open_ids = stored(apart.select(F.col("grp").alias("doc_id"))
-                      .union(groups.join(apart, groups["component"] == apart["grp"]).select("node")).distinct())
-    open_texts = stored(texts.join(open_ids, "doc_id", "left_semi"))
-    both = [F.zip_with("bands", F.concat(F.slice("bands", step + 1, BANDS), F.slice("bands", 1, step)),
-                       lambda band, other: F.xxhash64(band, other)) for step in BAND_STEPS]
-    banded = stored(sketches.join(open_ids, "doc_id", "left_semi").select("doc_id", F.explode(F.concat(*both)).alias("band")))
-    for turn in range(1, TURNS + 1):
-        new = stored(_candidates(_grouped(banded, groups, "doc_id", "grp"), "grp", turn).join(pairs, ["a", "b"], "left_anti"))
-        found = checkpointed(_verified(open_texts, new, min_similarity))
-        if found.isEmpty():
-            break
-        pairs, links, groups = pairs.union(new), links.union(found), _merged(groups, found)
-    return links, groups
+    placed = stored(placed.join(apart, "band"))
+    open_texts = stored(texts.join(placed.select("doc_id").distinct(), "doc_id", "left_semi"))
+    sizes = open_texts.select("doc_id", F.octet_length("text").alias("size"))
+    blocks = stored(placed.join(sizes, "doc_id").groupBy("band").agg(
+        F.ceil(F.greatest(F.count("*") / BLOCK_DOCS, F.sum("size") / BLOCK_BYTES)).cast("int").alias("blocks")))
+    # Each block meets every block of its band, itself included.
+    own = F.pmod(F.xxhash64("doc_id"), "blocks").cast("int")
+    met = (placed.join(blocks, "band").withColumn("own", own)
+           .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+           .select("doc_id", "grp", "band", F.least("own", "other").alias("one"), F.greatest("own", "other").alias("two")))
+
+    def compare(table: pa.Table) -> pa.Table:
+        ids, group = table.column("doc_id"), table.column("grp").to_numpy()
+        words = find_words(texts_of(table.column("text").combine_chunks()))
+        weighted = weighted_shingles(*shingles(words, words.hashes(), SHINGLE_WORDS))
+        common, size = _common(*weighted, len(ids)), np.bincount(weighted[0], weighted[2], len(ids))
+        similar = common / np.maximum(size[:, None] + size - common, 1) >= min_similarity
+        a, b = np.nonzero(np.triu(similar & (group[:, None] != group)))
+        return pa.table({"a": ids.take(pa.array(a)), "b": ids.take(pa.array(b))})
+
+    id_type = texts.schema["doc_id"].dataType.simpleString()
+    found = (met.join(open_texts, "doc_id").groupBy("band", "one", "two").applyInArrow(compare, f"a {id_type}, b {id_type}")
+             .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+    found = checkpointed(found)
+    return links.select("a", "b").union(found), _merged(groups, found)
 
 
 def _merged(groups: DataFrame, links: DataFrame) -> DataFrame:

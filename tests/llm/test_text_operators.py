@@ -82,6 +82,18 @@ def test_near_duplicates_among_many_edits_of_one_text(spark):
     assert 10 < len(set(group)) < 230
 
 
+def test_near_duplicates_among_many_texts_that_nearly_reach_the_limit(spark):
+    """All pairs have a similarity of 0.796, but those that share an edited word have 0.89."""
+    rows = []
+    for i in range(2000):
+        words = [f"w{k}" for k in range(92)]
+        words[30], words[60] = f"pair{i // 2}", f"own{i}"
+        rows.append((i, " ".join(words)))
+    assert shingle_overlap(rows[0][1], rows[2][1]) < 0.8 < shingle_overlap(rows[0][1], rows[1][1])
+    found = bag_minhash.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: (r.class_id, r.n_links) for r in found} == {i: (i - i % 2, 1) for i in range(2000)}
+
+
 def test_signatures_estimate_weighted_similarity():
     rng = np.random.default_rng(5)
     one = rng.integers(0, 150, 500)
