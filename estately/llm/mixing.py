@@ -133,7 +133,8 @@ def mix_blocks(sizes: DataFrame, sources: DataFrame, block_words: int = BLOCK_WO
     drawn = shards.groupBy("shard").applyInPandas(lambda counts: _draw(counts, seed), "shard long, place int, n long")
     upto = F.sum("n").over(Window.partitionBy("place").orderBy("shard"))
     numbered = (drawn.withColumn("upto", upto).join(F.broadcast(some.select("place", "blocks")), "place")
-                .withColumn("upto", F.least("upto", F.col("blocks") * max_passes)).withColumn("from", F.col("upto") - F.col("n"))
+                # Slots beyond the limit take nothing.
+                .withColumn("from", F.col("upto") - F.col("n")).withColumn("upto", F.least("upto", F.col("blocks") * max_passes))
                 .where("n > 0 and from < upto"))
     numbers = numbered.select("shard", "place", "blocks", F.explode(F.sequence("from", F.col("upto") - 1)).alias("number"))
     chosen = numbers.select("shard", "place", F.floor(F.col("number") / F.col("blocks")).alias("pass"),

@@ -81,6 +81,16 @@ def test_mix_comes_near_its_targets_and_repeats_nothing_too_often(spark):
     assert {k: len(v.split()) for k, v in texts.items()} == {k: r.taken for k, r in found.items() if r.taken}
 
 
+def test_no_block_is_taken_too_often_over_many_shards(spark):
+    from tests.llm.conftest import prose
+    # "a" is at its limit, and the draws of many small shards can give it more slots than it has.
+    rows = [(i, prose(i, 256), "a" if i < 3 else "b") for i in range(150)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    for seed in range(4):
+        parts = mixing.taken_parts(docs, (1, 1), shard_slots=8, seed=seed)[2].collect()
+        assert max(r.passes for r in parts if r.doc_id < 3) <= 3
+
+
 def test_top_k_equals_brute_force_with_ties(spark):
     rng = np.random.default_rng(2)
     vectors = rng.normal(size=(500, 24))
