@@ -2,8 +2,9 @@
 
 Texts and licence templates are normalised to lower-case words without punctuation, and compared by the Dice
 coefficient over their word bigrams: twice the common ones over the sum of both. A template can
-only reach the wanted coefficient against a passage of about its own size, so its size bounds
-which texts and which windows of a text are compared with it at all.
+only reach the wanted coefficient against a passage of two thirds to one and a half times its size (at 0.8), and
+the best passage starts and ends with a bigram of the template. All such passages are compared, so shortened
+notices and those with insertions are found within longer texts too.
 """
 
 from __future__ import annotations
@@ -91,10 +92,35 @@ def _bigrams(hashes: np.ndarray) -> np.ndarray:
     return mix(hashes[:-1] * np.uint64(0xD1342543DE82EF95) + hashes[1:])
 
 
-def _dice(one: np.ndarray, other: np.ndarray) -> float:
-    keys, place = np.unique(np.concatenate([one, other]), return_inverse=True)
-    a, b = np.bincount(place[:len(one)], minlength=len(keys)), np.bincount(place[len(one):], minlength=len(keys))
-    return 2 * np.minimum(a, b).sum() / max(len(one) + len(other), 1)
+def _best_passage(bigrams: np.ndarray, template: np.ndarray, wanted: float) -> tuple[float, int, int]:
+    """The passage most like the template: (coefficient, first bigram, bigrams); all 0 if none can reach ``wanted``."""
+    size = len(template)
+    least, most = int(np.ceil(size * wanted / (2 - wanted) - 1e-9)), int(size * (2 - wanted) / wanted + 1e-9)
+    hits = np.flatnonzero(np.isin(bigrams, template))
+    if len(hits) < least:
+        return 0.0, 0, 0
+    starts = np.flatnonzero(hits[least - 1:] - hits[:len(hits) - least + 1] < most)
+    if not len(starts):
+        return 0.0, 0, 0
+    # A hit counts in a passage unless the template's number of this bigram is used up by hits before it.
+    keys, number = np.unique(template, return_counts=True)
+    key = np.searchsorted(keys, bigrams[hits])
+    order = np.argsort(key, kind="stable")
+    before = np.arange(len(hits)) - number[key[order]]
+    same = (before >= 0) & (key[order[before]] == key[order])
+    used = np.full(len(hits) + most, -1)
+    used[order[same]] = order[before[same]]
+    ends = np.concatenate([hits, np.full(most, 1 << 60)])
+    best = (0.0, 0, 0)
+    for part in np.split(starts, range(2048, len(starts), 2048)):
+        place = part[:, None] + np.arange(most)
+        common = np.cumsum(used[place] < part[:, None], axis=1)
+        length = ends[place] - hits[part][:, None] + 1
+        dice = 2 * common / (length + size)
+        i, j = np.unravel_index(dice.argmax(), dice.shape)
+        if dice[i, j] > best[0]:
+            best = float(dice[i, j]), int(hits[part[i]]), int(length[i, j])
+    return best
 
 
 class _Templates:
@@ -109,16 +135,7 @@ class _Templates:
         """Per licence, the passage most like one of its templates: (name, first word, words, coefficient)."""
         best: dict[str, tuple[float, int, int]] = {}
         for name, template in zip(self.names, self.bigrams, strict=True):
-            size = len(template)
-            if len(bigrams) < size * wanted / (2 - wanted):
-                continue  # even with all its bigrams in the template, the text is too short
-            window = min(size, len(bigrams))
-            sums = np.concatenate([[0], np.cumsum(np.isin(bigrams, template))])
-            inside = sums[window:] - sums[:-window]
-            if 2 * inside.max() < wanted * (window + size):
-                continue
-            at = int(inside.argmax())
-            dice = _dice(bigrams[at:at + window], template)
+            dice, at, window = _best_passage(bigrams, template, wanted)
             if dice >= wanted and (-dice, -window) < (-best.get(name, (0, 0, 0))[0], -best.get(name, (0, 0, 0))[2]):
                 best[name] = (dice, at, window)
         for name, (dice, at, window) in best.items():

@@ -192,6 +192,24 @@ def test_license_texts_are_found_within_documents(spark):
     assert {(r.doc_id, r.license, r.first_word) for r in found} == {(1, "MIT", 60), (5, "Apache-2.0", 1)}
 
 
+def test_shortened_and_extended_licenses_are_found_within_longer_texts(spark):
+    notice = re.findall(r"\w+", licenses.TEMPLATES["GPL-3.0"][-1])
+    short, long = notice[:len(notice) * 72 // 100], notice[:40] + ["inserted"] * 30 + notice[40:]
+    rows = [(i, " ".join(["before"] * 200 + text + ["after"] * 200)) for i, text in enumerate((short, long))]
+    found = licenses.scan_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.license, r.first_word, r.n_words) for r in found} == {(0, "GPL-3.0", 200, len(short)), (1, "GPL-3.0", 200, len(long))}
+
+
+def test_best_passage_equals_a_search_over_all_passages():
+    rng = np.random.default_rng(6)
+    for _ in range(60):
+        template, text = (rng.integers(0, 6, n).astype(np.uint64) for n in (9, 40))
+        every = [2 * sum((Counter(text[a:b].tolist()) & Counter(template.tolist())).values()) / (b - a + 9)
+                 for a in range(40) for b in range(a + 1, 41)]
+        dice, at, n = licenses._best_passage(text, template, 0.6)
+        assert dice == pytest.approx(max(every)) if max(every) >= 0.6 else dice < 0.6
+
+
 def test_operators_accept_empty_tables(no_docs):
     assert quality.quality_verdicts(no_docs).count() == 0
     assert bag_minhash.near_duplicates(no_docs).count() == 0
