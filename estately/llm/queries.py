@@ -11,14 +11,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from estately.llm import (bag_minhash, class_model, language, licenses, mixing, packing, quality, repeats, token_files,
-                          top_k)
+from estately.llm import (bag_minhash, best_fit, class_model, language, licenses, mixing, packing, quality, repeats,
+                          token_files, top_k)
 
 PACKED_END_ID, STORED_END_ID = 1, 2
 
 
-def _vocabulary() -> str:
-    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+def _vocabulary(name: str = "word_bpe_49k.json") -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,3 +84,9 @@ def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     path = token_files.write_token_files(_documents(spark, data_dir), _vocabulary(), STORED_END_ID)
     return (token_files.read_token_files(spark, path)
             .select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32")))
+
+
+def fitted_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pieces of all documents in as few training sequences of 1024 tokens as possible."""
+    pieces = best_fit.document_pieces(_documents(spark, data_dir), _vocabulary("byte_bpe_50k.json"), STORED_END_ID)
+    return best_fit.pack(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")))

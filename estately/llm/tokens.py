@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import struct
 
 import numpy as np
@@ -61,11 +62,64 @@ class TokenEncoder:
         return b"".join(map(self.pieces.__getitem__, parts))
 
 
-_encoders: dict[str, TokenEncoder] = {}
+#: Space and line breaks with the text up to the next ones: no token of a byte-level BPE reaches over their start.
+_RUN = re.compile(r"[ \n]*[^ \n]+|[ \n]+")
+#: Other white space, which may form one token with a space beside it.
+_RARE_SPACE = re.compile("[\t\x0b-\r\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")
 
 
-def encoder(path: str) -> TokenEncoder:
+class _Runs(dict):
+    """Ids (little-endian 32-bit) of runs of text with the space before them, filled when first asked for."""
+
+    def __init__(self, tokenizer):
+        super().__init__()
+        self.tokenizer = tokenizer
+        self.spelled = tokenizer.pre_tokenizer.pre_tokenize_str
+
+    def __missing__(self, run: str) -> bytes:
+        word = run.rstrip(_SIGNS)
+        letters = word[1:] if word[:1] == " " else word
+        if run[0] == "\n" and run[1:2] not in ("", " ", "\n"):
+            ids = self["\n"] + self[run[1:]]
+        elif letters.isalpha() and max(letters) <= "\u024f":
+            if len(word) < len(run):
+                ids = self[word] + self[run[len(word):]]
+            else:
+                # A word of Latin letters, with a space or not, is one part: no splitting is left to do.
+                spelled = word.replace(" ", "\u0120") if word.isascii() else self.spelled(word)[0][0]
+                tokens = self.tokenizer.model.tokenize(spelled)
+                ids = struct.pack(f"<{len(tokens)}I", *[t.id for t in tokens])
+        else:
+            ids = np.array(self.tokenizer.encode(run, add_special_tokens=False).ids, "<u4").tobytes()
+        if len(run) < 64:
+            self[run] = ids
+        return ids
+
+
+class ByteEncoder:
+    """Encodes texts with a byte-level BPE vocabulary as little-endian 32-bit ids, reusing the ids of runs seen before."""
+
+    def __init__(self, path: str):
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        from tokenizers import Tokenizer
+        self.tokenizer = Tokenizer.from_file(path)
+        if "ByteLevel" not in str(self.tokenizer.pre_tokenizer):
+            raise ValueError(f"{path} is not a byte-level BPE vocabulary")
+        self.runs = _Runs(self.tokenizer)
+
+    def encode(self, text: str) -> bytes:
+        if _RARE_SPACE.search(text):
+            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        if len(self.runs) > _MEMO_PIECES:
+            self.runs.clear()
+        return b"".join(map(self.runs.__getitem__, _RUN.findall(text)))
+
+
+_encoders: dict[tuple, TokenEncoder | ByteEncoder] = {}
+
+
+def encoder(path: str, kind: type = TokenEncoder) -> TokenEncoder | ByteEncoder:
     """This process's encoder for the vocabulary at ``path``."""
-    if path not in _encoders:
-        _encoders[path] = TokenEncoder(path)
-    return _encoders[path]
+    if (path, kind) not in _encoders:
+        _encoders[path, kind] = kind(path)
+    return _encoders[path, kind]
