@@ -26,8 +26,8 @@ LEAF_COLUMNS = ("doc_id", "source", "lang", "n_chars", "text")
 class DigestTree:
     """A sealed table of documents.
 
-    ``leaves`` has a row per document and ``runs`` a row per run of digests (``members``, joined). Both name the
-    run above (``parent``, null at the root) and their ``place`` in it. ``sources`` has each source's digest.
+    ``leaves`` has a row per document and ``runs`` a row per run of digests (``members``, 32 bytes each). Both name
+    the run above (``parent``, null at the root) and their ``place`` in it. ``sources`` has each source's digest.
     """
 
     leaves: DataFrame
@@ -80,7 +80,7 @@ def _grow(digests: DataFrame, key: str, tree: Column) -> tuple[DataFrame | None,
                          .agg(members.alias("members"))
                          .select(key, F.col("up").alias("at"), "n", "members", F.sha2("members", 256).alias("digest")))
         own = F.concat_ws("/", tree, F.lit(str(level)), F.col("at").cast("string")).alias("id")
-        grown = digests.select(key, own, "members", *_above(tree, level + 1))
+        grown = digests.select(key, own, F.unhex("members").alias("members"), *_above(tree, level + 1))
         runs = grown if runs is None else runs.union(grown)
         last = last.union(digests.where("n = 1").select(key, "digest"))
     return runs, last
@@ -120,36 +120,44 @@ def seal(docs: DataFrame, found: Mapping[str, Column] | None = None) -> DigestTr
         for part in parts[1:]:
             all_runs = all_runs.union(part.select(*columns))
     else:
-        all_runs = docs.sparkSession.createDataFrame([], "id string, members string, parent string, place int")
+        all_runs = docs.sparkSession.createDataFrame([], "id string, members binary, parent string, place int")
     linked = joined(leaves.select("doc_id", "source", "digest", "found", *_above(of_source, 1)))
     return DigestTree(linked.select("doc_id", "source", "digest", "found", "parent", "place", "subroot"),
                       stored(all_runs), sources, root and root["digest"])
 
 
-def _beside(members: str, place: str) -> tuple[str, str]:
-    """SQL for the digests before and after ``place`` in a run's members."""
-    return f"left({members}, 64 * {place})", f"substring({members}, 64 * {place} + 65)"
+def _beside(place: str) -> str:
+    """SQL for the digests of run ``r`` but the one at ``place``."""
+    return f"concat({_before(place)}, {_after(place)})"
 
 
-def _climb_query() -> str:
-    """All leaves of a run climb together: what lies above their run is the same for each of them."""
-    before, after = _beside("r.members", "c.place")
-    first_before, first_after = _beside("r.members", "x.place")
-    return f"""
-WITH RECURSIVE climb(leaves, members, beside, parent, place) AS (
-  SELECT transform(l.leaves, x -> named_struct(
-           'doc_id', x.doc_id, 'leaf', x.leaf, 'subroot', x.subroot, 'place', x.place,
-           'folded', if(r.id IS NULL, x.folded, sha2(concat({first_before}, x.folded, {first_after}), 256)))),
-         coalesce(r.members, ''), '', r.parent, r.place
+def _before(place: str) -> str:
+    return f"substring(r.members, 1, 32 * {place})"
+
+
+def _after(place: str) -> str:
+    return f"substring(r.members, 32 * {place} + 33)"
+
+
+def _folded(digest: str, place: str) -> str:
+    """SQL for the digest of run ``r`` with ``digest`` at ``place``."""
+    return f"unhex(sha2(lower(hex(concat({_before(place)}, {digest}, {_after(place)}))), 256))"
+
+
+#: The leaves of a run climb together, as the digests above their run are the same for all of them.
+_CLIMB = f"""
+WITH RECURSIVE climb(doc_ids, places, folded, subroot, members, beside, parent, place) AS (
+  SELECT l.doc_ids, l.places,
+         if(r.id IS NULL, l.found, transform(arrays_zip(l.places, l.found), x -> {_folded("x.found", "x.places")})),
+         l.subroot, coalesce(r.members, l.alone), X'', r.parent, r.place
   FROM {{leaves}} l LEFT JOIN {{runs}} r ON l.parent = r.id
   UNION ALL
-  SELECT transform(c.leaves, x -> named_struct(
-           'doc_id', x.doc_id, 'leaf', x.leaf, 'subroot', x.subroot, 'place', x.place,
-           'folded', sha2(concat({before}, x.folded, {after}), 256))),
-         c.members, concat(c.beside, {before}, {after}), r.parent, r.place
+  SELECT c.doc_ids, c.places, transform(c.folded, x -> {_folded("x", "c.place")}), c.subroot, c.members,
+         concat(c.beside, {_beside("c.place")}), r.parent, r.place
   FROM climb c JOIN {{runs}} r ON c.parent = r.id
 )
-SELECT inline(leaves), members, beside FROM (SELECT * FROM climb LIMIT ALL) WHERE parent IS NULL
+SELECT inline(arrays_zip(doc_ids, places, folded)), subroot, members, beside
+FROM (SELECT * FROM climb LIMIT ALL) WHERE parent IS NULL
 """
 
 
@@ -160,10 +168,21 @@ def proofs(tree: DigestTree) -> DataFrame:
     beside its path, from the leaf up), ``folded_root`` (the root that the copy's digest leads to with them) and
     ``verified``, whether that is the root.
     """
-    leaves = tree.leaves.groupBy("parent").agg(F.collect_list(F.struct(
-        "doc_id", F.col("digest").alias("leaf"), "subroot", "place", F.col("found").alias("folded"))).alias("leaves"))
-    climbed = tree.leaves.sparkSession.sql(_climb_query(), leaves=leaves, runs=tree.runs)
-    before, after = _beside("members", "coalesce(place, 0)")
-    return climbed.select("doc_id", "leaf", "subroot", F.lit(tree.root).alias("root"),
-                          F.expr(f"sha2(concat({before}, {after}, beside), 256)").alias("proof_sha256"),
-                          F.col("folded").alias("folded_root"), (F.col("folded") == F.lit(tree.root)).alias("verified"))
+    def listed(name: str) -> Column:
+        return F.transform("leaves", lambda x: x[name])
+
+    # A source's only document is its source's digest, and may share a run with other sources' digests.
+    alone = F.col("digest") == F.col("subroot")
+    leaves = (tree.leaves.groupBy("parent", F.when(~alone, F.unhex("subroot")).alias("subroot"))
+              .agg(F.collect_list(F.struct("doc_id", F.coalesce("place", F.lit(0)).alias("place"),
+                                           F.unhex("found").alias("found"), F.unhex("digest").alias("digest"))).alias("leaves"))
+              .select("parent", "subroot", listed("doc_id").alias("doc_ids"), listed("place").alias("places"),
+                      listed("found").alias("found"), F.when(F.col("parent").isNull(), listed("digest")[0]).alias("alone")))
+    climbed = tree.leaves.sparkSession.sql(_CLIMB, leaves=leaves, runs=tree.runs)
+    text = "lower(hex({}))".format
+    leaf = text("substring(members, 32 * places + 1, 32)")
+    others = "concat(substring(members, 1, 32 * places), substring(members, 32 * places + 33), beside)"
+    return (climbed.selectExpr("doc_ids AS doc_id", f"{leaf} AS leaf", f"coalesce({text('subroot')}, {leaf}) AS subroot",
+                               f"sha2({text(others)}, 256) AS proof_sha256", f"{text('folded')} AS folded_root")
+            .select("doc_id", "leaf", "subroot", F.lit(tree.root).alias("root"), "proof_sha256", "folded_root",
+                    (F.col("folded_root") == F.lit(tree.root)).alias("verified")))
