@@ -11,8 +11,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from estately.llm import (bag_minhash, best_fit, class_model, language, licenses, mixing, packing, quality, repeats,
-                          token_files, top_k)
+from estately.llm import (bag_minhash, best_fit, class_model, language, licenses, mixing, packing, phrases,
+                          quality, repeats, token_files, top_k)
 
 PACKED_END_ID, STORED_END_ID = 1, 2
 
@@ -90,3 +90,8 @@ def fitted_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pieces of all documents in as few training sequences of 1024 tokens as possible."""
     pieces = best_fit.document_pieces(_documents(spark, data_dir), _vocabulary("byte_bpe_50k.json"), STORED_END_ID)
     return best_fit.pack(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")))
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The phrases of each language whose words stand together far more often than by chance."""
+    return phrases.collocations(_documents(spark, data_dir))
