@@ -25,6 +25,8 @@ NO_LANGUAGE = "und"
 #: Phrases in one trie; more of them are looked up in several passes over the texts.
 TRIE_PHRASES = 1 << 20
 _SLICE_BYTES = 8 << 20
+#: Slots among which a state looks for room before it gets new ones.
+_SEARCHED = 4096
 #: Signs and line breaks that no phrase reaches over.
 _ENDS_PIECE = np.zeros(256, bool)
 _ENDS_PIECE[[10, 11, 12, 13, *b".,;:!?"]] = True
@@ -43,6 +45,7 @@ class Trie:
         room = len(self.words) + 2 * phrases.size + 2
         self.base, self.owner = np.zeros(room, np.int64), np.full(room, -1, np.int64)
         self.owner[0] = -2  # the root is nobody's next state
+        self.low = 0  # where to look for slots for several next words
         at = np.zeros(len(phrases), np.int64)
         for column in codes.T:
             at = self._add(at, column)
@@ -59,32 +62,32 @@ class Trie:
         for i in np.argsort(-size, kind="stable")[:np.count_nonzero(size > 1)]:
             self._place(states[first[i]], words[first[i]:first[i] + size[i]])
         single = first[size == 1]
+        self._grow(np.count_nonzero(self.owner != -1) + len(single))
         free = np.flatnonzero(self.owner == -1)[:len(single)]
-        if len(free) < len(single):
-            free = np.r_[free, len(self.owner) + np.arange(len(single) - len(free))]
-            self._grow(int(free[-1]) + 1)
         self.base[states[single]] = free - words[single]
         self.owner[free] = states[single]
         return (self.base[states] + words)[back]
 
     def _place(self, state: int, words: np.ndarray) -> None:
         """Find slots for several next words, which lie as far apart as the words do."""
-        free = np.flatnonzero(self.owner == -1)[:4096]
-        free = free[free + words[-1] - words[0] < len(self.owner)]
-        for some in np.array_split(free, max(1, len(free) * len(words) >> 18)):
-            fits = (self.owner[some[:, None] + (words - words[0])] == -1).all(axis=1)
-            if fits.any():
-                start = some[np.argmax(fits)]
-                break
-        else:
-            start = len(self.owner)
-            self._grow(start + int(words[-1] - words[0]) + 1)
-        self.base[state] = start - words[0]
-        self.owner[start - words[0] + words] = state
+        apart = words - words[0]
+        while True:
+            self._grow(self.low + _SEARCHED + int(apart[-1]) + 1)
+            free = self.low + np.flatnonzero(self.owner[self.low:self.low + _SEARCHED] == -1)
+            for some in np.array_split(free, 1 + (len(free) * len(words) >> 16)):
+                fits = (self.owner[some[:, None] + apart] == -1).all(axis=1)
+                if fits.any():
+                    start = some[np.argmax(fits)]
+                    self.base[state] = start - words[0]
+                    self.owner[start + apart] = state
+                    return
+            self.low += _SEARCHED  # what is free there is left to states with one next word
 
     def _grow(self, size: int) -> None:
-        more = size - len(self.owner)
-        self.base, self.owner = np.r_[self.base, np.zeros(more, np.int64)], np.r_[self.owner, np.full(more, -1)]
+        """Have ``size`` slots at least."""
+        if size > len(self.owner):
+            more = max(size - len(self.owner), len(self.owner) // 4)
+            self.base, self.owner = np.r_[self.base, np.zeros(more, np.int64)], np.r_[self.owner, np.full(more, -1)]
 
     def find(self, keys: np.ndarray, length: int) -> np.ndarray:
         """The id of the phrase that begins at each word of a text, or -1."""
