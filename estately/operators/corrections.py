@@ -282,7 +282,7 @@ def reply_corrections(replies: DataFrame, kind: str | None = None) -> DataFrame:
 def apply_corrections(df: DataFrame, corrections: DataFrame, preset: ListingPreset) -> DataFrame:
     """Override area and price with accepted corrections and recompute the unit price.
 
-    Keeps ``<area>_original``/``price_original``, sets ``<area>_corrected_by_llm``,
+    Keeps ``square_original`` (the area, for plots too) and ``price_original``, sets ``square_corrected_by_llm``,
     ``price_corrected_by_llm`` and ``llm_confidence``; the rows stay one per listing.
     """
     a = preset.area_col
@@ -291,9 +291,9 @@ def apply_corrections(df: DataFrame, corrections: DataFrame, preset: ListingPres
         F.col("confidence").alias("llm_confidence"))
     j = df.join(corr, "slug", "left")
     return (j.withColumns({
-        f"{a}_original": F.col(a),
+        "square_original": F.col(a),
         "price_original": F.col("price_usd"),
-        f"{a}_corrected_by_llm": F.col("_c_area").isNotNull(),
+        "square_corrected_by_llm": F.col("_c_area").isNotNull(),
         "price_corrected_by_llm": F.col("_c_price").isNotNull(),
     }).withColumns({
         a: F.coalesce(F.col("_c_area"), F.col(a)),

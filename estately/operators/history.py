@@ -211,13 +211,13 @@ def classify_pair(old: DataFrame, new: DataFrame, *, keys, compare) -> DataFrame
 def replay_parts(open_versions: DataFrame, snapshots: DataFrame, calendar: DataFrame, *, keys,
                  fields) -> DataFrame:
     """What merging each calendar day's snapshot in turn into ``open_versions`` writes,
-    computed in one pass: for every day index ``d``, the versions open after day ``d``
-    (``is_current``) and the versions that day closed.
+    computed in one pass: each version once, with the day index from which it is open
+    (``since_day``, 0 for those open before) and the one that closed it (``until_day``, NULL while open).
 
     The open versions enter as a day -1 row of their key; from there the rules are those
     of :func:`backfill` (a version continues while its key is present on consecutive
     days with equal fields). A version carried over from ``open_versions`` keeps its
-    ``effective_from`` and change. The output has the history columns plus ``day_idx``.
+    ``effective_from`` and change.
     """
     keys, fields = list(keys), list(fields)
     cal = F.broadcast(calendar.select("snapshot_date", "day_idx"))
@@ -246,18 +246,12 @@ def replay_parts(open_versions: DataFrame, snapshots: DataFrame, calendar: DataF
     for f in fields:
         aggs += [F.first(f, ignorenulls=True).alias(f), F.first(change_col(f), ignorenulls=True).alias(change_col(f))]
     versions = marked.groupBy(*keys, "_version").agg(*aggs)
-    n_days = calendar.agg(F.max("day_idx")).first()[0] + 1  # one number: days in the calendar
     starts = cal.select(F.col("day_idx").alias("_first"), F.col("snapshot_date").alias("_from_date"))
     ends = cal.select((F.col("day_idx") - 1).alias("_last"), F.col("snapshot_date").alias("_to_date"))
     v = versions.join(starts, "_first", "left").join(ends, "_last", "left")
     frm = F.coalesce(F.col("_seed_from"), utc_midnight(F.col("_from_date")))
     values = [c for f in fields for c in (F.col(f), F.col(change_col(f)))]
-    opened = v.select(*keys, *values, frm.alias("effective_from"),
-                      F.lit(None).cast("timestamp").alias("effective_to"), F.lit(True).alias("is_current"),
-                      F.explode(F.when(F.col("_last") >= F.greatest(F.col("_first"), F.lit(0)), F.sequence(
-                          F.greatest(F.col("_first"), F.lit(0)), F.least(F.col("_last"), F.lit(n_days - 1)))))
-                      .alias("day_idx"))
-    closed = v.filter(F.col("_to_date").isNotNull()).select(
+    return v.select(
         *keys, *values, frm.alias("effective_from"), utc_midnight(F.col("_to_date")).alias("effective_to"),
-        F.lit(False).alias("is_current"), (F.col("_last") + 1).alias("day_idx"))
-    return opened.filter(F.col("day_idx") >= 0).unionByName(closed)
+        F.col("_to_date").isNull().alias("is_current"), F.greatest(F.col("_first"), F.lit(0)).alias("since_day"),
+        F.when(F.col("_to_date").isNotNull(), F.col("_last") + 1).alias("until_day"))

@@ -136,8 +136,8 @@ WHERE call_rank <= 100
 PLOT_APPLY_CORRECTIONS_SQL = (VALID_PLOTS_SQL + ", " + PARSED_REPLIES_SQL.strip()[len("WITH "):] + """
 SELECT v.slug, v.purpose, coalesce(c.area, v.area) AS land_square, coalesce(c.price, v.price) AS price_usd,
        coalesce(c.price, v.price) / coalesce(c.area, v.area) AS are_price,
-       v.area AS land_square_original, v.price AS price_original,
-       c.area IS NOT NULL AS land_square_corrected_by_llm, c.price IS NOT NULL AS price_corrected_by_llm,
+       v.area AS square_original, v.price AS price_original,
+       c.area IS NOT NULL AS square_corrected_by_llm, c.price IS NOT NULL AS price_corrected_by_llm,
        c.confidence AS llm_confidence
 FROM valid v LEFT JOIN (SELECT * FROM corrections WHERE kind = 'land plot') c USING (slug)
 WHERE v.snapshot_date = DATE '2026-03-02'
@@ -308,6 +308,6 @@ def plot_correction_call_budget(spark: SparkSession, data_dir: str, date=DEFAULT
 def plot_apply_corrections(spark: SparkSession, data_dir: str, date=DEFAULT_DATE) -> DataFrame:
     """One date's valid plots with reply corrections (area in ares, price) applied and audited."""
     out = corrected_listings(spark, data_dir, PLOTS, date)
-    return out.select("slug", "purpose", "land_square", "price_usd", "are_price", "land_square_original",
-                      "price_original", "land_square_corrected_by_llm", "price_corrected_by_llm",
+    return out.select("slug", "purpose", "land_square", "price_usd", "are_price", "square_original",
+                      "price_original", "square_corrected_by_llm", "price_corrected_by_llm",
                       "llm_confidence")

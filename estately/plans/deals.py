@@ -136,7 +136,6 @@ def prediction_error_by_district(spark: SparkSession, data_dir: str) -> DataFram
 
 # ---- price prediction -------------------------------------------------------------
 
-MODEL_VERSION = "location-median-v1"
 PREDICTION_HISTORY = history_schema(["slug"], ["sqm_price"])
 #: A location's own median weighs as its number of training listings, the wider area's as this many.
 PRIOR_ROWS = 5
@@ -190,10 +189,10 @@ def price_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     preds = predict_location_medians(scored.drop("sqm_price"), model).filter(F.col("predicted_sqm_price") > 0)
     as_of = read_table(spark, data_dir, "apartment_listings").agg(F.max("snapshot_date")).first()[0]
     root = output_root(spark, "price_predictions", data_dir)
-    prior, seq, _ = store.open_for_merge(spark, root, PREDICTION_HISTORY)
+    prior, seq, _ = store.open_for_merge(spark, root, PREDICTION_HISTORY, before=as_of.isoformat())
     snap = preds.select("slug", F.col("predicted_sqm_price").alias("sqm_price"))
     merged = merge_open_versions(prior, snap, keys=["slug"], fields=["sqm_price"], as_of=utc_midnight(F.lit(as_of)))
-    written = store.write_history(spark, root, MODEL_VERSION, merged, PREDICTION_HISTORY, seq=seq)
+    written = store.write_history(spark, root, as_of.isoformat(), merged, PREDICTION_HISTORY, seq=seq)
     return written.filter(F.col("is_current")).select("slug", F.col("sqm_price").alias("predicted_sqm_price"))
 
 

@@ -187,34 +187,33 @@ def plots_history_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.write_run(spark, hist, output_root(spark, "plots_history_backfill", data_dir), "all")
 
 
-def history_replay(spark: SparkSession, data_dir: str, *, root: str | None = None, until=None) -> DataFrame:
+def history_replay(spark: SparkSession, data_dir: str, *, root: str | None = None, until=None,
+                   days_per_write: int = 7) -> DataFrame:
     """Continue the kept price history through every snapshot date, as consecutive
     daily runs would (optionally only up to the date ``until``).
 
-    The dates not yet recorded are computed in one pass (a window over each listing's
-    days, seeded with the open versions) and written by one job as one recorded
+    ``days_per_write`` dates at a time are computed in one pass (a window over each listing's
+    days, seeded with the open versions) and written by one job, each version once, and recorded as one
     history version per date. After a stop, the run resumes after the last date
     recorded, so no date merges twice; to resume, pass the same ``root`` (a new one by default).
     """
     root = root or new_run_dir(spark, "history_replay")
     kept = table_path(data_dir, "apartment_price_history")
-    raw = read_table(spark, data_dir, "apartment_listings")
-    calendar = snapshot_calendar(raw)
+    calendar = snapshot_calendar(read_table(spark, data_dir, "apartment_listings"))
     dates = [r[0] for r in calendar.orderBy("day_idx").select("snapshot_date").collect()]
     last = store.latest_run(spark, root)
     todo = [d for d in dates if (last is None or d.isoformat() > last[0])
             and (until is None or d <= as_date(until))]
-    if not todo:
-        return store.read_history(spark, root, APARTMENT_PRICE_HISTORY, base=kept)
-    open_v, seq, kept = store.open_for_merge(spark, root, APARTMENT_PRICE_HISTORY, base=kept)
-    first = dates.index(todo[0])
-    days = (calendar.filter(F.col("snapshot_date").between(F.lit(todo[0]), F.lit(todo[-1])))
-            .withColumn("day_idx", F.col("day_idx") - first))
-    clean = clean_apartment_prices(spark, data_dir).filter(
-        F.col("snapshot_date").between(F.lit(todo[0]), F.lit(todo[-1])))
-    parts = replay_parts(open_v, clean, days, keys=["slug"], fields=["sqm_price"])
-    return store.write_history_days(spark, root, parts, APARTMENT_PRICE_HISTORY, [d.isoformat() for d in todo],
-                                    first_seq=seq, base=kept)
+    clean = clean_apartment_prices(spark, data_dir)
+    for i in range(0, len(todo), days_per_write):
+        some = todo[i:i + days_per_write]
+        open_v, seq, base = store.open_for_merge(spark, root, APARTMENT_PRICE_HISTORY, base=kept)
+        within = F.col("snapshot_date").between(F.lit(some[0]), F.lit(some[-1]))
+        days = calendar.filter(within).withColumn("day_idx", F.col("day_idx") - dates.index(some[0]))
+        parts = replay_parts(open_v, clean.filter(within), days, keys=["slug"], fields=["sqm_price"])
+        store.write_history_days(spark, root, parts, APARTMENT_PRICE_HISTORY, [d.isoformat() for d in some],
+                                 first_seq=seq, base=base)
+    return store.read_history(spark, root, APARTMENT_PRICE_HISTORY, base=kept)
 
 
 def as_date(value) -> _dt.date:
@@ -300,8 +299,12 @@ def history_integrity_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def table_preview(spark: SparkSession, data_dir: str, table: str = "apartment_price_history") -> DataFrame:
-    """Any 100 rows of a table, queried by name in SQL as the saved catalog queries do."""
-    register_tables(spark, data_dir, [table])
+    """Any 100 rows of a table, queried by name in SQL as the saved catalog queries do.
+
+    ``table`` is an input table or one of the result tables that daily runs have published in this session.
+    """
+    if table in SCHEMAS:
+        register_tables(spark, data_dir, [table])
     return spark.sql(f"SELECT * FROM {table} LIMIT {PREVIEW_ROWS}")
 
 

@@ -11,9 +11,10 @@ from estately.operators.normalize import clean_listings
 from estately.operators.summary import apartment_market_summary
 from estately.operators.history import history_schema
 from estately.plans.presets import APARTMENTS
-from estately.session import output_root
+from estately.session import new_run_dir, output_root
 from estately.sources.tables import APARTMENT_LISTINGS, APARTMENT_PRICE_HISTORY
 from estately.streaming.incremental import SnapshotFolder, fold_stream, price_merge
+from estately.streaming.known_history import follow_landings
 
 
 def _source(data_dir: str):
@@ -56,3 +57,12 @@ def rejected_rows(spark: SparkSession, root: str) -> DataFrame:
     folder = SnapshotFolder(spark, root, APARTMENT_PRICE_HISTORY, None)
     return folder.rejected().groupBy("snapshot_date").agg(F.count(F.lit(1)).alias("n_rejected"))
 
+
+
+def price_history_as_known(spark: SparkSession, data_dir: str, root: str | None = None, final: bool = True) -> DataFrame:
+    """The unit-price history with late rows and days in their place, and what it said before they landed.
+
+    One row per version and unbroken run of landing dates at which the history held it. To go on with files that
+    have landed since, pass the same ``root`` (a new one by default).
+    """
+    return follow_landings(spark, "/".join(_source(data_dir)), root or new_run_dir(spark, "known_history"), final)

@@ -1,17 +1,16 @@
 """Versioned tables: every run writes new files and then records them in a manifest.
 
 A table is read and rewritten by the same run, so writing over the folder being read
-would destroy it. Instead each run writes new files and then appends one row to the
-Parquet manifest ``<root>/manifest``; readers take the newest recorded run. A run that
-dies before recording leaves unreferenced files and the previous version intact, so
-any run can be repeated.
+would destroy it. Instead each run writes new files and then appends a row to the
+Parquet manifest ``<root>/manifest``. A run that dies before recording leaves unreferenced
+files and the previous version intact, so any run can be repeated. Runs are labelled by day:
+a day that is run again takes the place of what was recorded for it, and goes on from the day before.
 
 Plain tables (:func:`write_run`) write a whole new folder per run. Type-2 histories
-(:func:`write_history`) only grow at the open end: a run writes its open versions to
-``<root>/open/seq=N`` and the versions it closed to ``<root>/closed/seq=N``; earlier
-closed parts are kept in place. Version N of the history is the base table's closed
-versions (the history the first run started from, if any), every closed part up to N
-and the open part of N, so a daily merge reads and writes only what can change.
+(:func:`write_history`) only grow at the open end: a write holds the versions it leaves open and
+those it closed, each once, with the runs in which it opened and closed (``since``, ``until``).
+The history as of a run is what earlier runs closed, what is open in its own write, and the closed
+versions of the table that the first run started from, if any.
 """
 
 from __future__ import annotations
@@ -53,22 +52,21 @@ def runs(spark: SparkSession, root: str) -> DataFrame:
     return read_or_empty(spark, f"{root}/manifest", MANIFEST_SCHEMA)
 
 
-def _latest(spark: SparkSession, root: str):
-    return runs(spark, root).orderBy(F.col("seq").desc(), F.col("written_at").desc()).first()
+def recorded(spark: SparkSession, root: str, before: str | None = None, upto: int | None = None) -> list:
+    """The runs that count, in order (one manifest row for each), if given only those of labels below ``before``.
+
+    A run replaces all earlier ones of its own and later labels. Runs numbered after ``upto`` aren't seen.
+    """
+    kept, all_runs = [], runs(spark, root)
+    for row in (all_runs if upto is None else all_runs.filter(F.col("seq") <= upto)).orderBy("seq", "written_at").collect():
+        kept = [r for r in kept if r["label"] < row["label"]] + [row]
+    return [r for r in kept if before is None or r["label"] < before]
 
 
 def latest_run(spark: SparkSession, root: str):
     """``(label, path)`` of the newest recorded run, or ``None``."""
-    row = _latest(spark, root)
-    return (row["label"], row["path"]) if row else None
-
-
-def read_latest(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
-    """The newest recorded version, or an empty table with ``schema``."""
-    latest = latest_run(spark, root)
-    if latest is None:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(latest[1])
+    kept = recorded(spark, root)
+    return (kept[-1]["label"], kept[-1]["path"]) if kept else None
 
 
 def next_seq(spark: SparkSession, root: str) -> int:
@@ -89,80 +87,79 @@ def write_run(spark: SparkSession, df: DataFrame, root: str, label: str, *, part
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    _record(spark, root, label, path, seq, None)
+    record(spark, root, [(label, path, seq, None)])
     return spark.read.schema(df.schema).parquet(path)
 
 
-def _record(spark, root, label, path, seq, base_path):
-    """Append one manifest row (built from literals, one task, one small file)."""
-    entry = spark.range(1).select(
-        F.lit(label).alias("label"), F.lit(path).alias("path"), F.current_timestamp().alias("written_at"),
-        F.lit(seq).cast("long").alias("seq"), F.lit(base_path).cast("string").alias("base_path"))
-    entry.write.mode("append").parquet(f"{root}/manifest")
+def write_days(spark: SparkSession, df: DataFrame, root: str, dates: list[str]) -> None:
+    """Write new versions of the table at ``root`` for several days at once: the rows of each ``snapshot_date``."""
+    seq = next_seq(spark, root)
+    path = f"{root}/runs/{seq:06d}-{dates[0]}-{uuid.uuid4().hex[:8]}"
+    df.write.mode("errorifexists").partitionBy("snapshot_date").parquet(path)
+    record(spark, root, [(date, f"{path}/snapshot_date={date}", seq + i, None) for i, date in enumerate(dates)])
 
 
-def _parts(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
-    """The parts of all recorded runs; what an unrecorded attempt left behind isn't read."""
-    fields = [*schema.fields, T.StructField("seq", T.LongType()), T.StructField("attempt", T.StringType())]
-    recorded = {row["path"].rpartition("attempt=")[2] for row in runs(spark, root).select("path").distinct().collect()}
-    return read_or_empty(spark, f"{root}/parts", T.StructType(fields)).filter(F.col("attempt").isin(sorted(recorded)))
+def record(spark: SparkSession, root: str, entries: list[tuple]) -> None:
+    """Append manifest rows (label, path, seq, base_path) in one small file."""
+    (spark.createDataFrame(entries, "label string, path string, seq long, base_path string")
+     .select("label", "path", F.current_timestamp().alias("written_at"), "seq", "base_path")
+     .coalesce(1).write.mode("append").parquet(f"{root}/manifest"))
 
 
 def _write_parts(parts: DataFrame, root: str) -> str:
-    """Write versions and their ``seq`` to a folder of this attempt's own."""
+    """Write versions to a folder of this attempt's own."""
     path = f"{root}/parts/attempt=a{uuid.uuid4().hex[:12]}"
-    parts.write.partitionBy("is_current", "seq").parquet(path)
+    parts.write.partitionBy("is_current").parquet(path)
     return path
 
 
-def history_at(spark: SparkSession, root: str, schema: T.StructType, seq: int, base: str | None) -> DataFrame:
-    """Version ``seq`` of a history: open part of ``seq``, closed parts up to ``seq``,
-    closed versions of ``base``. Partition filters prune the other runs' files."""
-    parts = _parts(spark, root, schema)
-    cond = (F.col("is_current") & (F.col("seq") == seq)) | (~F.col("is_current") & (F.col("seq") <= seq))
-    out = parts.filter(cond).select(*schema.fieldNames())
-    if base:
-        out = out.unionByName(read_or_empty(spark, base, schema).filter(~F.col("is_current")))
-    return out
+def _versions(spark: SparkSession, root: str, schema: T.StructType, kept: list, closed: bool = True) -> DataFrame:
+    """The versions as of the last run of ``kept``, the open ones only unless ``closed``. Reads the folders of these runs."""
+    last = kept[-1]
+    fields = [*schema.fields, T.StructField("since", T.LongType()), T.StructField("until", T.LongType()),
+              T.StructField("attempt", T.StringType())]
+    paths = sorted({row["path"] for row in kept}) if closed else [last["path"]]
+    parts = spark.read.schema(T.StructType(fields)).option("basePath", f"{root}/parts").parquet(*paths)
+    is_open = ((F.col("attempt") == last["path"].rpartition("attempt=")[2]) & (F.col("since") <= last["seq"])
+               & (F.col("until").isNull() | (F.col("until") > last["seq"])))
+    wanted = is_open | F.col("until").isin([row["seq"] for row in kept]) if closed else is_open
+    return parts.filter(wanted).withColumns({
+        "effective_to": F.when(~is_open, F.col("effective_to")), "is_current": is_open}).select(*schema.fieldNames())
 
 
-def read_open(spark: SparkSession, root: str, schema: T.StructType, base: str | None = None,
-              seq: int | None = None) -> DataFrame:
-    """The open versions of history version ``seq`` (default: the newest recorded).
+def open_for_merge(spark: SparkSession, root: str, schema: T.StructType, base: str | None = None,
+                   before: str | None = None, upto: int | None = None):
+    """What the next merge needs: ``(open versions, next sequence number, base table)``.
 
-    Before the first run they come from ``base`` (a full history table), if given.
+    With ``before`` the merge continues the last run of an earlier label, so that a day can be run again. Before
+    the first run the open versions come from ``base`` (a full history table), if given.
     """
-    if seq is None:
-        row = _latest(spark, root)
-        seq = None if row is None else row["seq"]
-    if seq is None:
-        if base is None:
-            return spark.createDataFrame([], schema)
-        return read_or_empty(spark, base, schema).filter(F.col("is_current"))
-    parts = _parts(spark, root, schema)
-    return parts.filter(F.col("is_current") & (F.col("seq") == seq)).select(*schema.fieldNames())
-
-
-def open_for_merge(spark: SparkSession, root: str, schema: T.StructType, base: str | None = None):
-    """What the next merge needs, from one manifest read: ``(open versions, next
-    sequence number, base table)``. Before the first run the open versions come from
-    ``base`` (a full history table), if given."""
-    row = _latest(spark, root)
-    if row is None:
-        if base is None:
-            return spark.createDataFrame([], schema), 0, None
-        return read_or_empty(spark, base, schema).filter(F.col("is_current")), 0, base
-    return read_open(spark, root, schema, seq=row["seq"]), row["seq"] + 1, row["base_path"]
-
-
-def read_history(spark: SparkSession, root: str, schema: T.StructType, base: str | None = None) -> DataFrame:
-    """The whole history as of the newest recorded run (``base`` before the first)."""
-    row = _latest(spark, root)
-    if row is None:
-        if base is None:
-            return spark.createDataFrame([], schema)
-        return read_or_empty(spark, base, schema)
-    return history_at(spark, root, schema, row["seq"], row["base_path"])
+    kept, seq = recorded(spark, root, before, upto), next_seq(spark, root)
+    if kept:
+        return _versions(spark, root, schema, kept, closed=False), seq, kept[-1]["base_path"]
+    if base is None:
+        return spark.createDataFrame([], schema), seq, None
+    return read_or_empty(spark, base, schema).filter(F.col("is_current")), seq, base
+
+
+def read_open(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
+    """The open versions as of the newest recorded run."""
+    return open_for_merge(spark, root, schema)[0]
+
+
+def read_history(spark: SparkSession, root: str, schema: T.StructType, base: str | None = None,
+                 as_of: str | None = None, upto: int | None = None) -> DataFrame:
+    """The whole history as of the newest recorded run, or of the last one up to the label ``as_of``.
+
+    Before the first run it is ``base`` (a full history table), if given.
+    """
+    kept = [row for row in recorded(spark, root, upto=upto) if as_of is None or row["label"] <= as_of]
+    if not kept:
+        return spark.createDataFrame([], schema) if base is None else read_or_empty(spark, base, schema)
+    out = _versions(spark, root, schema, kept)
+    if kept[-1]["base_path"]:
+        out = out.unionByName(read_or_empty(spark, kept[-1]["base_path"], schema).filter(~F.col("is_current")))
+    return out
 
 
 def write_history(spark: SparkSession, root: str, label: str, merged: DataFrame, schema: T.StructType, *,
@@ -170,33 +167,23 @@ def write_history(spark: SparkSession, root: str, label: str, merged: DataFrame,
     """Record one history run from the output of a merge of the open versions.
 
     ``merged`` holds the open versions after the merge and the versions the merge
-    closed. One write puts them under ``parts/attempt=.../is_current=.../seq=N``; then the run
-    is recorded. Readers skip the folders of attempts that were never recorded.
+    closed. Readers skip the folders of attempts that were never recorded.
     Returns the whole history as of this run.
     """
-    if seq is None:
-        row = _latest(spark, root)
-        seq = 0 if row is None else row["seq"] + 1
-        if base is None and row is not None:
-            base = row["base_path"]
-    path = _write_parts(merged.select(*schema.fieldNames()).withColumn("seq", F.lit(seq).cast("long")), root)
-    _record(spark, root, label, path, seq, base)
-    return history_at(spark, root, schema, seq, base)
+    parts = merged.select(*schema.fieldNames(), F.lit(0).alias("since_day"), F.when(~F.col("is_current"), 0).alias("until_day"))
+    return write_history_days(spark, root, parts, schema, [label], first_seq=next_seq(spark, root) if seq is None else seq,
+                              base=base)
 
 
 def write_history_days(spark: SparkSession, root: str, parts: DataFrame, schema: T.StructType, labels: list,
                        *, first_seq: int, base: str | None = None) -> DataFrame:
     """Record several consecutive history runs written by one job.
 
-    ``parts`` holds, per ``day_idx`` (0 = the first label), the open versions after
-    that day and the versions it closed, as :func:`estately.operators.history.replay_parts`
-    returns them. Run ``first_seq + day_idx`` is recorded under ``labels[day_idx]``.
-    Returns the whole history as of the last run.
+    ``parts`` holds each version once, with the day (0 = the first label) from which it is open in these runs
+    and the one that closed it (``since_day``, ``until_day``), as :func:`estately.operators.history.replay_parts`
+    returns them. Returns the whole history as of the last run.
     """
-    path = _write_parts(
-        parts.select(*schema.fieldNames(), (F.lit(first_seq) + F.col("day_idx")).cast("long").alias("seq")), root)
-    entries = [(label, path, first_seq + i, base) for i, label in enumerate(labels)]
-    (spark.createDataFrame(entries, "label string, path string, seq long, base_path string")
-     .select("label", "path", F.current_timestamp().alias("written_at"), "seq", "base_path")
-     .coalesce(1).write.mode("append").parquet(f"{root}/manifest"))
-    return history_at(spark, root, schema, first_seq + len(labels) - 1, base)
+    path = _write_parts(parts.select(*schema.fieldNames(), *[
+        (F.lit(first_seq) + F.col(f"{name}_day")).cast("long").alias(name) for name in ("since", "until")]), root)
+    record(spark, root, [(label, path, first_seq + i, base) for i, label in enumerate(labels)])
+    return read_history(spark, root, schema, base)

@@ -117,3 +117,44 @@ def test_requests_for_plots_hold_the_whole_text(spark, small_dir):
 
 def len_reply(prompt: str) -> str:
     return str(len(prompt))
+
+
+def test_a_day_run_again_gives_what_its_last_rows_alone_give(spark, small_dir, tmp_path):
+    """The second fetch of the last day is made up for the test: other prices, and a third of the listings gone."""
+    folder = tmp_path / "listings"
+    for name in ("apartment_listings", "model_replies", "apartment_price_history"):
+        table = spark.read.parquet(f"{small_dir}/{name}.parquet")
+        if name == "apartment_listings":
+            usd = F.transform("prices", lambda p: p.withField("price.double", F.coalesce(
+                p["price"]["double"], p["price"]["int"], p["price"]["long"]) * 1.1).withField("price.int", F.lit(None).cast("int"))
+                .withField("price.long", F.lit(None).cast("long")))
+            again = F.col("snapshot_date") == "2026-03-03"
+            table = table.withColumn("prices", F.when(again, usd).otherwise(F.col("prices"))).where(~again | (F.crc32("slug") % 3 > 0))
+        table.write.parquet(f"{folder}/{name}.parquet")
+
+    def history_after(root, *days):
+        for where, day in days:
+            daily.run_daily(spark, str(where), APARTMENTS, day, out_root=f"{tmp_path}/{root}")
+        return rows_of(store.read_history(spark, f"{tmp_path}/{root}/price_history", APARTMENT_PRICE_HISTORY, as_of="2026-03-03"))
+
+    first, second = (small_dir, "2026-03-02"), (folder, "2026-03-03")
+    assert history_after("once", first, second) == history_after("twice", first, (small_dir, "2026-03-03"), second)
+
+
+def test_landed_days_that_are_not_in_the_pages_are_not_returned(spark, small_dir, tmp_path):
+    pages = spark.read.parquet(f"{small_dir}/feed_pages.parquet")
+    name = pages.selectExpr("min(file_name)").first()[0]
+    pages.where(F.col("file_name") == name).write.parquet(f"{tmp_path}/one/feed_pages.parquet")
+    whole = feed.feed_ingest(spark, small_dir, landing_root=f"{tmp_path}/landing")
+    days = whole.select("kind", "snapshot_date").distinct().count()
+    part = feed.feed_ingest(spark, f"{tmp_path}/one", landing_root=f"{tmp_path}/landing")
+    assert part.select("kind", "snapshot_date").distinct().count() == 1 < days
+
+
+def test_a_replay_stores_each_version_once_and_reads_any_day(spark, small_dir, tmp_path):
+    whole = history.history_replay(spark, small_dir, root=f"{tmp_path}/whole")
+    stored = spark.read.parquet(f"{tmp_path}/whole/parts").groupBy("slug", "effective_from", "attempt").count()
+    assert stored.where("count > 1").isEmpty() and whole.count() > 0
+    until = history.history_replay(spark, small_dir, root=f"{tmp_path}/part", until="2026-03-05")
+    kept = f"{small_dir}/apartment_price_history.parquet"
+    assert rows_of(until) == rows_of(store.read_history(spark, f"{tmp_path}/whole", APARTMENT_PRICE_HISTORY, kept, "2026-03-05"))
