@@ -19,6 +19,32 @@ from estately.llm.words import Words, mix, slices, text_bytes, texts_of, words_i
 
 MIN_DICE = 0.8
 
+#: Bigrams up to which a template is a mere statement, told from others by its licence's name alone.
+STATEMENT_BIGRAMS = 20
+
+
+def _gnu_notice(what: str, name: str, version: float) -> str:
+    return f"""This {what} is free software: you can redistribute it and/or modify it under the terms of the GNU {name}
+        as published by the Free Software Foundation, either version {version} of the License, or (at your option) any
+        later version. This {what} is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without
+        even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU {name}
+        for more details."""
+
+
+def _stated(name: str, version: float) -> str:
+    return f"This work is licensed under the GNU {name}, version {version}."
+
+
+def _creative_commons(short: str, name: str) -> list[str]:
+    return [f"Licensed under CC {short} 4.0.", f"This work is licensed under a Creative Commons {name} 4.0 International License."]
+
+
+_BSD_CONDITIONS = """Redistribution and use in source and binary forms, with or without modification, are permitted
+        provided that the following conditions are met: 1. Redistributions of source code must retain the above
+        copyright notice, this list of conditions and the following disclaimer. 2. Redistributions in binary form
+        must reproduce the above copyright notice, this list of conditions and the following disclaimer in the
+        documentation and/or other materials provided with the distribution."""
+
 #: Licence statements, notices and texts in common use, by SPDX identifier.
 TEMPLATES = {
     "MIT": [
@@ -44,30 +70,26 @@ TEMPLATES = {
         CONDITIONS OF ANY KIND, either express or implied. See the License for the specific language governing
         permissions and limitations under the License.""",
     ],
-    "GPL-3.0": [
-        "This work is licensed under the GNU General Public License, version 3.",
-        """This program is free software: you can redistribute it and/or modify it under the terms of the GNU
-        General Public License as published by the Free Software Foundation, either version 3 of the License, or
-        (at your option) any later version. This program is distributed in the hope that it will be useful, but
-        WITHOUT ANY WARRANTY; without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR
-        PURPOSE. See the GNU General Public License for more details.""",
-    ],
-    "CC-BY-NC-4.0": [
-        "Licensed under CC BY-NC 4.0.",
-        """This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.""",
-    ],
-    "CC-BY-4.0": [
-        "Licensed under CC BY 4.0.",
-        "This work is licensed under a Creative Commons Attribution 4.0 International License.",
+    "GPL-3.0": [_stated("General Public License", 3), _gnu_notice("program", "General Public License", 3)],
+    "GPL-2.0": [_stated("General Public License", 2), _gnu_notice("program", "General Public License", 2)],
+    "LGPL-3.0": [_stated("Lesser General Public License", 3), _gnu_notice("library", "Lesser General Public License", 3)],
+    "LGPL-2.1": [_stated("Lesser General Public License", 2.1), _gnu_notice("library", "Lesser General Public License", 2.1)],
+    "AGPL-3.0": [_stated("Affero General Public License", 3), _gnu_notice("program", "Affero General Public License", 3)],
+    "MPL-2.0": [
+        "Licensed under the Mozilla Public License, version 2.0.",
+        """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL
+        was not distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.""",
     ],
+    "CC-BY-4.0": _creative_commons("BY", "Attribution"),
+    "CC-BY-SA-4.0": _creative_commons("BY-SA", "Attribution-ShareAlike"),
+    "CC-BY-ND-4.0": _creative_commons("BY-ND", "Attribution-NoDerivatives"),
+    "CC-BY-NC-4.0": _creative_commons("BY-NC", "Attribution-NonCommercial"),
+    "CC-BY-NC-SA-4.0": _creative_commons("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
+    "CC-BY-NC-ND-4.0": _creative_commons("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"),
+    "BSD-2-Clause": [_BSD_CONDITIONS],
     "BSD-3-Clause": [
-        """Redistribution and use in source and binary forms, with or without modification, are permitted
-        provided that the following conditions are met: 1. Redistributions of source code must retain the above
-        copyright notice, this list of conditions and the following disclaimer. 2. Redistributions in binary form
-        must reproduce the above copyright notice, this list of conditions and the following disclaimer in the
-        documentation and/or other materials provided with the distribution. 3. Neither the name of the copyright
-        holder nor the names of its contributors may be used to endorse or promote products derived from this
-        software without specific prior written permission.""",
+        _BSD_CONDITIONS + """ 3. Neither the name of the copyright holder nor the names of its contributors may be used
+        to endorse or promote products derived from this software without specific prior written permission.""",
     ],
     "ISC": [
         """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee
@@ -130,24 +152,36 @@ class _Templates:
         words, hashes = _normalised(pa.array(texts, pa.string()))
         self.bigrams = [_bigrams(hashes[a:b]) for a, b in zip(words.first[:-1], words.first[1:], strict=True)]
         self.every = np.unique(np.concatenate(self.bigrams))
+        # What a statement shares with no other licence's statements is its name, which a passage must have in full.
+        short = [len(b) < STATEMENT_BIGRAMS for b in self.bigrams]
+        self.names_of = [np.setdiff1d(own, np.concatenate([b for b, other, s in zip(self.bigrams, self.names, short, strict=True)
+                                                           if s and other != name] or [own[:0]])) if is_short else own[:0]
+                         for own, name, is_short in zip(self.bigrams, self.names, short, strict=True)]
 
     def found(self, bigrams: np.ndarray, wanted: float) -> Iterator[tuple[str, int, int, float]]:
-        """Per licence, the passage most like one of its templates: (name, first word, words, coefficient)."""
-        best: dict[str, tuple[float, int, int]] = {}
-        for name, template in zip(self.names, self.bigrams, strict=True):
-            dice, at, window = _best_passage(bigrams, template, wanted)
-            if dice >= wanted and (-dice, -window) < (-best.get(name, (0, 0, 0))[0], -best.get(name, (0, 0, 0))[2]):
-                best[name] = (dice, at, window)
-        for name, (dice, at, window) in best.items():
-            yield name, at, window + 1, float(dice)
+        """The passages most like the templates: (name, first word, words, coefficient).
+
+        Where passages of several licences overlap, the one that shares most with its template stays.
+        """
+        rated = []
+        for name, template, decisive in zip(self.names, self.bigrams, self.names_of, strict=True):
+            if np.isin(decisive, bigrams).all():
+                dice, at, length = _best_passage(bigrams, template, wanted)
+                if dice >= wanted and np.isin(decisive, bigrams[at:at + length]).all():
+                    rated.append((round(dice * (length + len(template)) / 2), dice, name, at, length + 1))
+        kept: list[tuple[str, int, int, float]] = []
+        for _, dice, name, at, size in sorted(rated, reverse=True):
+            if all(name != other and (at + size <= start or start + n <= at) for other, start, n, _ in kept):
+                kept.append((name, at, size, dice))
+        yield from kept
 
 
 def scan_licenses(docs: DataFrame, templates: dict[str, list[str]] | None = None, min_dice: float = MIN_DICE) -> DataFrame:
     """One row per document and licence found in it.
 
     Columns: ``doc_id``, ``license``, ``first_word`` and ``n_words`` (the passage, in normalised words) and ``dice``.
-    The passage is the one most like a template of the licence; a longer template wins a tie. Null and
-    empty texts have none. Each row of ``docs`` is scanned by itself, and other columns are not read.
+    The passage is the one that shares most with a template of the licence; passages of different licences don't
+    overlap. Null and empty texts have none. Each row of ``docs`` is scanned by itself, and other columns are not read.
     """
     known = _Templates(TEMPLATES if templates is None else templates)
 

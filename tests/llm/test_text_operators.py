@@ -192,6 +192,15 @@ def test_license_texts_are_found_within_documents(spark):
     assert {(r.doc_id, r.license, r.first_word) for r in found} == {(1, "MIT", 60), (5, "Apache-2.0", 1)}
 
 
+def test_each_license_is_called_by_its_own_name(spark):
+    texts = [(name, text) for name, known in licenses.TEMPLATES.items() for text in known]
+    texts += [("GPL-2.0", "Licensed under the GNU General Public License, version 2"), (None, "Released under the MIT brand of shoes"),
+              (None, "the licence of a work is licensed under another")]
+    rows = [(i, f"{'some words before it ' * 9}\n{text}\n{'and others behind ' * 9}") for i, (_, text) in enumerate(texts)]
+    found = licenses.scan_licenses(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.license) for r in found) == [(i, name) for i, (name, _) in enumerate(texts) if name]
+
+
 def test_shortened_and_extended_licenses_are_found_within_longer_texts(spark):
     notice = re.findall(r"\w+", licenses.TEMPLATES["GPL-3.0"][-1])
     short, long = notice[:len(notice) * 72 // 100], notice[:40] + ["inserted"] * 30 + notice[40:]
