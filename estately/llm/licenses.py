@@ -114,10 +114,15 @@ def _bigrams(hashes: np.ndarray) -> np.ndarray:
     return mix(hashes[:-1] * np.uint64(0xD1342543DE82EF95) + hashes[1:])
 
 
+def _least(size: int, wanted: float) -> int:
+    """The fewest bigrams that a passage can share with a template of ``size`` and reach the coefficient."""
+    return int(np.ceil(size * wanted / (2 - wanted) - 1e-9))
+
+
 def _best_passage(bigrams: np.ndarray, template: np.ndarray, wanted: float) -> tuple[float, int, int]:
     """The passage most like the template: (coefficient, first bigram, bigrams); all 0 if none can reach ``wanted``."""
     size = len(template)
-    least, most = int(np.ceil(size * wanted / (2 - wanted) - 1e-9)), int(size * (2 - wanted) / wanted + 1e-9)
+    least, most = _least(size, wanted), int(size * (2 - wanted) / wanted + 1e-9)
     hits = np.flatnonzero(np.isin(bigrams, template))
     if len(hits) < least:
         return 0.0, 0, 0
@@ -152,19 +157,30 @@ class _Templates:
         words, hashes = _normalised(pa.array(texts, pa.string()))
         self.bigrams = [_bigrams(hashes[a:b]) for a, b in zip(words.first[:-1], words.first[1:], strict=True)]
         self.every = np.unique(np.concatenate(self.bigrams))
+        self.holds = np.stack([np.isin(self.every, b) for b in self.bigrams], axis=1)
         # What a statement shares with no other licence's statements is its name, which a passage must have in full.
         short = [len(b) < STATEMENT_BIGRAMS for b in self.bigrams]
         self.names_of = [np.setdiff1d(own, np.concatenate([b for b, other, s in zip(self.bigrams, self.names, short, strict=True)
                                                            if s and other != name] or [own[:0]])) if is_short else own[:0]
                          for own, name, is_short in zip(self.bigrams, self.names, short, strict=True)]
 
-    def found(self, bigrams: np.ndarray, wanted: float) -> Iterator[tuple[str, int, int, float]]:
+    def possible(self, words: Words, bigrams: np.ndarray, wanted: float) -> Iterator[tuple[int, np.ndarray]]:
+        """The texts with enough of a template's bigrams to be like it, and the numbers of these templates."""
+        hit = np.flatnonzero(np.isin(bigrams, self.every))
+        if len(hit):
+            docs, first = np.unique(np.searchsorted(words.first, hit, "right") - 1, return_index=True)
+            counts = np.add.reduceat(self.holds[np.searchsorted(self.every, bigrams[hit])], first, axis=0, dtype=np.int64)
+            enough = counts >= np.array([_least(len(b), wanted) for b in self.bigrams])
+            for i in np.flatnonzero(enough.any(axis=1)):
+                yield int(docs[i]), np.flatnonzero(enough[i])
+
+    def found(self, bigrams: np.ndarray, which: np.ndarray, wanted: float) -> Iterator[tuple[str, int, int, float]]:
         """The passages most like the templates: (name, first word, words, coefficient).
 
         Where passages of several licences overlap, the one that shares most with its template stays.
         """
         rated = []
-        for name, template, decisive in zip(self.names, self.bigrams, self.names_of, strict=True):
+        for name, template, decisive in ((self.names[i], self.bigrams[i], self.names_of[i]) for i in which):
             if np.isin(decisive, bigrams).all():
                 dice, at, length = _best_passage(bigrams, template, wanted)
                 if dice >= wanted and np.isin(decisive, bigrams[at:at + length]).all():
@@ -191,10 +207,9 @@ def scan_licenses(docs: DataFrame, templates: dict[str, list[str]] | None = None
                 words, hashes = _normalised(texts_of(batch.column("text")))
                 rows = []
                 if len(hashes) > 1:
-                    hit = np.flatnonzero(np.isin(_bigrams(hashes), known.every))
-                    for i in np.unique(np.searchsorted(words.first, hit, "right") - 1).tolist():
+                    for i, which in known.possible(words, _bigrams(hashes), min_dice):
                         bigrams = _bigrams(hashes[words.first[i]:words.first[i + 1]])
-                        rows += [(i, *found) for found in known.found(bigrams, min_dice)] if len(bigrams) else []
+                        rows += [(i, *found) for found in known.found(bigrams, which, min_dice)] if len(bigrams) else []
                 at, name, first, n, dice = zip(*rows, strict=True) if rows else ([], [], [], [], [])
                 yield pa.record_batch([batch.column("doc_id").take(pa.array(at, pa.int64())), pa.array(name, pa.string()),
                                        pa.array(first, pa.int64()), pa.array(n, pa.int64()), pa.array(dice, pa.float64())],
