@@ -221,7 +221,8 @@ def collocations(docs: DataFrame, min_count: int = 100, max_words: int = 5, best
     counts = found.select("lang", "phrase", "n")
     cuts = (cuts.join(counts.select("lang", F.col("phrase").alias("left"), F.col("n").alias("l")), ["lang", "left"])
             .join(counts.select("lang", F.col("phrase").alias("right"), F.col("n").alias("r")), ["lang", "right"])
-            .join(totals.withColumnRenamed("total", "n"), "lang"))
+            .join(totals.withColumnRenamed("total", "n"), "lang")
+            .repartition("lang", "phrase"))  # else one task would score all phrases of a language
     score = F.expr("(cast(1000 * a as decimal(19)) * cast(n as decimal(19))) div (cast(l as decimal(19)) * cast(r as decimal(19)))")
     lowest = cuts.groupBy("lang", "phrase", "a", "n").agg(F.min(F.struct(score.alias("score"), "cut", "l", "r")).alias("lowest"))
     order = Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")
