@@ -1,9 +1,11 @@
 """Log-probabilities of texts under a class-based bigram model of words.
 
 Words fall into classes, and a word's probability is that of its class after the class before it,
-times that of the word within its class. Classes come from exchange clustering: one unit after the other
-moves to the class that raises the likelihood of the corpus most, until none moves. Units are the most
-frequent words, and groups of all other words by their ending, so every word has a class.
+times that of the word within its class. Classes come from exchange clustering, in two steps. First the
+most frequent words, and groups of all other words by their ending, move one after the other to the class
+that raises the likelihood of the corpus most, until none moves. Then every frequent word chooses again for
+itself: Spark counts the classes next to each word, and tasks pick its best class. A rare word
+keeps the class of its ending, so every word has a class.
 
 Counts are taken over the whole training corpus. The table of word counts grows with the corpus and stays
 distributed: texts look up their frequent words in a small table of bounded size, and the
@@ -26,11 +28,15 @@ from estately.session import checkpointed
 #: Every task holds the counts of words that make up at least one in this many tokens, so of no more
 #: words than this; the counts of all others are joined.
 FREQUENT_SHARE = 1 << 20
-#: Clustered units: the end of a text, single words, and groups of words by ending.
+#: Units of the first step: the end of a text, single words, and groups of words by ending.
 SINGLE_WORDS, ENDINGS = 512, 511
 UNITS = 1 + SINGLE_WORDS + ENDINGS
 CLASSES = 64
 SWEEPS = 8
+#: How often every frequent word may choose its class again.
+TURNS = 2
+#: Counts of a word's neighbours: classes before it, classes after it, and the word itself.
+_SLOTS = 2 * CLASSES + 1
 _END = np.uint64(0x5851F42D4C957F2D)
 _HELD_COUNTS = 1_500_000
 
@@ -41,9 +47,8 @@ class ClassModel:
 
     frequent: np.ndarray   # hashes of frequent words, ascending
     counts: np.ndarray     # their counts
-    single: np.ndarray     # hashes of words that are units, ascending
-    single_unit: np.ndarray
-    unit_class: np.ndarray
+    word_class: np.ndarray  # their classes
+    ending_class: np.ndarray  # classes of all other words by ending, after that of a text's end
     transition: np.ndarray  # log10 probability of a class (column) after another (row)
     emission: np.ndarray    # log10 of each class's smoothed number of words
     n_tokens: int
@@ -82,6 +87,15 @@ def _units(single: np.ndarray, single_unit: np.ndarray, hashes: np.ndarray, endi
     return units
 
 
+def _classes(frequent: np.ndarray, word_class: np.ndarray, ending_class: np.ndarray, hashes: np.ndarray,
+             endings: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The class of each token, its place among the frequent words, and whether it is one."""
+    at, found = _lookup(frequent, hashes)
+    classes = ending_class[endings + 1]
+    classes[found] = word_class[at[found]]
+    return classes, at, found
+
+
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     held: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []
 
@@ -108,11 +122,37 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield rows(*merged())
 
 
+def _h(x: np.ndarray) -> np.ndarray:
+    return x * np.log(np.maximum(x, 1))
+
+
+def _move(joint: np.ndarray, unit_class: int, right: np.ndarray, left: np.ndarray, self_pairs: float, sign: int) -> None:
+    """Add a unit's pairs to a class of ``joint`` (``sign`` 1), or take them away (-1)."""
+    joint[unit_class] += sign * right
+    joint[:, unit_class] += sign * left
+    joint[unit_class, unit_class] += sign * self_pairs
+
+
+def _gains(joint: np.ndarray, right: np.ndarray, left: np.ndarray, self_pairs: float) -> np.ndarray:
+    """Log-likelihood that a unit brings to each class of ``joint``, which doesn't hold the unit.
+
+    ``right`` and ``left`` count its neighbours after and before it by class, without itself.
+    """
+    diagonal = joint.diagonal()
+    base = _h(joint)
+    gain = ((_h(joint + right) - base).sum(axis=1) - _h(diagonal + right) + (_h(joint + left[:, None]) - base).sum(axis=0)
+            - _h(diagonal + left) + _h(diagonal + right + left + self_pairs) + _h(diagonal))
+    rows, columns = joint.sum(axis=1) + left, joint.sum(axis=0) + right
+    return gain - (_h(rows + right.sum() + self_pairs) - _h(rows)) - (_h(columns + left.sum() + self_pairs) - _h(columns))
+
+
+def likelihood(joint: np.ndarray) -> float:
+    """Log-likelihood of a corpus by the counts of its class pairs, but for a part that no class changes."""
+    return float(_h(joint).sum() - _h(joint.sum(axis=0)).sum() - _h(joint.sum(axis=1)).sum())
+
+
 def exchange_classes(pairs: np.ndarray, n_classes: int = CLASSES, sweeps: int = SWEEPS) -> np.ndarray:
     """Classes of units from their bigram counts (a square matrix), by exchange clustering."""
-    def h(x: np.ndarray) -> np.ndarray:
-        return x * np.log(np.maximum(x, 1))
-
     pairs = pairs.astype(np.float64)
     size = pairs.sum(axis=0) + pairs.sum(axis=1)
     order = np.argsort(-size, kind="stable")
@@ -121,7 +161,6 @@ def exchange_classes(pairs: np.ndarray, n_classes: int = CLASSES, sweeps: int =
     member = np.eye(n_classes)[classes]
     after, before = pairs @ member, (member.T @ pairs).T  # of each unit, by class
     joint = member.T @ after
-    every = np.arange(n_classes)
     for _ in range(sweeps):
         moved = 0
         for unit in order[size[order] > 0]:
@@ -129,22 +168,12 @@ def exchange_classes(pairs: np.ndarray, n_classes: int = CLASSES, sweeps: int =
             right, left = after[unit].copy(), before[unit].copy()
             right[own] -= self_pairs
             left[own] -= self_pairs
-            joint[own] -= right
-            joint[:, own] -= left
-            joint[own, own] -= self_pairs
-            diagonal = joint[every, every]
-            both = diagonal + right + left + self_pairs
-            base = h(joint)
-            gain = ((h(joint + right) - base).sum(axis=1) - h(diagonal + right) + (h(joint + left[:, None]) - base).sum(axis=0)
-                    - h(diagonal + left) + h(both) + h(diagonal))
-            rows, columns = joint.sum(axis=1) + left, joint.sum(axis=0) + right
-            gain -= (h(rows + right.sum() + self_pairs) - h(rows)) + (h(columns + left.sum() + self_pairs) - h(columns))
+            _move(joint, own, right, left, self_pairs, -1)
+            gain = _gains(joint, right, left, self_pairs)
             best = int(gain.argmax())
             if gain[best] <= gain[own] + 1e-6:
                 best = own
-            joint[best] += right
-            joint[:, best] += left
-            joint[best, best] += self_pairs
+            _move(joint, best, right, left, self_pairs, 1)
             if best != own:
                 classes[unit], moved = best, moved + 1
                 after[:, own] -= pairs[:, unit]
@@ -156,6 +185,76 @@ def exchange_classes(pairs: np.ndarray, n_classes: int = CLASSES, sweeps: int =
     return classes
 
 
+def _neighbours(texts: DataFrame, frequent: np.ndarray, word_class: np.ndarray, ending_class: np.ndarray) -> DataFrame:
+    """Counts ``n`` of the classes next to each frequent word (``word``: its place; ``slot``: see ``_SLOTS``).
+
+    Words from ``len(frequent)`` on stand for whole classes: their slots count the classes after them.
+    """
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[tuple[np.ndarray, np.ndarray]] = []
+
+        def merged() -> tuple[np.ndarray, np.ndarray]:
+            keys, n = map(np.concatenate, zip(*held, strict=True))
+            key, place = np.unique(keys, return_inverse=True)
+            return key, np.bincount(place, n).astype(np.int64)
+
+        def rows(key: np.ndarray, n: np.ndarray) -> pa.RecordBatch:
+            return pa.record_batch([pa.array(key // _SLOTS), pa.array(key % _SLOTS), pa.array(n)], ["word", "slot", "n"])
+
+        for whole in batches:
+            for batch in slices(whole):
+                hashes, endings, _ = _tokens(find_words(texts_of(batch.column("text"))))
+                classes, at, found = _classes(frequent, word_class, ending_class, hashes, endings)
+                before = np.roll(classes, 1)  # the last token is an end, which the first text follows
+                word = at[found] * _SLOTS
+                held.append(np.unique(np.concatenate([
+                    word + before[found], word + CLASSES + np.roll(classes, -1)[found],
+                    at[found & (hashes == np.roll(hashes, 1))] * _SLOTS + 2 * CLASSES,
+                    (len(frequent) + before) * _SLOTS + classes]), return_counts=True))
+                if sum(len(h[0]) for h in held) > 2 * _HELD_COUNTS:
+                    held = [merged()]
+                    if len(held[0][0]) > _HELD_COUNTS:
+                        yield rows(*held[0])
+                        held = []
+        if held:
+            yield rows(*merged())
+
+    return (texts.mapInArrow(count, "word long, slot long, n long").repartition("word")
+            .groupBy("word", "slot").agg(F.sum("n").alias("n")))
+
+
+def _better_classes(neighbours: DataFrame, word_class: np.ndarray, joint: np.ndarray) -> np.ndarray:
+    """Each frequent word's best class while all others stay where they are.
+
+    A word moves only if that gains more than naming its new class costs, so that words seen a few times
+    don't follow chance.
+    """
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = joint.copy()
+        for batch in batches:
+            moved, to = [], []
+            for word, slots, n in zip(*(batch.column(name).to_pylist() for name in ("word", "slots", "n")), strict=True):
+                near = np.bincount(slots, n, _SLOTS)
+                own, self_pairs = word_class[word], near[-1]
+                left, right = near[:CLASSES].copy(), near[CLASSES:-1].copy()
+                left[own] -= self_pairs
+                right[own] -= self_pairs
+                _move(table, own, right, left, self_pairs, -1)
+                gain = _gains(table, right, left, self_pairs)
+                _move(table, own, right, left, self_pairs, 1)
+                if gain.max() > gain[own] + np.log(CLASSES):
+                    moved.append(word)
+                    to.append(int(gain.argmax()))
+            yield pa.record_batch([pa.array(moved, pa.int64()), pa.array(to, pa.int64())], ["word", "class"])
+
+    moves = (neighbours.where(F.col("word") < len(word_class)).groupBy("word")
+             .agg(F.collect_list("slot").alias("slots"), F.collect_list("n").alias("n"))
+             .mapInArrow(choose, "word long, class long").toPandas())
+    better = word_class.copy()
+    better[moves["word"].to_numpy(np.int64)] = moves["class"].to_numpy(np.int64)
+    return better
+
+
 def learn(texts: DataFrame) -> tuple[ClassModel, DataFrame]:
     """The model of all ``texts`` (column ``text``), and the count ``n`` of every ``word`` (by hash)."""
     texts = texts.select("text")
@@ -184,18 +283,31 @@ def learn(texts: DataFrame) -> tuple[ClassModel, DataFrame]:
     pairs = pairs.reshape(UNITS, UNITS)
     unit_class = exchange_classes(pairs)
 
-    words_of = np.zeros(UNITS, np.int64)  # distinct training words in each unit
-    for row in counts.groupBy("ending").count().collect():
-        words_of[0 if row["ending"] < 0 else 1 + SINGLE_WORDS + row["ending"]] = row["count"]
-    words_of[1 + SINGLE_WORDS + units["ending"].value_counts().index.to_numpy(np.int64)] -= units["ending"].value_counts().to_numpy()
-    words_of[single_unit] = 1
-    member = np.eye(CLASSES)[unit_class]
-    joint = member.T @ pairs @ member
+    frequent = by_hash["hash"].to_numpy(np.uint64)
+    endings = by_hash["ending"].to_numpy(np.int64)
+    ending_class = unit_class[np.concatenate([[0], np.arange(1 + SINGLE_WORDS, UNITS)])]
+    word_class = unit_class[_units(single, single_unit, frequent, endings)]
+    best = None
+    for turn in range(TURNS + 1):
+        neighbours = checkpointed(_neighbours(texts, frequent, word_class, ending_class))
+        found = neighbours.where(F.col("word") >= len(frequent)).toPandas()
+        joint = np.zeros((CLASSES, CLASSES))
+        joint[found["word"].to_numpy(np.int64) - len(frequent), found["slot"].to_numpy(np.int64)] = found["n"]
+        if best is not None and likelihood(joint) <= likelihood(best[0]):
+            break  # words that moved at the same time got in each other's way
+        best = joint, word_class
+        if turn < TURNS:
+            word_class = _better_classes(neighbours, word_class, joint)
+    joint, word_class = best
+
+    words_of = np.bincount(word_class, minlength=CLASSES)  # distinct training words in each class
+    for row in counts.where(F.col("n") * FREQUENT_SHARE < (totals["n"] or 0)).groupBy("ending").count().collect():
+        words_of[ending_class[row["ending"] + 1]] += row["count"]
     class_size = joint.sum(axis=0)
     alone = (class_size + 1) / (class_size.sum() + CLASSES)
     transition = np.log10((joint + 20 * alone) / (joint.sum(axis=1, keepdims=True) + 20))
-    emission = np.log10(class_size + 0.5 * (member.T @ words_of + 1))
-    return ClassModel(by_hash["hash"].to_numpy(np.uint64), by_hash["n"].to_numpy(np.int64), single, single_unit, unit_class,
+    emission = np.log10(class_size + 0.5 * (words_of + 1))
+    return ClassModel(frequent, by_hash["n"].to_numpy(np.int64), word_class, ending_class,
                       transition, emission, int(totals["n"] or 0), int(totals["words"])), counts
 
 
@@ -213,10 +325,9 @@ def score(docs: DataFrame, model: ClassModel, counts: DataFrame) -> DataFrame:
         for whole in batches:
             for batch in slices(whole):
                 hashes, endings, first = _tokens(find_words(texts_of(batch.column("text"))))
-                classes = model.unit_class[_units(model.single, model.single_unit, hashes, endings)]
-                before = np.concatenate([[model.unit_class[0]], classes[:-1]])  # a text follows an end
+                classes, at, known = _classes(model.frequent, model.word_class, model.ending_class, hashes, endings)
+                before = np.roll(classes, 1)  # a text follows an end, and the last token is one
                 class_log = np.add.reduceat(model.transition[before, classes] - model.emission[classes], first[:-1])
-                at, known = _lookup(model.frequent, hashes)
                 known_log = np.add.reduceat(np.where(known, log_counts[at] if len(log_counts) else 0.0, 0.0), first[:-1])
                 n = batch.num_rows
                 zeros = np.zeros(n)

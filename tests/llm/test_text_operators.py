@@ -6,10 +6,12 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from estately.llm import bag_minhash, class_model, language, licenses, quality, repeats
 from estately.llm.components import connected_components
+from estately.llm.words import find_words
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -166,6 +168,43 @@ def test_text_scores_equal_plain_counts_and_probabilities_sum_to_one(docs, rows)
     assert np.allclose((10 ** model.transition).sum(axis=1), 1)
 
 
+def word_class(model, word):
+    """The class of a word (None: a text's end)."""
+    hashes, endings, _ = class_model._tokens(find_words(pa.array([word or ""])))
+    place = np.flatnonzero(model.frequent == hashes[0])
+    return model.word_class[place[0]] if len(place) else model.ending_class[endings[0] + 1]
+
+
+def test_class_scores_equal_a_plain_sum_over_tokens(docs, rows):
+    model, counts = class_model.learn(docs.where("doc_id % 2 = 0"))
+    tokens = {r[0]: [None] + [re.sub("[A-Z]", lambda m: m[0].lower(), w) for w in split(r[1])] + [None] for r in rows}
+    learned = [own for doc_id, own in tokens.items() if doc_id % 2 == 0]
+    of = {t: word_class(model, t) for own in tokens.values() for t in own}
+    number = Counter(t for own in learned for t in own[1:])
+    pairs = Counter((of[a], of[b]) for own in learned for a, b in zip(own, own[1:]))
+    before, size = Counter(), Counter()
+    for (a, b), n in pairs.items():
+        before[a] += n
+        size[b] += n
+    words = Counter(of[t] for t in number)
+    for r in class_model.score(docs, model, counts).collect():
+        want = 0
+        for a, b in zip(tokens[r.doc_id], tokens[r.doc_id][1:]):
+            alone = (size[of[b]] + 1) / (sum(size.values()) + class_model.CLASSES)
+            want += math.log10((pairs[of[a], of[b]] + 20 * alone) / (before[of[a]] + 20))
+            want += math.log10((number[b] + 0.5) / (size[of[b]] + 0.5 * (words[of[b]] + 1)))
+        assert r.score == pytest.approx(want)
+
+
+def test_words_beyond_the_most_frequent_ones_get_classes_of_their_own(spark):
+    # Made-up words of two kinds that take turns; endings don't tell the kinds apart.
+    rng = np.random.default_rng(8)
+    texts = [(" ".join(f"{kind}{i:03d}" for pair in rng.integers(0, 500, (200, 2)) for kind, i in zip("pq", pair)),) for _ in range(60)]
+    model, _ = class_model.learn(spark.createDataFrame(texts, "text string"))
+    classes = [{word_class(model, f"{kind}{i:03d}") for i in range(500)} for kind in "pq"]
+    assert not classes[0] & classes[1]
+
+
 def likelihood(pairs, classes, n_classes):
     member = np.eye(n_classes)[classes]
     joint = member.T @ pairs @ member
