@@ -13,13 +13,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _NUMERIC_TYPES = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL\(\d+,\d+\))$"
+#: All characters that Unicode calls white space.
+_WHITE_SPACE = "\t\n\v\f\r \x85\xa0\u1680" + "".join(map(chr, range(0x2000, 0x200B))) + "\u2028\u2029\u202f\u205f\u3000"
 #: Member names of type-choice structs.
 _CHOICES = {"int", "long", "double"}
 
 
 def trim_unicode(col: Column) -> Column:
     """Strip leading and trailing Unicode white space."""
-    return F.regexp_replace(col, r"^(?U)\s+|(?U)\s+$", "")
+    return F.btrim(col, F.lit(_WHITE_SPACE))
 
 
 def strict_json(text: Column) -> Column:
@@ -36,6 +38,21 @@ def strict_json(text: Column) -> Column:
     return F.when(whole.isNotNull() & as_array.isNotNull() & as_member.isNotNull(), whole)
 
 
+#: Reader options under which only standard JSON counts.
+_STANDARD = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def array_texts(text: Column) -> Column:
+    """The elements of a text that is exactly one JSON array, as JSON texts (strings without quotes), else NULL.
+
+    No VARIANT is built, whose size is limited, so the array may be of any size.
+    """
+    t = trim_unicode(text)
+    as_array = F.from_json(F.concat(F.lit("["), t, F.lit("]")), "array<array<string>>", _STANDARD)
+    as_member = F.from_json(F.concat(F.lit('{"v":'), t, F.lit("}")), "struct<v: array<string>>", _STANDARD)["v"]
+    return F.when(F.size(as_array) == 1, as_member)
+
+
 def json_kind(v: Column) -> Column:
     """Kind of a VARIANT: object, array, string, boolean, null, number (or NULL)."""
     s = F.schema_of_variant(v)

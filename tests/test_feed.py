@@ -6,8 +6,12 @@ import re
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
+from estately.functions.json import array_texts
 from estately.plans import feed
+from estately.session import checkpointed
+from estately.sources.feed import element_summary, listing_elements, page_status
 
 
 def _pages(data_dir):
@@ -188,3 +192,25 @@ def test_feed_to_dimension(spark, data_dir, pages):
     got = {(r.snapshot_date, r.slug): (r.square, r.micro_district, r.rooms, r.is_vip, r.photos_count)
            for r in feed.feed_to_dimension(spark, data_dir).collect()}
     assert got and all(got.get(key) in choices for key, choices in want.items()) and set(got) <= set(want)
+
+
+def test_pages_of_any_size_are_split(spark):
+    # Made-up listings of a megabyte each; a page of 140 doesn't fit one VARIANT.
+    listing = F.format_string('{"slug": "s%d", "price": 1.0, "text": "%s"}', F.col("id"), F.repeat(F.lit("x"), 1_000_000))
+    listings = spark.range(140).agg(F.array_join(F.collect_list(listing), ",").alias("all"))
+    pages = listings.select(F.concat(F.lit('[{"list": ['), "all", F.lit(", null]}, {}]")).alias("body"), *[
+        F.lit(value).alias(name) for name, value in {
+            "page_id": 1, "file_name": "a_01032026.json", "kind": "apartments", "page": 1, "fetched_at": 0, "http_status": 200}.items()])
+    status = checkpointed(page_status(pages))
+    assert status.where("_doc is null and reason is null").count() == 1
+    found = element_summary(listing_elements(status, parsed=True)).agg(
+        F.count("*"), F.count_distinct("slug"), F.count_if("is_null"), F.min("n_fields")).first()
+    assert tuple(found) == (142, 140, 1, 0)
+
+
+def test_array_texts_take_exactly_one_json_array(spark):
+    good = ["[]", " [1, {\"a\": [2]}]\n", "\u00a0[null]\u3000"]
+    bad = ["[1]]", "[1]}", "[1], [2]", "[1] x", "{}", "{\"a\": [1]}", "3", "", "[1", "['a']", "[NaN]", "[1]], [[2]", None]
+    rows = spark.createDataFrame([(text,) for text in good + bad], "text string")
+    found = rows.select("text", array_texts(F.col("text")).alias("texts")).collect()
+    assert [r.text for r in found if r.texts is not None] == good
